@@ -1,0 +1,5 @@
+"""Reference SQL statements, kept beside the queries they check."""
+
+
+def oracle_queries() -> dict:
+    return {}
