@@ -16,6 +16,7 @@ from ..operators.positions import read_text_lines, take_until_sentinel
 from ..operators.votes import accuracy, vote_counts
 from ..session import broadcast_if_small
 from ..sources import lines as L
+from ..sources import lines_sql as S
 from ..sources.files import run_folder
 from . import knn as K
 from .tables import Tables
@@ -254,3 +255,105 @@ def part_ties(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     test = p.where(F.col("id") % 5 == 0)
     train = p.where(F.col("id") % 5 != 0)
     return K.both_rules(test, train, k)
+
+
+# Reference statements (DuckDB, tables registered as views under their names)
+# stating what the kNN queries return, by brute force over all pairs.
+
+_PAIR_CTES = f"WITH test AS ({S.ws_labeled('test_lines')}), train AS ({S.ws_labeled('train_lines')})"
+
+HOLDOUT_NEIGHBORS_SQL = f"""{_PAIR_CTES}
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY dist2, neighbor_id)::INTEGER AS rank,
+       neighbor_id, label, dist2
+FROM ({S.keep_neighbors(3)})"""
+
+HOLDOUT_NEIGHBORS_DISTINCT_SQL = f"""{_PAIR_CTES}
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY dist2)::INTEGER AS rank,
+       neighbor_id, label, dist2
+FROM ({S.distinct_neighbors(3)})"""
+
+HOLDOUT_VOTES_SQL = f"""{_PAIR_CTES}, nb AS ({S.keep_neighbors(3)})
+SELECT query_id, label, count(*) AS votes FROM nb GROUP BY query_id, label"""
+
+HOLDOUT_PREDICTIONS_SQL = f"""{_PAIR_CTES}, nb AS ({S.keep_neighbors(3)}), pred AS ({S.majority('nb')})
+SELECT test.id AS query_id, pred.prediction, test.label AS true_label
+FROM test LEFT JOIN pred ON pred.query_id = test.id"""
+
+HOLDOUT_PREDICTIONS_DISTINCT_SQL = f"""{_PAIR_CTES}, nb AS ({S.distinct_neighbors(3)}), pred AS ({S.majority('nb')})
+SELECT test.id AS query_id, pred.prediction, test.label AS true_label
+FROM test LEFT JOIN pred ON pred.query_id = test.id"""
+
+_ACCURACY_TAIL = """
+SELECT count(*) AS n, count(*) FILTER (WHERE prediction = true_label) AS n_correct,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE prediction = true_label) / count(*) END
+         AS accuracy_pct
+FROM preds"""
+
+EVALUATE_DISTINCT_SQL = f"WITH preds AS ({HOLDOUT_PREDICTIONS_DISTINCT_SQL}) {_ACCURACY_TAIL}"
+
+ACCURACY_JOB_SQL = f"""WITH test AS ({S.strict_labeled('test_lines')}), train AS ({S.strict_labeled('train_lines')}),
+nb AS ({S.keep_neighbors(3)}), pred AS ({S.majority('nb')}),
+preds AS (SELECT test.id AS query_id, pred.prediction, test.label AS true_label
+          FROM test LEFT JOIN pred ON pred.query_id = test.id)
+{_ACCURACY_TAIL}"""
+
+SAMPLED_ACCURACY_JOB_SQL = f"""WITH alltest AS ({S.strict_labeled('test_lines')}),
+test AS (SELECT * FROM alltest ORDER BY md5('5:0:' || id::VARCHAR), id LIMIT 100),
+train AS ({S.strict_labeled('train_lines')}),
+nb AS ({S.keep_neighbors(3)}), pred AS ({S.majority('nb')}),
+preds AS (SELECT test.id AS query_id, pred.prediction, test.label AS true_label
+          FROM test LEFT JOIN pred ON pred.query_id = test.id)
+{_ACCURACY_TAIL}"""
+
+CONFUSION_SQL = f"""WITH preds AS ({HOLDOUT_PREDICTIONS_SQL})
+SELECT true_label, prediction, count(*) AS rows FROM preds GROUP BY true_label, prediction"""
+
+PAIR_DISTANCES_SQL = f"""{_PAIR_CTES}
+SELECT q.id AS query_id, t.id AS neighbor_id, t.label, {S.dist2('q.features', 't.features')} AS dist2
+FROM test q, train t"""
+
+PROBE_NEIGHBORS_SQL = f"""WITH train AS ({S.ws_labeled('train_lines')}),
+d AS (SELECT id AS neighbor_id, label,
+             {S.dist2('features', '[50, 0, 80, 0, 40, 0, 35, 45, 10]::DOUBLE[]')} AS dist2 FROM train)
+SELECT row_number() OVER (ORDER BY dist2, neighbor_id)::INTEGER AS rank, neighbor_id, label, dist2
+FROM d QUALIFY rank <= 3"""
+
+OVERLAP_SQL = f"""{_PAIR_CTES}
+SELECT q.id AS query_id, count(*) AS train_rows, count(*) FILTER (WHERE t.label = q.label) AS same_label_rows
+FROM test q JOIN train t ON q.features = t.features GROUP BY q.id"""
+
+CLASS_BALANCE_SQL = f"""WITH tr AS ({S.ws_labeled('train_lines')}), te AS ({S.ws_labeled('test_lines')}),
+c AS (SELECT 'train_lines' AS table_name, label, count(*) AS rows FROM tr GROUP BY label
+      UNION ALL SELECT 'test_lines', label, count(*) FROM te GROUP BY label)
+SELECT table_name, label, class_name, rows, rows / sum(rows) OVER (PARTITION BY table_name) AS share
+FROM c LEFT JOIN class_names ON class_code = label"""
+
+TIE_AUDIT_SQL = f"""{_PAIR_CTES}, nb AS ({S.keep_neighbors(4)}),
+r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY dist2, neighbor_id) AS rank FROM nb),
+b AS (SELECT query_id, coalesce(max(dist2) FILTER (WHERE rank = 3) = max(dist2) FILTER (WHERE rank = 4), false)
+             AS boundary_tie FROM r GROUP BY query_id),
+v AS (SELECT query_id, label, count(*) AS votes FROM r WHERE rank <= 3 GROUP BY query_id, label),
+vt AS (SELECT query_id, count(*) FILTER (WHERE votes = top) >= 2 AS vote_tie
+       FROM (SELECT *, max(votes) OVER (PARTITION BY query_id) AS top FROM v) GROUP BY query_id)
+SELECT test.id AS query_id, coalesce(b.boundary_tie, false) AS boundary_tie, coalesce(vt.vote_tie, false) AS vote_tie
+FROM test LEFT JOIN b ON b.query_id = test.id LEFT JOIN vt ON vt.query_id = test.id"""
+
+EMBEDDINGS_ACCURACY_SQL = f"""WITH e AS (
+  SELECT vec_id AS id, embedding::DOUBLE[] AS features, label FROM embeddings
+  WHERE embedding IS NOT NULL AND len(embedding) = 64 AND label IS NOT NULL
+    AND list_bool_and(list_transform(embedding::DOUBLE[], lambda x: x IS NOT NULL AND isfinite(x)))),
+test AS (SELECT * FROM e WHERE id % 5 = 0), train AS (SELECT * FROM e WHERE id % 5 <> 0),
+nb AS ({S.keep_neighbors(3)}), pred AS ({S.majority('nb')}),
+preds AS (SELECT test.id AS query_id, pred.prediction, test.label AS true_label
+          FROM test LEFT JOIN pred ON pred.query_id = test.id)
+{_ACCURACY_TAIL}"""
+
+PART_TIES_SQL = f"""WITH p AS (
+  SELECT p_partkey AS id, [p_size::DOUBLE, floor(p_retailprice)::DOUBLE] AS features, (p_partkey % 7 + 1)::INTEGER AS label
+  FROM part WHERE p_partkey IS NOT NULL AND p_size IS NOT NULL AND p_retailprice IS NOT NULL),
+test AS (SELECT * FROM p WHERE id % 5 = 0), train AS (SELECT * FROM p WHERE id % 5 <> 0),
+nk AS ({S.keep_neighbors(3)}), pk AS ({S.majority('nk')}),
+nd AS ({S.distinct_neighbors(3)}), pd AS ({S.majority('nd')})
+SELECT test.id AS query_id, pk.prediction AS prediction_keep, pd.prediction AS prediction_distinct,
+       test.label AS true_label
+FROM test LEFT JOIN pk ON pk.query_id = test.id LEFT JOIN pd ON pd.query_id = test.id"""
