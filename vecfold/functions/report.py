@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 def format_coordinate(x: Column) -> Column:
     """One coordinate with exactly six decimals, rounded half away from zero.
 
-    ``round`` on a DECIMAL rounds half up (away from zero); the decimal type is
-    wide enough for any coordinate the vectors hold.
+    Java's ``%.6f`` rounds the shortest decimal form of the double half up,
+    so a mean printed as ``2.0000005`` becomes ``2.000001``.
     """
-    dec = F.round(x.cast("decimal(38,12)"), 6).cast("decimal(38,6)")
-    return dec.cast("string")
+    return F.format_string("%.6f", x)
 
 
 def cluster_report(n, center) -> Column:

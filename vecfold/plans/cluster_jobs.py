@@ -11,6 +11,7 @@ from ..functions.report import cluster_report
 from ..operators import clusters as C
 from ..sources import history as H
 from ..sources import lines as L
+from ..sources import lines_sql as S
 from ..sources.files import run_folder
 from ..sources.ingest import bad_rows
 from . import kmeans as KM
@@ -293,3 +294,60 @@ def embeddings_global(spark: SparkSession, root: str) -> DataFrame:
     last_it = max(r[1] for r in history if r[0] == last_c)
     rows = [(r[2], r[3], r[4], last_sse.get(r[2], 0.0)) for r in history if r[0] == last_c and r[1] == last_it]
     return spark.createDataFrame(rows, "cluster_id int, n bigint, center array<double>, sse double")
+
+
+# Reference statements (DuckDB, tables registered as views under their names)
+# stating what the single-pass cluster queries return.
+_P = f"WITH p AS ({S.points()}), a AS ({S.nearest()})"
+_PROFILE = f"WITH p AS ({S.points()}), cs AS (SELECT * FROM start_centers WHERE set_name = 'k5_profiles')"
+
+ASSIGN_SQL = f"{_P} SELECT set_name, id AS line_id, cluster_id, dist2 FROM a"
+
+CENTROIDS_SQL = f"""{_P}
+SELECT set_name, cluster_id, count(*) AS n, {S.mean_list('features', DIM)} AS center
+FROM a GROUP BY set_name, cluster_id"""
+
+SSE_SQL = f"{_P} SELECT set_name, cluster_id, count(*) AS n, sum(dist2) AS sse FROM a GROUP BY set_name, cluster_id"
+
+SSE_ABOUT_MEAN_SQL = f"""{_P}, m AS (
+  SELECT set_name, cluster_id, count(*) AS n, {S.mean_list('features', DIM)} AS mean FROM a GROUP BY ALL)
+SELECT a.set_name, a.cluster_id, any_value(m.n) AS n, sum({S.dist2('a.features', 'm.mean')}) AS sse
+FROM a JOIN m USING (set_name, cluster_id) GROUP BY a.set_name, a.cluster_id"""
+
+WORST_SQL = f"""WITH s AS ({SSE_SQL})
+SELECT set_name, first(cluster_id ORDER BY sse DESC, cluster_id) AS cluster_id, max(sse) AS sse
+FROM s GROUP BY set_name"""
+
+SHIFT_SQL = f"""WITH m AS ({CENTROIDS_SQL}), sets AS (SELECT DISTINCT set_name FROM start_centers),
+j AS (SELECT m.set_name, {S.dist2('m.center', 'c.center')} AS d
+      FROM m JOIN start_centers c USING (set_name, cluster_id))
+SELECT sets.set_name, coalesce(sum(d), 0.0) AS shift, count(d)::INTEGER AS moved
+FROM sets LEFT JOIN j USING (set_name) GROUP BY sets.set_name"""
+
+PROFILE_DISTANCES_SQL = f"""{_PROFILE}
+SELECT p.id AS line_id, cs.cluster_id, {S.dist2('p.features', 'cs.center')} AS dist2,
+       sqrt({S.dist2('p.features', 'cs.center')}) AS dist
+FROM p, cs"""
+
+MEMBERS_SQL = f"""{_PROFILE}, a AS ({S.nearest('p', 'cs', by_set=False)})
+SELECT id AS line_id, features, dist2 FROM a WHERE cluster_id = 2"""
+
+OUTLIERS_SQL = f"""{_PROFILE}, a AS ({S.nearest('p', 'cs', by_set=False)})
+SELECT row_number() OVER (ORDER BY dist2 DESC, id)::INTEGER AS rank, id AS line_id, cluster_id, dist2
+FROM a QUALIFY rank <= 100"""
+
+PROFILE_REPORT_SQL = f"""{_PROFILE}, a AS ({S.nearest('p', 'cs', by_set=False)}),
+m AS (SELECT cluster_id, count(*) AS n, {S.mean_list('features', DIM)} AS center FROM a GROUP BY cluster_id)
+SELECT cluster_id, 'Count: ' || n || chr(10) || '['
+       || array_to_string(list_transform(center, lambda x: printf('%.6f ', x)), '') || ']' || chr(10) AS report
+FROM m"""
+
+SAMPLE_SQL = f"""WITH p AS ({S.points()})
+SELECT id AS line_id, features FROM p ORDER BY md5('1:0:' || id::VARCHAR), id LIMIT 1000"""
+
+DRAWS_SQL = f"""WITH p AS ({S.points()}), d AS (SELECT range::INTEGER AS draw FROM range(10))
+SELECT draw, first(id ORDER BY md5('4123:' || draw || ':' || id::VARCHAR), id) AS line_id,
+       first(features ORDER BY md5('4123:' || draw || ':' || id::VARCHAR), id) AS features
+FROM d, p GROUP BY draw"""
+
+COPY_CENTERS_SQL = "SELECT set_name, cluster_id, center FROM start_centers"

@@ -68,3 +68,20 @@ def majority(neighbors: str = "nb") -> str:
     SELECT query_id, first(label ORDER BY votes DESC, label) AS prediction
     FROM (SELECT query_id, label, count(*) AS votes FROM {neighbors} GROUP BY query_id, label)
     GROUP BY query_id"""
+
+
+def mean_list(col: str, dim: int) -> str:
+    """Element-wise mean of a list column as a list of averages."""
+    return "[" + ", ".join(f"avg({col}[{i}])" for i in range(1, dim + 1)) + "]"
+
+
+def nearest(points: str = "p", centers: str = "start_centers", by_set: bool = True) -> str:
+    """Nearest centre per (set, point), ties to the lowest cluster id."""
+    s = "c.set_name, " if by_set else ""
+    g = "set_name, " if by_set else ""
+    return f"""
+    SELECT {g}id, any_value(features) AS features, first(cluster_id ORDER BY dist2, cluster_id) AS cluster_id,
+           min(dist2) AS dist2
+    FROM (SELECT {s}p.id, p.features, c.cluster_id, {dist2('p.features', 'c.center')} AS dist2
+          FROM {points} p, {centers} c)
+    GROUP BY {g}id"""
