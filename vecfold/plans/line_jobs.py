@@ -13,6 +13,7 @@ from ..operators.clusters import assign
 from ..session import broadcast_if_small
 from ..sources import ingest as I
 from ..sources import lines as L
+from ..sources import lines_sql as S
 from ..sources.files import run_folder
 from .tables import Tables
 
@@ -197,3 +198,77 @@ def approx_profile_sse(spark: SparkSession, root: str, fraction: float = 0.2, se
 
 def persisted(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+# Reference statements (DuckDB, tables registered as views under their names)
+# stating what the reader and data-quality queries return.
+READ_POINTS_INTEGER_SQL = f"SELECT id, features FROM ({S.points(integer=True)})"
+
+READ_TEST_WHITESPACE_SQL = f"SELECT id, features, label FROM ({S.ws_labeled('test_lines')})"
+
+READ_TRAIN_STRICT_SQL = f"SELECT id, features, label FROM ({S.strict_labeled('train_lines')})"
+
+CUT_TEST_FILES_SQL = """WITH l AS (SELECT DISTINCT line_id, file_name, line_no, line FROM test_lines),
+s AS (SELECT file_name, min(line_no) AS stop FROM l
+      WHERE regexp_replace(line, '\\r$', '') = '' OR starts_with(line, ' ') GROUP BY file_name)
+SELECT line_id, file_name, line_no, line FROM l LEFT JOIN s USING (file_name)
+WHERE s.stop IS NULL OR line_no < s.stop"""
+
+DECODE_TEST_LABELS_SQL = f"""WITH t AS ({S.ws_labeled('test_lines')})
+SELECT id AS line_id, label, class_name FROM t JOIN class_names ON class_code = label"""
+
+NUMBER_POINT_LINES_SQL = """SELECT line_id, file_name, line_no,
+       (row_number() OVER (ORDER BY file_name, line_no, line_id) - 1)::BIGINT AS id
+FROM (SELECT DISTINCT line_id, file_name, line_no FROM point_lines)"""
+
+SHARED_POINT_IDS_SQL = f"""WITH p AS ({S.points()})
+SELECT id AS line_id, max(id) OVER (PARTITION BY features) AS point_id,
+       count(*) OVER (PARTITION BY features) AS copies FROM p"""
+
+DUPLICATE_GROUPS_SQL = f"""WITH p AS ({S.points()}),
+f AS (SELECT DISTINCT line_id, file_name FROM point_lines)
+SELECT features, count(*) AS rows, count(DISTINCT file_name) AS files, min(id) AS min_line_id,
+       max(id) AS max_line_id
+FROM p JOIN f ON f.line_id = p.id GROUP BY features HAVING count(*) >= 2"""
+
+FEATURE_PROFILE_SQL = f"""WITH p AS ({S.points()}),
+u AS (SELECT (i - 1)::INTEGER AS dim, features[i] AS x FROM p, range(1, {DIM} + 1) r(i)),
+d AS (SELECT dim, count(*) AS n, min(x) AS min, max(x) AS max, avg(x) AS mean, var_pop(x) AS var_pop
+      FROM u GROUP BY dim)
+SELECT dim, n, min, max, mean, var_pop,
+       CASE WHEN sum(var_pop) OVER () <> 0 THEN var_pop / sum(var_pop) OVER () END AS variance_share FROM d"""
+
+_REASON_POINT = """CASE WHEN regexp_full_match(line, '[ \\t\\r]*') THEN 'blank'
+       WHEN starts_with(line, '#') THEN 'comment'
+       WHEN len(regexp_split_to_array(regexp_replace(line, '\\r$', ''), '\\t')) <> 13 THEN 'width'
+       ELSE 'field' END"""
+_REASON_LABELED = """CASE WHEN regexp_full_match(line, '[ \\t\\r]*') THEN 'blank'
+       WHEN regexp_matches(line, '^[ \\t]') THEN 'leading_space'
+       WHEN starts_with(line, '#') THEN 'comment'
+       WHEN len(regexp_split_to_array(regexp_replace(line, '[ \\t\\r]+$', ''), '[ \\t]+')) <> 10 THEN 'width'
+       ELSE 'field' END"""
+
+BAD_LINE_REPORT_SQL = f"""WITH
+pl AS (SELECT DISTINCT line_id, file_name, line FROM point_lines),
+tr AS (SELECT DISTINCT line_id, file_name, line FROM train_lines),
+te AS (SELECT DISTINCT line_id, file_name, line FROM test_lines),
+bad AS (
+  SELECT 'point_lines' AS table_name, file_name, {_REASON_POINT} AS reason FROM pl
+  WHERE line_id NOT IN (SELECT id FROM ({S.points()}))
+  UNION ALL
+  SELECT 'train_lines', file_name, {_REASON_LABELED} FROM tr
+  WHERE line_id NOT IN (SELECT id FROM ({S.ws_labeled('train_lines')}))
+  UNION ALL
+  SELECT 'test_lines', file_name, {_REASON_LABELED} FROM te
+  WHERE line_id NOT IN (SELECT id FROM ({S.ws_labeled('test_lines')})))
+SELECT table_name, file_name, reason, count(*) AS lines FROM bad GROUP BY ALL"""
+
+INGEST_TRAINING_SQL = f"""WITH v AS ({S.ws_labeled('train_lines')}),
+l AS (SELECT DISTINCT line_id, file_name, line_no, loaded_at FROM train_lines)
+SELECT v.id AS line_id, l.file_name, l.line_no, v.features, v.label, l.loaded_at
+FROM v JOIN l ON l.line_id = v.id"""
+
+INGEST_POINTS_SQL = f"""WITH v AS ({S.points()}),
+l AS (SELECT DISTINCT line_id, file_name, line_no, loaded_at FROM point_lines)
+SELECT v.id AS line_id, l.file_name, l.line_no, v.features, l.loaded_at
+FROM v JOIN l ON l.line_id = v.id"""
