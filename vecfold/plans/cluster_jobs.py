@@ -155,7 +155,10 @@ def global_job(spark: SparkSession, root: str, k: int = 5, iterations: int = 3,
     t = Tables(spark, root)
     bad_rows(t.lines("point_lines"), L.point_decimal()).write.mode("overwrite").parquet(out_dir + "/quarantine")
     state = H.GlobalState(spark, out_dir)
-    KM.bisecting_global(t.points(), k, iterations, seed, split, state=state, max_steps=max_steps)
+    try:
+        KM.bisecting_global(t.points(), k, iterations, seed, split, state=state, max_steps=max_steps)
+    finally:
+        state.publish()
     return state.history()
 
 
@@ -279,7 +282,7 @@ def outliers(spark: SparkSession, root: str, n: int = 100, set_name: str = PROFI
 
 def embeddings_local(spark: SparkSession, root: str) -> DataFrame:
     """Local bisecting k-means on the shared embeddings with a final assignment."""
-    e = Tables(spark, root).embeddings().select("id", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    e = Tables(spark, root).embeddings(labelled=False).select("id", "features").persist(StorageLevel.MEMORY_AND_DISK)
     centers = KM.bisecting_local(e, 5, 3, 0.1, 1)
     summary = KM.assignment_summary(e, centers).select("cluster_id", "n", "sse")
     return C.centers_frame(spark, centers).join(summary, "cluster_id").select("cluster_id", "center", "n", "sse")
@@ -288,7 +291,7 @@ def embeddings_local(spark: SparkSession, root: str) -> DataFrame:
 def embeddings_global(spark: SparkSession, root: str) -> DataFrame:
     """Global bisecting k-means on the shared embeddings: last step's clusters
     with their error about their mean."""
-    e = Tables(spark, root).embeddings().select("id", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    e = Tables(spark, root).embeddings(labelled=False).select("id", "features").persist(StorageLevel.MEMORY_AND_DISK)
     centers, history, last_sse = KM.bisecting_global(e, 5, 3, 4123)
     last_c = max(r[0] for r in history)
     last_it = max(r[1] for r in history if r[0] == last_c)

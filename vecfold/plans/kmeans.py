@@ -245,7 +245,7 @@ def bisecting_global(points: DataFrame, k: int = 5, iterations: int = 3, seed: i
                 history.extend(rows)
                 if state is not None:
                     state.save(c, it, new, {cid: int(stats[cid]["n"]) if cid in stats else 0 for cid, _ in new},
-                               sse, rows)
+                               sse)
                 centers = new
                 it += 1
                 steps += 1

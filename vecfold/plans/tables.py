@@ -57,14 +57,16 @@ class Tables:
             raise KeyError(f"no centre set {set_name!r}")
         return sets[set_name]
 
-    def embeddings(self, dim: int = 64) -> DataFrame:
-        """Embedding rows with exactly ``dim`` non-null finite elements and a
-        label, as ``id, features (DOUBLE), label``."""
+    def embeddings(self, dim: int = 64, labelled: bool = True) -> DataFrame:
+        """Embedding rows with exactly ``dim`` non-null finite elements (and,
+        when ``labelled``, a label) as ``id, features (DOUBLE), label``."""
         e = self.raw("embeddings")
         feats = F.col("embedding").cast("array<double>")
         ok = (F.col("embedding").isNotNull() & (F.size("embedding") == dim)
               & F.forall(feats, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
-              & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
+              & F.col("vec_id").isNotNull())
+        if labelled:
+            ok = ok & F.col("label").isNotNull()
         return e.where(ok).select(F.col("vec_id").cast("long").alias("id"), feats.alias("features"),
                                   F.col("label").cast("int").alias("label"))
 
