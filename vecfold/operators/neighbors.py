@@ -218,6 +218,57 @@ def partial_topk(queries: DataFrame, train: DataFrame, k: int, rule: str = "keep
     return both.groupBy("_g").applyInPandas(_block_topk_fn(k, rule, exclude_self, dim), NEIGHBOR_SCHEMA)
 
 
+def partial_topk_by_cell(queries: DataFrame, train: DataFrame, k: int, rule: str = "keep",
+                         dim: int | None = None, query_block_rows: int = 2_000,
+                         train_block_rows: int = 20_000) -> DataFrame:
+    """Block-local top-k where queries only meet training rows of the same cell.
+
+    Both sides carry an integer ``cell`` column (a query may appear in several
+    cells).  Each cell is cut into its own blocks, sized from per-cell counts
+    (one row per cell reaches the driver), so a cell holding a third of the
+    training rows is spread over as many tasks as its size needs.
+    """
+    if dim is None:
+        dim = vector_width(train.select("id", "features"))
+    qc = {int(r["cell"]): int(r["n"]) for r in queries.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
+    tc = {int(r["cell"]): int(r["n"]) for r in train.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
+    cells = sorted(set(qc) & set(tc))
+    if not cells:
+        return queries.sparkSession.createDataFrame([], NEIGHBOR_SCHEMA)
+    par = default_parallelism(queries.sparkSession)
+    plan, offset = {}, 0
+    for c in cells:
+        bq, bt = plan_blocks(qc[c], tc[c], max(1, par // len(cells)), query_block_rows, train_block_rows)
+        plan[c] = (offset, bq, bt)
+        offset += bq * bt
+    cell_arr = F.array(*[F.lit(c) for c in cells])
+    pos = F.array_position(cell_arr, F.col("cell")).cast("int")
+
+    def lookup(values):
+        return F.element_at(F.array(*[F.lit(int(v)) for v in values]), pos)
+
+    off = lookup([plan[c][0] for c in cells])
+    bq = lookup([plan[c][1] for c in cells])
+    bt = lookup([plan[c][2] for c in cells])
+    known = F.col("cell").isin(cells)
+    q = (queries.where(known).withColumn("_off", off).withColumn("_bq", bq).withColumn("_bt", bt)
+         .select(*_flat(queries, dim, False), "_off", "_bq", "_bt",
+                 F.explode(F.sequence(F.lit(0), F.col("_bt") - 1)).alias("_tb"))
+         .withColumn("_role", F.lit(0).cast("byte"))
+         .withColumn("_g", (F.col("_off") + F.pmod(F.xxhash64("id", F.lit(17)), F.col("_bq")) * F.col("_bt")
+                            + F.col("_tb")).cast("long"))
+         .drop("_off", "_bq", "_bt", "_tb"))
+    t = (train.where(known).withColumn("_off", off).withColumn("_bq", bq).withColumn("_bt", bt)
+         .select(*_flat(train, dim, True), "_off", "_bq", "_bt",
+                 F.explode(F.sequence(F.lit(0), F.col("_bq") - 1)).alias("_qb"))
+         .withColumn("_role", F.lit(1).cast("byte"))
+         .withColumn("_g", (F.col("_off") + F.col("_qb") * F.col("_bt")
+                            + F.pmod(F.xxhash64("id", F.lit(29)), F.col("_bt"))).cast("long"))
+         .drop("_off", "_bq", "_bt", "_qb"))
+    both = q.unionByName(t).repartitionByRange(offset, "_g")
+    return both.groupBy("_g").applyInPandas(_block_topk_fn(k, rule, False, dim), NEIGHBOR_SCHEMA)
+
+
 def merge_topk(partial: DataFrame, k: int, rule: str = "keep") -> DataFrame:
     """Global top-k per query from block-local candidates (adds 1-based ``rank``)."""
     if rule == "distinct":

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.distance import sample_key
-from ..operators.neighbors import knn_join, knn_join_distinct, merge_topk, partial_topk
+from ..operators.neighbors import knn_join, knn_join_distinct, merge_topk, partial_topk, partial_topk_by_cell
 from ..operators.votes import accuracy, attach_predictions, majority_vote, vote_counts
 
 
@@ -182,6 +182,45 @@ def approximate_accuracy(test: DataFrame, train: DataFrame, k: int = 3, seed: in
     return acc.select(F.col("accuracy_pct").alias("accuracy_pct_est"), F.col("n").alias("n_used"))
 
 
+def approximate_classify(queries: DataFrame, train: DataFrame, k: int = 3, cells: int | None = None,
+                         probes: int = 2, sample_per_cell: int = 40, seed: int = 13, steps: int = 5,
+                         **opts) -> DataFrame:
+    """Approximate k-NN classification by an inverted-file search.
+
+    Coarse centres are fitted by a few Lloyd steps on a seeded sample of the
+    training rows (``cells`` of them, about a quarter of the square root of
+    the training size by default).  Every training row is filed under its
+    nearest centre and every query searches only its ``probes`` nearest cells,
+    exactly, with the blocked search; votes then follow the keep-ties rule.
+    Work per query drops from all training rows to the rows of a few cells.
+    """
+    import math
+
+    from ..operators.clusters import squared_distance_to_array
+    from .kmeans import refine_centers
+
+    nt = train.count()
+    if cells is None:
+        cells = max(1, min(1024, int(math.sqrt(max(nt, 1)) / 4)))
+    seeds = sample_rows(train.select("id", "features"), cells * sample_per_cell, seed=seed).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    first = [[float(x) for x in r["features"]] for r in seeds.orderBy(sample_key(seed, 1, "id"), "id").limit(cells)
+             .select("features").collect()]
+    if not first:
+        return attach_predictions(queries, queries.sparkSession.createDataFrame([], "query_id bigint, prediction int"),
+                                  "label" if "label" in queries.columns else None)
+    centers, _, _ = refine_centers(seeds, list(enumerate(first)), iterations=steps)
+    seeds.unpersist()
+    dists = F.array(*[F.struct(squared_distance_to_array("features", c).alias("d"), F.lit(cid).alias("cell"))
+                      for cid, c in centers])
+    tr = train.withColumn("cell", F.array_min(dists).getField("cell"))
+    q = queries.select("id", "features", F.explode(F.slice(F.array_sort(dists), 1, probes)).alias("_c")).select(
+        "id", "features", F.col("_c.cell").alias("cell"))
+    cand = partial_topk_by_cell(q, tr, k, "keep", **opts)
+    pred = majority_vote(vote_counts(merge_topk(cand, k, "keep")))
+    return attach_predictions(queries, pred, "label" if "label" in queries.columns else None)
+
+
 __all__ = ["neighbors", "knn_classify", "knn_evaluate", "sample_rows", "accuracy_by_k", "leave_one_out",
            "confusion_matrix", "class_recall", "tie_audit", "rule_disagreements", "both_rules",
-           "train_test_overlap", "approximate_accuracy", "merge_topk", "partial_topk"]
+           "train_test_overlap", "approximate_accuracy", "approximate_classify", "merge_topk", "partial_topk"]

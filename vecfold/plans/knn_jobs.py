@@ -241,6 +241,12 @@ def approx_accuracy(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     return K.approximate_accuracy(test, train, k)
 
 
+def approx_classify_holdout(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Approximate k-NN prediction of every valid test line (inverted-file search)."""
+    _, test, train = _pair(spark, root)
+    return K.approximate_classify(test, train, k)
+
+
 def embeddings_accuracy(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Hold-out accuracy on the shared embeddings, ids divisible by five as queries."""
     e = Tables(spark, root).embeddings().persist(StorageLevel.MEMORY_AND_DISK)
