@@ -25,12 +25,12 @@ local split ``s`` draw ``s`` and global split ``s`` draws ``2s-1`` and ``2s``.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.distance import sample_key
-from ..operators.clusters import (assign, assign_sets, center_shift, cluster_stats, nearest_center,
-                                  replace_center)
+from ..operators.clusters import assign, center_shift, nearest_center, replace_center
+from ..operators.lloyd import assignment_stats
 from ..operators.neighbors import vector_width
 
 
@@ -60,12 +60,16 @@ def lloyd_step(points: DataFrame, centers: list, dim: int, metric: str = "square
 
     Returns ``(new_centers, stats)`` where ``stats`` maps cluster id to a dict
     with ``n``, ``center`` (the new mean), ``sse`` (about the old centre) and,
-    with ``about_mean``, ``sse_mean``.  Empty clusters keep their centre.
+    with ``about_mean``, ``sse_mean`` (about the new mean, from a second pass
+    over the same assignment).  Empty clusters keep their centre.
     """
-    a = assign(points, centers, metric=metric)
-    rows = cluster_stats(a, dim, about_mean=about_mean).collect()
-    stats = {int(r["cluster_id"]): r.asDict() for r in rows}
-    new = [(cid, [float(x) for x in stats[cid]["center"]] if cid in stats else c) for cid, c in centers]
+    stats = assignment_stats(points, {"c": centers}, dim, metric=metric).get("c", {})
+    new = [(cid, stats[cid]["center"] if cid in stats else c) for cid, c in centers]
+    if about_mean and stats:
+        means = {"c": {cid: c for cid, c in new}}
+        again = assignment_stats(points, {"c": centers}, dim, means=means, metric=metric).get("c", {})
+        for cid in stats:
+            stats[cid]["sse_mean"] = again[cid]["sse_mean"]
     return new, stats
 
 
@@ -103,15 +107,11 @@ def refine_center_sets(points: DataFrame, center_sets: dict, iterations: int = 3
     for _ in range(iterations):
         if not active:
             break
-        a = assign_sets(points, {n: state[n][0] for n in active})
-        rows = cluster_stats(a, dim, keys=("set_name", "cluster_id")).collect()
-        by_set: dict = {}
-        for r in rows:
-            by_set.setdefault(r["set_name"], {})[int(r["cluster_id"])] = r
+        by_set = assignment_stats(points, {n: state[n][0] for n in active}, dim)
         for name in list(active):
             centers, _, steps = state[name]
             st = by_set.get(name, {})
-            new = [(cid, [float(x) for x in st[cid]["center"]] if cid in st else c) for cid, c in centers]
+            new = [(cid, st[cid]["center"] if cid in st else c) for cid, c in centers]
             sizes = {cid: int(st[cid]["n"]) if cid in st else 0 for cid, _ in centers}
             shift = center_shift(centers, new)
             state[name] = (new, sizes, steps + 1)
@@ -133,18 +133,15 @@ def bisect_cluster(members: DataFrame, iterations: int = 3, tol: float = 0.1, se
         raise ValueError("a cluster needs two members to be split")
     centers = [(0, [float(x) for x in seeds[0]["features"]]), (1, [float(x) for x in seeds[1]["features"]])]
     centers, _, _ = refine_centers(members, centers, iterations, tol)
-    counts = {int(r["cluster_id"]): int(r["n"]) for r in
-              assign(members, centers).groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return [c for _, c in centers], [counts.get(0, 0), counts.get(1, 0)]
+    final = assignment_stats(members, {"c": centers}, len(centers[0][1])).get("c", {})
+    return [c for _, c in centers], [final[i]["n"] if i in final else 0 for i in (0, 1)]
 
 
 def _split_candidates(points: DataFrame, centers: list) -> list:
     """Per cluster: error about the assigned centre and whether it holds two or
-    more distinct vectors (its smallest and largest vector differ)."""
-    a = assign(points, centers)
-    rows = a.groupBy("cluster_id").agg(F.sum("dist2").alias("sse"), F.min("features").alias("lo"),
-                                       F.max("features").alias("hi")).collect()
-    return [(int(r["cluster_id"]), float(r["sse"]), list(r["lo"]) != list(r["hi"])) for r in rows]
+    more distinct vectors (some dimension's smallest and largest value differ)."""
+    st = assignment_stats(points, {"c": centers}, len(centers[0][1]), extent=True).get("c", {})
+    return [(cid, v["sse"], v["lo"] != v["hi"]) for cid, v in sorted(st.items())]
 
 
 def bisecting_local(points: DataFrame, k: int = 5, iterations: int = 3, tol: float = 0.1, seed: int = 1,
@@ -238,8 +235,9 @@ def bisecting_global(points: DataFrame, k: int = 5, iterations: int = 3, seed: i
             while it < iterations:
                 if max_steps is not None and steps >= max_steps:
                     return None, history, sse
-                new, stats = lloyd_step(pts, centers, dim, metric="euclidean", about_mean=True)
-                sse = {cid: float(stats[cid]["sse_mean"]) if cid in stats else 0.0 for cid, _ in centers}
+                last = it == iterations - 1
+                new, stats = lloyd_step(pts, centers, dim, metric="euclidean", about_mean=last)
+                sse = {cid: float(stats[cid]["sse_mean"]) if cid in stats and last else 0.0 for cid, _ in centers}
                 rows = [(c, it, cid, int(stats[cid]["n"]), [float(x) for x in stats[cid]["center"]])
                         for cid, _ in centers if cid in stats]
                 history.extend(rows)
@@ -268,22 +266,19 @@ def assignment_summary(points: DataFrame, centers: list) -> DataFrame:
     """Per centre: points assigned, their summed squared distance (0 when empty)
     and their share of all points."""
     spark = points.sparkSession
-    a = assign(points, centers)
-    g = a.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n"), F.sum("dist2").alias("sse"))
-    ids = spark.createDataFrame([(int(cid),) for cid, _ in centers], "cluster_id int")
-    total = F.sum("n").over(Window.partitionBy())
-    out = ids.join(g, "cluster_id", "left").select(
-        "cluster_id", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-        F.coalesce("sse", F.lit(0.0)).alias("sse"))
-    return out.withColumn("share", F.col("n") / total)
+    st = assignment_stats(points, {"c": centers}, len(centers[0][1])).get("c", {})
+    total = sum(v["n"] for v in st.values())
+    rows = [(int(cid), st[cid]["n"] if cid in st else 0, st[cid]["sse"] if cid in st else 0.0,
+             (st[cid]["n"] if cid in st else 0) / total if total else None) for cid, _ in centers]
+    return spark.createDataFrame(rows, "cluster_id int, n bigint, sse double, share double")
 
 
 def total_sse_by_sets(points: DataFrame, center_sets: dict) -> dict:
     """Sum over all points of the squared distance to the nearest centre, for
     every centre set, from one pass."""
-    a = assign_sets(points, center_sets)
-    return {r["set_name"]: float(r["sse"] or 0.0)
-            for r in a.groupBy("set_name").agg(F.sum("dist2").alias("sse")).collect()}
+    dim = len(next(iter(center_sets.values()))[0][1])
+    st = assignment_stats(points, center_sets, dim)
+    return {name: sum(v["sse"] for v in st.get(name, {}).values()) for name in center_sets}
 
 
 __all__ = ["smallest_key_points", "lloyd_step", "refine_centers", "refine_center_sets", "bisect_cluster",

@@ -37,9 +37,15 @@ PROBE_SCHEMA = "probe_id bigint, device string, sent_at timestamp, received_at t
 PREDICTION_SCHEMA = "probe_id bigint, device string, sent_at timestamp, prediction int, class_name string"
 
 
-def _source(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-            .option("latestFirst", "false").parquet(folder))
+def _source(spark: SparkSession, folder: str, schema: str, max_files: int | None = None) -> DataFrame:
+    """Arriving Parquet files, oldest first; ``max_files`` caps the files per
+    micro-batch (default: everything that has arrived).  Results do not depend
+    on the batch size: de-duplication is exact within a batch and the
+    watermark only drops rows later than the allowed delay."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", int(max_files))
+    return reader.parquet(folder)
 
 
 def ingest_lines_stream(spark: SparkSession, source: str, out_dir: str, fmt: L.LineFormat,
@@ -111,8 +117,7 @@ def hourly_prediction_counts(spark: SparkSession, predictions: str, out_dir: str
     table; returns its newest version.
     """
     out = out_dir.rstrip("/")
-    stream = (spark.readStream.schema(PREDICTION_SCHEMA + ", batch_id int").option("maxFilesPerTrigger", 1)
-              .parquet(predictions))
+    stream = _source(spark, predictions, PREDICTION_SCHEMA + ", batch_id int")
     counts = (stream.withWatermark("sent_at", lateness)
               .groupBy(F.window("sent_at", "1 hour"), "prediction")
               .agg(F.count(F.lit(1)).alias("probes"))
