@@ -34,6 +34,11 @@ from ..operators.lloyd import assignment_stats
 from ..operators.neighbors import vector_width
 
 
+# Above this ratio of centre movement to remaining error, the error about the
+# mean is recomputed directly instead of by subtraction.
+_CANCEL_RATIO = 1e6
+
+
 def _persisted(points: DataFrame) -> DataFrame:
     return points.select("id", "features").persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -66,10 +71,20 @@ def lloyd_step(points: DataFrame, centers: list, dim: int, metric: str = "square
     stats = assignment_stats(points, {"c": centers}, dim, metric=metric).get("c", {})
     new = [(cid, stats[cid]["center"] if cid in stats else c) for cid, c in centers]
     if about_mean and stats:
-        means = {"c": {cid: c for cid, c in new}}
-        again = assignment_stats(points, {"c": centers}, dim, means=means, metric=metric).get("c", {})
-        for cid in stats:
-            stats[cid]["sse_mean"] = again[cid]["sse_mean"]
+        old = dict(centers)
+        exact_needed = False
+        for cid, st in stats.items():
+            # Error about the mean m from the error about the assigned centre c:
+            # sum |x - m|^2 = sum |x - c|^2 - n |m - c|^2.
+            move = st["n"] * sum((m - c) * (m - c) for m, c in zip(st["center"], old[cid]))
+            st["sse_mean"] = max(0.0, st["sse"] - move)
+            if move > _CANCEL_RATIO * max(st["sse_mean"], 1e-300) and st["sse_mean"] > 0:
+                exact_needed = True
+        if exact_needed:
+            means = {"c": {cid: c for cid, c in new}}
+            again = assignment_stats(points, {"c": centers}, dim, means=means, metric=metric).get("c", {})
+            for cid in stats:
+                stats[cid]["sse_mean"] = again[cid]["sse_mean"]
     return new, stats
 
 
@@ -120,12 +135,13 @@ def refine_center_sets(points: DataFrame, center_sets: dict, iterations: int = 3
     return state
 
 
-def bisect_cluster(members: DataFrame, iterations: int = 3, tol: float = 0.1, seed: int = 1, draw: int = 1):
+def bisect_cluster(members: DataFrame, iterations: int = 3, tol: float = 0.1, seed: int = 1, draw: int = 1,
+                   count: bool = True):
     """Split one cluster in two by a seeded 2-means over its own members.
 
     Seeds are the two members of smallest sampling key (child 0 has the smaller
     key).  Returns ``(children, sizes)``: the two centres and how many members
-    are nearest to each at the end.
+    are nearest to each at the end (``None`` unless ``count``).
     """
     seeds = (members.withColumn("_k", sample_key(seed, draw, "id"))
              .orderBy("_k", "id").limit(2).select("features").collect())
@@ -133,6 +149,8 @@ def bisect_cluster(members: DataFrame, iterations: int = 3, tol: float = 0.1, se
         raise ValueError("a cluster needs two members to be split")
     centers = [(0, [float(x) for x in seeds[0]["features"]]), (1, [float(x) for x in seeds[1]["features"]])]
     centers, _, _ = refine_centers(members, centers, iterations, tol)
+    if not count:
+        return [c for _, c in centers], None
     final = assignment_stats(members, {"c": centers}, len(centers[0][1])).get("c", {})
     return [c for _, c in centers], [final[i]["n"] if i in final else 0 for i in (0, 1)]
 
@@ -172,7 +190,7 @@ def bisecting_local(points: DataFrame, k: int = 5, iterations: int = 3, tol: flo
             members = assign(pts, centers).where(F.col("cluster_id") == worst).select("id", "features")
             members = members.persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                children, _ = bisect_cluster(members, iterations, tol, seed, split)
+                children, _ = bisect_cluster(members, iterations, tol, seed, split, count=False)
             finally:
                 members.unpersist()
             centers = replace_center(centers, worst, children, "append")
