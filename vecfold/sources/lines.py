@@ -30,8 +30,9 @@ _DEC_FIELD = r"[+-]?[0-9]+(?:\.[0-9]+)?"
 class LineFormat:
     """How one raw line splits into fields and which fields are numbers.
 
-    ``strip`` is removed from the end of the line before splitting, ``sep`` is
-    the separator regex and ``field`` the regex one field must match in full
+    ``strip`` is removed from the end of the line before splitting (``tail``
+    is the same allowance as part of a whole-line pattern), ``sep`` is the
+    separator regex and ``field`` the regex one field must match in full
     (including any spaces it may carry).  ``width`` counts all fields; when
     ``labelled`` the last one is the class code, truncated toward zero when
     ``truncate_label`` (decimal codes such as ``7.0``).
@@ -41,6 +42,7 @@ class LineFormat:
     width: int
     sep: str
     strip: str
+    tail: str
     field: str
     labelled: bool
     trim_fields: bool = False
@@ -53,39 +55,46 @@ class LineFormat:
 
     @property
     def line_regex(self) -> str:
+        """Whole-line pattern of a valid line after the end is stripped."""
         return "^" + self.field + "(?:" + self.sep + self.field + "){" + str(self.width - 1) + r"}\z"
 
+    @property
+    def raw_regex(self) -> str:
+        """The same test on the raw line: the strippable end is matched by the
+        pattern itself, so validation costs one regex match per line."""
+        return "^" + self.field + "(?:" + self.sep + self.field + "){" + str(self.width - 1) + "}" + self.tail + r"\z"
+
 
 def whitespace_labeled(n_features: int = 9) -> LineFormat:
     """Whitespace-tolerant labelled lines: trailing spaces, tabs and CR dropped,
     fields split on runs of spaces or tabs, integer features and class."""
-    return LineFormat("whitespace_labeled", n_features + 1, r"[ \t]+", r"[ \t\r]+\z", _INT_FIELD,
+    return LineFormat("whitespace_labeled", n_features + 1, r"[ \t]+", r"[ \t\r]+\z", r"[ \t\r]*", _INT_FIELD,
                       labelled=True, leading_space_invalid=True)
 
 
 def strict_labeled(n_features: int = 9) -> LineFormat:
     """Strict labelled lines: one trailing CR dropped, split on single spaces,
     decimal fields accepted and the class truncated toward zero."""
-    return LineFormat("strict_labeled", n_features + 1, " ", r"\r\z", _DEC_FIELD,
+    return LineFormat("strict_labeled", n_features + 1, " ", r"\r\z", r"\r?", _DEC_FIELD,
                       labelled=True, truncate_label=True, leading_space_invalid=True)
 
 
 def point_decimal(width: int = 13) -> LineFormat:
     """Tab-separated point lines: one trailing CR dropped, spaces around a
     field allowed, decimal values accepted."""
-    return LineFormat("point_decimal", width, r"\t", r"\r\z", " *" + _DEC_FIELD + " *",
+    return LineFormat("point_decimal", width, r"\t", r"\r\z", r"\r?", " *" + _DEC_FIELD + " *",
                       labelled=False, trim_fields=True)
 
 
 def point_integer(width: int = 13) -> LineFormat:
     """Tab-separated point lines whose fields must be whole numbers."""
-    return LineFormat("point_integer", width, r"\t", r"\r\z", " *" + _INT_FIELD + " *",
+    return LineFormat("point_integer", width, r"\t", r"\r\z", r"\r?", " *" + _INT_FIELD + " *",
                       labelled=False, trim_fields=True)
 
 
 def whitespace_unlabeled(n_features: int = 9) -> LineFormat:
     """Probe lines: the whitespace-tolerant rule with features only."""
-    return LineFormat("whitespace_unlabeled", n_features, r"[ \t]+", r"[ \t\r]+\z", _INT_FIELD,
+    return LineFormat("whitespace_unlabeled", n_features, r"[ \t]+", r"[ \t\r]+\z", r"[ \t\r]*", _INT_FIELD,
                       labelled=False, leading_space_invalid=True)
 
 
@@ -125,7 +134,7 @@ def _number(fmt: LineFormat, token: Column, to: str) -> Column:
 def valid_condition(fmt: LineFormat, line_col: str = "line") -> Column:
     """True when the line is a valid row of ``fmt`` (null lines are invalid)."""
     line = F.col(line_col)
-    ok = line.isNotNull() & _stripped(fmt, line).rlike(fmt.line_regex)
+    ok = line.isNotNull() & line.rlike(fmt.raw_regex)
     if fmt.labelled:
         ok = ok & _label(fmt, _fields(fmt, line)).isNotNull()
     return F.coalesce(ok, F.lit(False))
