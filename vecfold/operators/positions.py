@@ -41,7 +41,7 @@ def dense_index(df: DataFrame, order_cols, name: str = "id", partitions: int | N
 def with_line_ids(lines: DataFrame) -> DataFrame:
     """Number every loaded line (valid or not) ``0 .. n-1`` by file name, then
     line number; repeated rows of one ``line_id`` count once."""
-    base = lines.select("line_id", "file_name", "line_no").dropDuplicates(["line_id"])
+    base = lines.select("line_id", "file_name", "line_no").distinct()
     return dense_index(base, ["file_name", "line_no", "line_id"]).select("line_id", "file_name", "line_no", "id")
 
 
@@ -55,7 +55,7 @@ def take_until_sentinel(lines: DataFrame) -> DataFrame:
     """Keep each file's lines before its first sentinel line (all lines of a
     file without one).  The first sentinel per file is a small aggregate that is
     joined back by file name."""
-    base = lines.dropDuplicates(["line_id"])
+    base = lines.select("line_id", "file_name", "line_no", "line").distinct()
     stops = base.where(sentinel_condition()).groupBy("file_name").agg(F.min("line_no").alias("_stop"))
     joined = base.join(broadcast_if_small(stops), "file_name", "left")
     return joined.where(F.col("_stop").isNull() | (F.col("line_no") < F.col("_stop"))).drop("_stop")

@@ -73,7 +73,7 @@ def _quarantine_both(test_lines: DataFrame, train_lines: DataFrame, fmt, out_dir
     cols = ["line_id", "file_name", "line_no", "line"]
     bad = (L.quarantine(test_lines.select(*cols), fmt).withColumn("table_name", F.lit("test"))
            .unionByName(L.quarantine(train_lines.select(*cols), fmt).withColumn("table_name", F.lit("train"))))
-    bad.dropDuplicates(["table_name", "line_id"]).write.mode("overwrite").parquet(out_dir + "/quarantine")
+    bad.distinct().write.mode("overwrite").parquet(out_dir + "/quarantine")
 
 
 def sampled_accuracy_job(spark: SparkSession, root: str, k: int = 3, sample: int = 100, seed: int = 5) -> DataFrame:

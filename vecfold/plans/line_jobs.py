@@ -153,7 +153,7 @@ def bad_line_report(spark: SparkSession, root: str) -> DataFrame:
     for name, fmt in (("point_lines", L.point_decimal()), ("train_lines", L.whitespace_labeled()),
                       ("test_lines", L.whitespace_labeled())):
         lines = t.lines(name).select("line_id", "file_name", "line")
-        bad = L.quarantine(lines, fmt).dropDuplicates(["line_id"])
+        bad = L.quarantine(lines, fmt).distinct()
         parts.append(bad.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("lines"))
                      .withColumn("table_name", F.lit(name)))
     out = reduce(lambda a, b: a.unionByName(b), parts)

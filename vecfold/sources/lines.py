@@ -113,8 +113,16 @@ def read_line_table(spark: SparkSession, path: str, columns=LINE_COLUMNS) -> Dat
 
 
 def drop_repeated(df: DataFrame, key: str = "line_id") -> DataFrame:
-    """Keep one row per key; rows sharing a key are complete copies."""
-    return df.dropDuplicates([key])
+    """Keep one row per ``key``; rows sharing a key are complete copies.
+
+    Because copies are whole-row equal, ``distinct`` over the selected columns
+    keeps exactly one row per key.  It plans as a hash aggregate with a
+    map-side partial step; ``dropDuplicates`` on a string column would sort
+    every row instead.
+    """
+    if key not in df.columns:
+        raise ValueError(f"no column {key!r}")
+    return df.distinct()
 
 
 def _stripped(fmt: LineFormat, line: Column) -> Column:
