@@ -108,12 +108,13 @@ def classify_probe_stream(spark: SparkSession, source: str, out_dir: str, train:
 
 
 def hourly_prediction_counts(spark: SparkSession, predictions: str, out_dir: str,
-                             lateness: str = "48 hours") -> DataFrame:
+                             lateness: str = "49 hours") -> DataFrame:
     """Count classified probes per one-hour window of ``sent_at`` and class.
 
     Reads the prediction folder written by :func:`classify_probe_stream` as a
-    stream; the watermark keeps windows open for ``lateness`` so late probes
-    still update their hour.  Updated windows are merged into a versioned
+    stream; the watermark keeps windows open for ``lateness`` (an hour beyond
+    the two days a probe may be late, so one at the limit is never dropped at
+    a batch boundary) so late probes still update their hour.  Updated windows are merged into a versioned
     table; returns its newest version.
     """
     out = out_dir.rstrip("/")
