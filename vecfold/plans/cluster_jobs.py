@@ -354,3 +354,27 @@ SELECT draw, first(id ORDER BY md5('4123:' || draw || ':' || id::VARCHAR), id) A
 FROM d, p GROUP BY draw"""
 
 COPY_CENTERS_SQL = "SELECT set_name, cluster_id, center FROM start_centers"
+
+
+def profile_share_by_day(spark: SparkSession, root: str, set_name: str = PROFILE_SET) -> DataFrame:
+    """Share of each UTC load day's valid points per profile cluster, to watch
+    for drift in what the units report."""
+    from ..sources.ingest import clean_rows, utc_day
+
+    t = Tables(spark, root)
+    pts = clean_rows(t.lines("point_lines"), L.point_decimal()).select(
+        F.col("line_id").alias("id"), "features", utc_day("loaded_at").alias("day"))
+    a = C.assign(pts, t.centers(set_name))
+    counts = a.groupBy("day", "cluster_id").agg(F.count(F.lit(1)).alias("points"))
+    share = F.col("points") / F.sum("points").over(Window.partitionBy("day"))
+    return counts.select("day", "cluster_id", "points", share.alias("share"))
+
+
+PROFILE_SHARE_BY_DAY_SQL = f"""WITH p AS (
+  SELECT v.id, v.features, l.day FROM ({S.points()}) v
+  JOIN (SELECT DISTINCT line_id, (loaded_at AT TIME ZONE 'UTC')::DATE AS day FROM point_lines) l ON l.line_id = v.id),
+cs AS (SELECT * FROM start_centers WHERE set_name = 'k5_profiles'),
+a AS (SELECT p.id, any_value(p.day) AS day, first(c.cluster_id ORDER BY {S.dist2('p.features', 'c.center')}, c.cluster_id)
+             AS cluster_id FROM p, cs c GROUP BY p.id)
+SELECT day, cluster_id, count(*) AS points, count(*) / sum(count(*)) OVER (PARTITION BY day) AS share
+FROM a GROUP BY day, cluster_id"""

@@ -363,3 +363,45 @@ nd AS ({S.distinct_neighbors(3)}), pd AS ({S.majority('nd')})
 SELECT test.id AS query_id, pk.prediction AS prediction_keep, pd.prediction AS prediction_distinct,
        test.label AS true_label
 FROM test LEFT JOIN pk ON pk.query_id = test.id LEFT JOIN pd ON pd.query_id = test.id"""
+
+
+def accuracy_by_file(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Hold-out k-NN accuracy per test file, to find senders whose lines
+    classify badly."""
+    t = Tables(spark, root)
+    fmt = L.whitespace_labeled()
+    lines = t.lines("test_lines").select("line_id", "file_name", "line")
+    test = L.parse_valid(L.drop_repeated(lines.where(L.valid_condition(fmt))), fmt).withColumnRenamed(
+        "line_id", "id").persist(StorageLevel.MEMORY_AND_DISK)
+    train = t.train().persist(StorageLevel.MEMORY_AND_DISK)
+    pred = K.knn_classify(test.select("id", "features", "label"), train, k, "keep")
+    per = pred.join(test.select(F.col("id").alias("query_id"), "file_name"), "query_id")
+    correct = F.coalesce(F.col("prediction") == F.col("true_label"), F.lit(False)).cast("long")
+    out = per.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"), F.sum(correct).alias("n_correct"))
+    return out.select("file_name", "n", "n_correct", (F.col("n_correct") * 100.0 / F.col("n")).alias("accuracy_pct"))
+
+
+def probe_delays(spark: SparkSession, root: str, late_after_s: int = 3600, accuracy: int = 10_000) -> DataFrame:
+    """Per sending unit: probes, deliveries, re-deliveries, probes whose first
+    delivery came more than ``late_after_s`` seconds after sending, and the
+    approximate median and exact maximum delay of first deliveries.
+
+    The median comes from a bounded-memory quantile sketch, so a unit sending a
+    large share of all probes is never collected into one group.
+    """
+    p = Tables(spark, root).raw("probe_lines")
+    delay = (F.unix_micros("received_at") - F.unix_micros("sent_at")) / F.lit(1e6)
+    first = (p.groupBy("device", "probe_id")
+             .agg(F.count(F.lit(1)).alias("deliveries"), F.min(delay).alias("delay_s")))
+    late = (F.col("delay_s") > late_after_s).cast("long")
+    return first.groupBy("device").agg(
+        F.count(F.lit(1)).alias("probes"), F.sum("deliveries").alias("deliveries"),
+        (F.sum("deliveries") - F.count(F.lit(1))).alias("redeliveries"), F.sum(late).alias("late_probes"),
+        F.percentile_approx("delay_s", 0.5, accuracy).alias("median_delay_s"), F.max("delay_s").alias("max_delay_s"))
+
+
+ACCURACY_BY_FILE_SQL = f"""WITH l AS (SELECT DISTINCT line_id, file_name FROM test_lines),
+preds AS ({HOLDOUT_PREDICTIONS_SQL})
+SELECT file_name, count(*) AS n, count(*) FILTER (WHERE prediction = true_label) AS n_correct,
+       100.0 * count(*) FILTER (WHERE prediction = true_label) / count(*) AS accuracy_pct
+FROM preds JOIN l ON l.line_id = preds.query_id GROUP BY file_name"""
