@@ -71,6 +71,15 @@ def vector_width(df: DataFrame, col: str = "features") -> int:
     return int(row["lo"])
 
 
+def rows_and_width(df: DataFrame, col: str = "features") -> tuple[int, int | None]:
+    """Row count and common vector length from one aggregate pass; raises on
+    ragged vectors (``None`` width for an empty input)."""
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.min(F.size(col)).alias("lo"), F.max(F.size(col)).alias("hi")).first()
+    if row["lo"] is not None and row["lo"] != row["hi"]:
+        raise ValueError(f"vectors of unequal length in {col}: {row['lo']} to {row['hi']}")
+    return int(row["n"]), (None if row["lo"] is None else int(row["lo"]))
+
+
 def _flat(df: DataFrame, dim: int, label: bool) -> list:
     cols = [F.col("id").cast("long").alias("id")]
     cols.append(F.col("label").cast("int").alias("label") if label else F.lit(None).cast("int").alias("label"))
@@ -198,10 +207,12 @@ def partial_topk(queries: DataFrame, train: DataFrame, k: int, rule: str = "keep
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = queries.sparkSession
+    nq, wq = rows_and_width(queries)
+    nt, wt = rows_and_width(train)
+    if wq is not None and wt is not None and wq != wt:
+        raise ValueError(f"query vectors have {wq} elements, training vectors {wt}")
     if dim is None:
-        dim = vector_width(queries.select("id", "features").unionByName(train.select("id", "features")))
-    nq = queries.count()
-    nt = train.count()
+        dim = wq if wq is not None else (wt or 0)
     bq, bt = plan_blocks(nq, nt, default_parallelism(spark), query_block_rows, train_block_rows)
     groups = bq * bt
     q = (queries.select(*_flat(queries, dim, False),
@@ -303,9 +314,12 @@ def pairwise_distances(queries: DataFrame, train: DataFrame, dim: int | None = N
     parallelism is the number of block pairs and every join task buffers one
     training block at most; the distance is a compiled column expression.
     """
+    nq, wq = rows_and_width(queries)
+    nt, wt = rows_and_width(train)
+    if wq is not None and wt is not None and wq != wt:
+        raise ValueError(f"query vectors have {wq} elements, training vectors {wt}")
     if dim is None:
-        dim = vector_width(queries.select("id", "features").unionByName(train.select("id", "features")))
-    nq, nt = queries.count(), train.count()
+        dim = wq if wq is not None else (wt or 0)
     bq, bt = plan_blocks(nq, nt, default_parallelism(queries.sparkSession), query_block_rows, train_block_rows)
     q = queries.select(F.col("id").alias("query_id"), F.col("features").alias("_qf"),
                        F.pmod(F.xxhash64("id"), F.lit(bq)).alias("_qb"),
