@@ -69,25 +69,16 @@ def _new_only(rows: DataFrame, target: str, spark: SparkSession) -> DataFrame:
     return rows.join(have, "line_id", "left_anti")
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, out_dir: str, fmt: LineFormat) -> int:
+def merge_batch(spark: SparkSession, batch: DataFrame, out_dir: str, fmt: LineFormat) -> None:
     """Upsert one load into ``out_dir/clean`` (and ``out_dir/quarantine``) by
     ``line_id``: ids already present are left as they are, new ids are appended.
 
     Only the ``line_id`` column of the target is read for the anti-join, so the
     merge cost grows with the batch and the key column, not the whole table.
-    Returns the number of clean rows appended.
     """
     clean_path, bad_path = out_dir.rstrip("/") + "/clean", out_dir.rstrip("/") + "/quarantine"
-    new_clean = _new_only(clean_rows(batch, fmt), clean_path, spark).persist()
-    try:
-        added = new_clean.count()
-        if added or not exists(spark, clean_path):
-            new_clean.write.mode("append").parquet(clean_path)
-    finally:
-        new_clean.unpersist()
-    new_bad = _new_only(bad_rows(batch, fmt), bad_path, spark)
-    new_bad.write.mode("append").parquet(bad_path)
-    return added
+    _new_only(clean_rows(batch, fmt), clean_path, spark).write.mode("append").parquet(clean_path)
+    _new_only(bad_rows(batch, fmt), bad_path, spark).write.mode("append").parquet(bad_path)
 
 
 def merge_daily_loads(spark: SparkSession, lines: DataFrame, out_dir: str, fmt: LineFormat,
