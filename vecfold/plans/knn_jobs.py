@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import neighbors as N
+from ..operators.labels import name_or_code
 from ..operators.positions import read_text_lines, take_until_sentinel
 from ..operators.votes import accuracy, vote_counts
 from ..session import broadcast_if_small
 from ..sources import lines as L
 from ..sources import lines_sql as S
 from ..sources.files import run_folder
+from ..sources.history import write_lines_in_order
 from . import knn as K
 from .tables import Tables
 
@@ -112,8 +114,7 @@ def label_file_job(spark: SparkSession, root: str, k: int = 3, out_dir: str | No
            .join(small_names.select(F.col("class_code").alias("prediction"), "class_name"), "prediction", "left")
            .select("query_id", "file_name", "line_no", "prediction", "class_name", "true_label"))
     out = out.persist(StorageLevel.MEMORY_AND_DISK)
-    (out.orderBy("file_name", "line_no").select(F.coalesce("class_name", F.lit("")).alias("value"))
-     .write.mode("overwrite").text(out_dir + "/labels"))
+    write_lines_in_order(out, name_or_code(), ["file_name", "line_no", "query_id"], out_dir + "/labels")
     accuracy(out).write.mode("overwrite").parquet(out_dir + "/report")
     return out
 
@@ -229,9 +230,7 @@ def write_prediction_file(spark: SparkSession, root: str, k: int = 3, out_dir: s
     names = broadcast_if_small(t.class_names(), 100_000)
     lines = (pred.join(test.select(F.col("id").alias("query_id"), "file_name", "line_no"), "query_id")
              .join(names.withColumnRenamed("class_code", "prediction"), "prediction", "left"))
-    text = F.coalesce(F.col("class_name"), F.col("prediction").cast("string"), F.lit(""))
-    lines.orderBy("file_name", "line_no", "query_id").select(text.alias("value")).write.mode("overwrite").text(
-        out_dir + "/predictions")
+    write_lines_in_order(lines, name_or_code(), ["file_name", "line_no", "query_id"], out_dir + "/predictions")
     return read_text_lines(spark, out_dir + "/predictions")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..operators import positions as P
 from ..operators.clusters import assign
-from ..session import broadcast_if_small
+from ..operators.labels import decode_labels
 from ..sources import ingest as I
 from ..sources import lines as L
 from ..sources import lines_sql as S
@@ -84,10 +84,9 @@ def decode_test_labels(spark: SparkSession, root: str, out_dir: str | None = Non
     out_dir = out_dir or run_folder(spark, "decode-labels")
     t = Tables(spark, root)
     v = L.labeled_vectors(t.lines("test_lines"), L.whitespace_labeled()).select(F.col("id").alias("line_id"), "label")
-    names = broadcast_if_small(t.class_names().withColumnRenamed("class_code", "label"), 100_000)
-    v.join(names, "label", "left_anti").withColumn("reason", F.lit("unknown_class")).write.mode(
-        "overwrite").parquet(out_dir + "/quarantine")
-    return v.join(names, "label").select("line_id", "label", "class_name")
+    decoded, unknown = decode_labels(v, t.class_names())
+    unknown.withColumn("reason", F.lit("unknown_class")).write.mode("overwrite").parquet(out_dir + "/quarantine")
+    return decoded.select("line_id", "label", "class_name")
 
 
 def number_point_lines(spark: SparkSession, root: str) -> DataFrame:
