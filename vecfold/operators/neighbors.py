@@ -34,7 +34,7 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -344,3 +344,82 @@ def nearest_neighbors(train: DataFrame, vector, k: int = 3) -> DataFrame:
     top = scored.orderBy("dist2", "neighbor_id").limit(k)
     w = Window.orderBy("dist2", "neighbor_id")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "neighbor_id", "label", "dist2")
+
+
+def _cell_kernel(centers: list, dim: int, with_all: bool):
+    cs = np.array(centers, dtype=np.float64)
+    xcols = [f"x{j}" for j in range(dim)]
+
+    def run(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            X = pdf[xcols].to_numpy(dtype=np.float64)
+            d = np.zeros((len(X), len(cs)), dtype=np.float64)
+            for j in range(dim):
+                diff = X[:, j, None] - cs[None, :, j]
+                d += diff * diff
+            out = pd.DataFrame({"id": pdf["id"].to_numpy(dtype=np.int64),
+                                "cell": np.argmin(d, axis=1).astype(np.int32)})
+            out["cell_d2"] = d[np.arange(len(X)), out["cell"].to_numpy()]
+            if with_all:
+                out["all_d2"] = list(d)
+            yield out
+
+    return run
+
+
+def assign_cells(df: DataFrame, centers: list, dim: int, with_all: bool = False) -> DataFrame:
+    """``id, cell, cell_d2[, all_d2]``: nearest coarse centre of every row (and
+    the squared distances to all centres), computed per Arrow batch."""
+    schema = "id bigint, cell int, cell_d2 double" + (", all_d2 array<double>" if with_all else "")
+    flat = df.select(F.col("id").cast("long").alias("id"),
+                     *[F.col("features").getItem(j).cast("double").alias(f"x{j}") for j in range(dim)])
+    return flat.mapInPandas(_cell_kernel(centers, dim, with_all), schema)
+
+
+def pruned_topk(queries: DataFrame, train: DataFrame, k: int, rule: str, centers: list, probes: int = 2,
+                **block_opts) -> DataFrame:
+    """Exact top-k per query (``rule`` as in :func:`partial_topk`) that skips
+    training cells which cannot hold a neighbour.
+
+    Training rows are filed under their nearest coarse centre; each cell's
+    radius R is the largest distance of its rows to the centre.  A first pass
+    searches every query's ``probes`` nearest cells and gives an upper bound
+    ``r`` on its k-th kept distance.  By the triangle inequality a row of cell
+    c is at least ``max(0, |q - c| - R)`` away, so the second pass searches only
+    the other cells whose bound squared is at most ``r`` (equal bounds are kept,
+    so equidistant rows are never lost).  The bound is shrunk by a relative
+    1e-9 to absorb rounding.  The result equals the all-pairs search.
+    """
+    spark = queries.sparkSession
+    dim = len(centers[0])
+    tc = assign_cells(train, centers, dim).persist(StorageLevel.MEMORY_AND_DISK)
+    radius = {int(r["cell"]): math.sqrt(r["r2"]) for r in
+              tc.groupBy("cell").agg(F.max("cell_d2").alias("r2")).collect()}
+    tr = train.join(tc.select("id", "cell"), "id")
+    qc = assign_cells(queries, centers, dim, with_all=True).persist(StorageLevel.MEMORY_AND_DISK)
+    order = F.array_sort(F.arrays_zip(F.col("all_d2").alias("d2"),
+                                      F.sequence(F.lit(0), F.size("all_d2") - 1).alias("c")))
+    first = qc.select("id", F.explode(F.slice(order, 1, probes)).alias("_p")).select(
+        "id", F.col("_p.c").cast("int").alias("cell"))
+    q1 = first.join(queries.select("id", "features"), "id")
+    part1 = partial_topk_by_cell(q1, tr, k, rule, dim=dim, **block_opts).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = merge_topk(part1, k, rule)
+    bound = kept.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n"), F.max("dist2").alias("_r"))
+    r = F.when(F.col("_n") >= k, F.col("_r")).otherwise(F.lit(float("inf")))
+    rad = F.array(*[F.lit(float(radius.get(c, 0.0))) for c in range(len(centers))])
+    present = F.array(*[F.lit(c in radius) for c in range(len(centers))])
+    probed = F.slice(order, 1, probes).getField("c")
+    lb = lambda d2, c: F.pow(F.greatest(F.sqrt(d2) - F.element_at(rad, c + 1), F.lit(0.0)), 2) * F.lit(1 - 1e-9)
+    cand = (qc.join(bound.withColumnRenamed("query_id", "id"), "id", "left")
+            .withColumn("_r", F.coalesce(r, F.lit(float("inf"))))
+            .select("id", F.explode(F.filter(
+                F.transform(F.sequence(F.lit(0), F.size("all_d2") - 1),
+                            lambda c: F.struct(c.alias("c"), lb(F.element_at("all_d2", c + 1), c).alias("lb"))),
+                lambda s: F.element_at(present, s["c"] + 1) & ~F.array_contains(probed, s["c"])
+                & (s["lb"] <= F.col("_r")))).alias("_s"))
+            .select("id", F.col("_s.c").cast("int").alias("cell")))
+    q2 = cand.join(queries.select("id", "features"), "id")
+    part2 = partial_topk_by_cell(q2, tr, k, rule, dim=dim, **block_opts)
+    return part1.unionByName(part2)

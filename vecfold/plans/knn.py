@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.distance import sample_key
-from ..operators.neighbors import knn_join, knn_join_distinct, merge_topk, partial_topk, partial_topk_by_cell
+from ..operators.neighbors import (assign_cells, knn_join, knn_join_distinct, merge_topk, partial_topk,
+                                   partial_topk_by_cell, pruned_topk)
 from ..operators.votes import accuracy, attach_predictions, majority_vote, vote_counts
 
 
@@ -21,14 +22,52 @@ def _persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def neighbors(queries: DataFrame, train: DataFrame, k: int = 3, ties: str = "keep", **opts) -> DataFrame:
+def coarse_centers(train: DataFrame, cells: int | None = None, sample_per_cell: int = 40, seed: int = 13,
+                   steps: int = 5) -> list:
+    """Coarse centres for cell-based search: Lloyd steps over a seeded sample
+    of ``cells * sample_per_cell`` training rows (by default about a quarter of
+    the square root of the training size, at most 1,024 cells).  Only the
+    bounded sample and the centres are involved, never the whole table."""
+    import math
+
+    from .kmeans import refine_centers
+
+    nt = train.count()
+    if cells is None:
+        cells = max(1, min(1024, int(math.sqrt(max(nt, 1)) / 4)))
+    sample = sample_rows(train.select("id", "features"), cells * sample_per_cell, seed=seed).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        first = [[float(x) for x in r["features"]] for r in
+                 sample.orderBy(sample_key(seed, 1, "id"), "id").limit(cells).select("features").collect()]
+        if not first:
+            return []
+        centers, _, _ = refine_centers(sample, list(enumerate(first)), iterations=steps)
+    finally:
+        sample.unpersist()
+    return [c for _, c in centers]
+
+
+def neighbors(queries: DataFrame, train: DataFrame, k: int = 3, ties: str = "keep", strategy: str = "blocked",
+              exclude_self: bool = False, cells: int | None = None, **opts) -> DataFrame:
     """Neighbours by rule: ``ties="keep"`` (equidistant rows each take a slot,
-    lower id first) or ``ties="distinct"`` (one row, the highest id, per distance)."""
+    lower id first) or ``ties="distinct"`` (one row, the highest id, per distance).
+
+    ``strategy="blocked"`` compares every query with every training row;
+    ``strategy="pruned"`` skips training cells that provably hold no neighbour
+    (:func:`vecfold.operators.neighbors.pruned_topk`).  Both are exact.
+    """
+    if ties not in ("keep", "distinct"):
+        raise ValueError("ties must be 'keep' or 'distinct'")
+    if strategy == "pruned" and not exclude_self:
+        centers = coarse_centers(train, cells)
+        if centers:
+            return merge_topk(pruned_topk(queries, train, k, ties, centers, **opts), k, ties)
+    elif strategy not in ("blocked", "pruned"):
+        raise ValueError("strategy must be 'blocked' or 'pruned'")
     if ties == "keep":
-        return knn_join(queries, train, k, **opts)
-    if ties == "distinct":
-        return knn_join_distinct(queries, train, k, **opts)
-    raise ValueError("ties must be 'keep' or 'distinct'")
+        return knn_join(queries, train, k, exclude_self=exclude_self, **opts)
+    return knn_join_distinct(queries, train, k, **opts)
 
 
 def knn_classify(queries: DataFrame, train: DataFrame, k: int = 3, ties: str = "keep",
@@ -194,28 +233,18 @@ def approximate_classify(queries: DataFrame, train: DataFrame, k: int = 3, cells
     exactly, with the blocked search; votes then follow the keep-ties rule.
     Work per query drops from all training rows to the rows of a few cells.
     """
-    import math
-
-    from ..operators.clusters import squared_distance_to_array
-    from .kmeans import refine_centers
-
-    nt = train.count()
-    if cells is None:
-        cells = max(1, min(1024, int(math.sqrt(max(nt, 1)) / 4)))
-    seeds = sample_rows(train.select("id", "features"), cells * sample_per_cell, seed=seed).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    first = [[float(x) for x in r["features"]] for r in seeds.orderBy(sample_key(seed, 1, "id"), "id").limit(cells)
-             .select("features").collect()]
+    first = coarse_centers(train, cells, sample_per_cell, seed, steps)
     if not first:
         return attach_predictions(queries, queries.sparkSession.createDataFrame([], "query_id bigint, prediction int"),
                                   "label" if "label" in queries.columns else None)
-    centers, _, _ = refine_centers(seeds, list(enumerate(first)), iterations=steps)
-    seeds.unpersist()
-    dists = F.array(*[F.struct(squared_distance_to_array("features", c).alias("d"), F.lit(cid).alias("cell"))
-                      for cid, c in centers])
-    tr = train.withColumn("cell", F.array_min(dists).getField("cell"))
-    q = queries.select("id", "features", F.explode(F.slice(F.array_sort(dists), 1, probes)).alias("_c")).select(
-        "id", "features", F.col("_c.cell").alias("cell"))
+    dim = len(first[0])
+    tr = train.join(assign_cells(train, first, dim).select("id", "cell"), "id")
+    qc = assign_cells(queries, first, dim, with_all=True)
+    order = F.array_sort(F.arrays_zip(F.col("all_d2").alias("d2"),
+                                      F.sequence(F.lit(0), F.size("all_d2") - 1).alias("c")))
+    q = (qc.select("id", F.explode(F.slice(order, 1, probes)).alias("_p"))
+         .select("id", F.col("_p.c").cast("int").alias("cell"))
+         .join(queries.select("id", "features"), "id"))
     cand = partial_topk_by_cell(q, tr, k, "keep", **opts)
     pred = majority_vote(vote_counts(merge_topk(cand, k, "keep")))
     return attach_predictions(queries, pred, "label" if "label" in queries.columns else None)
