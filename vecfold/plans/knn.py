@@ -48,17 +48,27 @@ def coarse_centers(train: DataFrame, cells: int | None = None, sample_per_cell:
     return [c for _, c in centers]
 
 
-def neighbors(queries: DataFrame, train: DataFrame, k: int = 3, ties: str = "keep", strategy: str = "blocked",
+# Above this many (query, training row) pairs the cell-pruned search is used
+# by default: below it, comparing all pairs in NumPy blocks is cheaper than
+# fitting cells and running two passes.
+PRUNE_ABOVE_PAIRS = 10_000_000_000
+
+
+def neighbors(queries: DataFrame, train: DataFrame, k: int = 3, ties: str = "keep", strategy: str = "auto",
               exclude_self: bool = False, cells: int | None = None, **opts) -> DataFrame:
     """Neighbours by rule: ``ties="keep"`` (equidistant rows each take a slot,
     lower id first) or ``ties="distinct"`` (one row, the highest id, per distance).
 
     ``strategy="blocked"`` compares every query with every training row;
     ``strategy="pruned"`` skips training cells that provably hold no neighbour
-    (:func:`vecfold.operators.neighbors.pruned_topk`).  Both are exact.
+    (:func:`vecfold.operators.neighbors.pruned_topk`); ``"auto"`` picks the
+    pruned search when the pair count exceeds :data:`PRUNE_ABOVE_PAIRS`.  All
+    are exact.
     """
     if ties not in ("keep", "distinct"):
         raise ValueError("ties must be 'keep' or 'distinct'")
+    if strategy == "auto":
+        strategy = "pruned" if queries.count() * train.count() > PRUNE_ABOVE_PAIRS else "blocked"
     if strategy == "pruned" and not exclude_self:
         centers = coarse_centers(train, cells)
         if centers:
