@@ -120,3 +120,56 @@ def assignment_stats(points: DataFrame, center_sets: dict, dim: int, means: dict
             st["hi"] = [float(r[f"hi{j}"]) for j in range(dim)]
         out.setdefault(r["set_name"], {})[int(r["cluster_id"])] = st
     return out
+
+
+def _rows_kernel(center_sets: dict, dim: int, keep_features: bool, metric: str):
+    names = sorted(center_sets)
+    ids = {n: np.array([c for c, _ in center_sets[n]], dtype=np.int32) for n in names}
+    cs = {n: np.array([v for _, v in center_sets[n]], dtype=np.float64) for n in names}
+    xcols = [f"x{j}" for j in range(dim)]
+
+    def run(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            X = pdf[xcols].to_numpy(dtype=np.float64)
+            pid = pdf["id"].to_numpy(dtype=np.int64)
+            for name in names:
+                C = cs[name]
+                d = np.zeros((len(X), len(C)), dtype=np.float64)
+                for j in range(dim):
+                    diff = X[:, j, None] - C[None, :, j]
+                    d += diff * diff
+                a = np.argmin(np.sqrt(d) if metric == "euclidean" else d, axis=1)
+                out = pd.DataFrame({"set_name": name, "id": pid, "cluster_id": ids[name][a],
+                                    "dist2": d[np.arange(len(X)), a]})
+                if keep_features:
+                    out["features"] = list(X)
+                yield out
+
+    return run
+
+
+def assign_rows(points: DataFrame, center_sets: dict, dim: int, keep_features: bool = False,
+                metric: str = "squared") -> DataFrame:
+    """``set_name, id, cluster_id, dist2[, features]``: every point's nearest
+    centre under every centre set, from one batched pass over the points."""
+    schema = "set_name string, id bigint, cluster_id int, dist2 double" + (
+        ", features array<double>" if keep_features else "")
+    flat_pts = points.select(F.col("id").cast("long").alias("id"),
+                             *[F.col("features").getItem(j).cast("double").alias(f"x{j}") for j in range(dim)])
+    return flat_pts.mapInPandas(_rows_kernel(center_sets, dim, keep_features, metric), schema)
+
+
+def stats_frame(spark, stats: dict, about_mean: bool = False) -> DataFrame:
+    """The result of :func:`assignment_stats` as ``set_name, cluster_id, n,
+    center, sse[, sse_mean]`` rows."""
+    rows = []
+    for name, per in stats.items():
+        for cid, st in per.items():
+            row = [name, int(cid), int(st["n"]), st["center"], float(st["sse"])]
+            if about_mean:
+                row.append(float(st["sse_mean"]))
+            rows.append(tuple(row))
+    schema = "set_name string, cluster_id int, n bigint, center array<double>, sse double"
+    return spark.createDataFrame(rows, schema + (", sse_mean double" if about_mean else ""))

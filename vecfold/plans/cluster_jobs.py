@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.distance import squared_distance_to
 from ..functions.report import cluster_report
 from ..operators import clusters as C
+from ..operators import lloyd as LL
 from ..sources import history as H
 from ..sources import lines as L
 from ..sources import lines_sql as S
@@ -29,7 +30,7 @@ def _points(spark: SparkSession, root: str) -> tuple[Tables, DataFrame]:
 def assign_all_sets(spark: SparkSession, root: str) -> DataFrame:
     """Nearest centre of every point under every given centre set."""
     t, pts = _points(spark, root)
-    a = C.assign_sets(pts, t.center_sets())
+    a = LL.assign_rows(pts, t.center_sets(), DIM)
     return a.select("set_name", F.col("id").alias("line_id"), "cluster_id", "dist2")
 
 
@@ -47,14 +48,19 @@ def profile_distances(spark: SparkSession, root: str, set_name: str = PROFILE_SE
 def members_of(spark: SparkSession, root: str, set_name: str = PROFILE_SET, cluster_id: int = 2) -> DataFrame:
     """Points of one cluster of a centre set."""
     t, pts = _points(spark, root)
-    a = C.cluster_members(C.assign(pts, t.centers(set_name)), cluster_id)
+    a = C.cluster_members(LL.assign_rows(pts, {set_name: t.centers(set_name)}, DIM, keep_features=True), cluster_id)
     return a.select(F.col("id").alias("line_id"), "features", "dist2")
 
 
 def _set_stats(spark: SparkSession, root: str, about_mean: bool = False) -> DataFrame:
+    """Per-set cluster statistics from one batched pass (a second pass only
+    when the error about the mean cannot be derived without cancellation)."""
     t, pts = _points(spark, root)
-    a = C.assign_sets(pts, t.center_sets())
-    return C.cluster_stats(a, DIM, keys=("set_name", "cluster_id"), about_mean=about_mean)
+    sets = t.center_sets()
+    stats = LL.assignment_stats(pts, sets, DIM)
+    if about_mean:
+        KM.add_error_about_mean(pts, sets, stats, DIM)
+    return LL.stats_frame(spark, stats, about_mean)
 
 
 def centroids_all_sets(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +103,7 @@ def shift_per_set(spark: SparkSession, root: str) -> DataFrame:
 def profile_report(spark: SparkSession, root: str, set_name: str = PROFILE_SET) -> DataFrame:
     """Two-line text report of every non-empty profile cluster."""
     t, pts = _points(spark, root)
-    st = C.cluster_stats(C.assign(pts, t.centers(set_name)), DIM)
+    st = LL.stats_frame(spark, LL.assignment_stats(pts, {set_name: t.centers(set_name)}, DIM))
     return st.select("cluster_id", cluster_report("n", "center").alias("report"))
 
 
@@ -273,7 +279,7 @@ def replace_in_place(spark: SparkSession, root: str) -> DataFrame:
 def outliers(spark: SparkSession, root: str, n: int = 100, set_name: str = PROFILE_SET) -> DataFrame:
     """The points farthest from their nearest profile centre (a top-n report)."""
     t, pts = _points(spark, root)
-    a = C.assign(pts, t.centers(set_name))
+    a = LL.assign_rows(pts, {set_name: t.centers(set_name)}, DIM)
     top = a.orderBy(F.desc("dist2"), "id").limit(n)
     w = Window.orderBy(F.desc("dist2"), "id")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), F.col("id").alias("line_id"),

@@ -68,24 +68,39 @@ def lloyd_step(points: DataFrame, centers: list, dim: int, metric: str = "square
     with ``about_mean``, ``sse_mean`` (about the new mean, from a second pass
     over the same assignment).  Empty clusters keep their centre.
     """
-    stats = assignment_stats(points, {"c": centers}, dim, metric=metric).get("c", {})
+    all_stats = assignment_stats(points, {"c": centers}, dim, metric=metric)
+    stats = all_stats.get("c", {})
     new = [(cid, stats[cid]["center"] if cid in stats else c) for cid, c in centers]
     if about_mean and stats:
-        old = dict(centers)
-        exact_needed = False
-        for cid, st in stats.items():
-            # Error about the mean m from the error about the assigned centre c:
-            # sum |x - m|^2 = sum |x - c|^2 - n |m - c|^2.
+        add_error_about_mean(points, {"c": centers}, all_stats, dim, metric)
+    return new, stats
+
+
+def add_error_about_mean(points: DataFrame, center_sets: dict, stats: dict, dim: int, metric: str = "squared"):
+    """Add ``sse_mean`` (error about each cluster's own mean) to ``stats``.
+
+    Uses sum |x - m|^2 = sum |x - c|^2 - n |m - c|^2 with c the assigned centre
+    and m the mean; when the subtraction would lose precision (the centre moved
+    far relative to the remaining error) one more pass measures it directly.
+    """
+    exact_needed = False
+    for name, per in stats.items():
+        old = dict(center_sets[name])
+        for cid, st in per.items():
             move = st["n"] * sum((m - c) * (m - c) for m, c in zip(st["center"], old[cid]))
             st["sse_mean"] = max(0.0, st["sse"] - move)
-            if move > _CANCEL_RATIO * max(st["sse_mean"], 1e-300) and st["sse_mean"] > 0:
+            if st["sse_mean"] > 0 and move > _CANCEL_RATIO * st["sse_mean"]:
                 exact_needed = True
-        if exact_needed:
-            means = {"c": {cid: c for cid, c in new}}
-            again = assignment_stats(points, {"c": centers}, dim, means=means, metric=metric).get("c", {})
-            for cid in stats:
-                stats[cid]["sse_mean"] = again[cid]["sse_mean"]
-    return new, stats
+    if exact_needed:
+        means = {name: {cid: st["center"] for cid, st in per.items()} for name, per in stats.items()}
+        sets = {name: center_sets[name] for name in stats}
+        for name in sets:
+            for cid, _ in sets[name]:
+                means[name].setdefault(cid, dict(sets[name])[cid])
+        again = assignment_stats(points, sets, dim, means=means, metric=metric)
+        for name, per in stats.items():
+            for cid in per:
+                per[cid]["sse_mean"] = again[name][cid]["sse_mean"]
 
 
 def refine_centers(points: DataFrame, centers: list, iterations: int = 3, tol: float | None = None,
