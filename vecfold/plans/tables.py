@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.clusters import collect_centers
+from ..session import spread
 from ..sources import lines as L
 
 
@@ -27,7 +28,7 @@ class Tables:
         return self.spark.read.parquet(self.path(name))
 
     def lines(self, name: str) -> DataFrame:
-        return L.read_line_table(self.spark, self.path(name))
+        return spread(L.read_line_table(self.spark, self.path(name)))
 
     def labeled(self, name: str, strict: bool = False) -> DataFrame:
         """``id, features, label`` of a labelled line table (one row per line_id)."""

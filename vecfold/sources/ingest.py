@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import spread
 from .files import exists
 from .lines import (LINE_COLUMNS, LineFormat, drop_repeated, parse_columns, quarantine, require_columns,
                     valid_condition)
@@ -54,7 +55,7 @@ def ingest_table(spark: SparkSession, input_path: str, out_dir: str, fmt: LineFo
     """:func:`ingest_lines` over a raw line table stored at ``input_path``."""
     lines = spark.read.parquet(input_path)
     require_columns(lines, LINE_COLUMNS)
-    return ingest_lines(spark, lines, out_dir, fmt)
+    return ingest_lines(spark, spread(lines), out_dir, fmt)
 
 
 def utc_day(col: str):
