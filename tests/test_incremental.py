@@ -86,3 +86,12 @@ def test_versioned_table_replay(spark):
     t.upsert(spark.createDataFrame([(2, 21)], "k int, v int"), 1)
     t.upsert(spark.createDataFrame([(2, 21)], "k int, v int"), 1)
     assert sorted(map(tuple, t.latest("k int, v int").collect())) == [(1, 10), (2, 21)]
+
+
+def test_global_state_without_committed_step(spark):
+    from vecfold.sources.history import GlobalState
+
+    folder = tempfile.mkdtemp(prefix="state-")
+    os.makedirs(os.path.join(folder, "state"))
+    st = GlobalState(spark, folder)
+    assert st.last() is None and st.history_rows() == []

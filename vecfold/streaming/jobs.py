@@ -67,7 +67,9 @@ def ingest_lines_stream(spark: SparkSession, source: str, out_dir: str, fmt: L.L
             batch.unpersist()
 
     run_available(once.writeStream.foreachBatch(sink), out + "/_checkpoint")
-    return read_batches(spark, out + "/clean")
+    schema = ("line_id bigint, file_name string, line_no bigint, features array<double>, "
+              + ("label int, " if fmt.labelled else "") + "loaded_at timestamp")
+    return read_batches(spark, out + "/clean", schema)
 
 
 def classify_probe_stream(spark: SparkSession, source: str, out_dir: str, train: DataFrame,
