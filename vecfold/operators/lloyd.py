@@ -41,8 +41,12 @@ def _schema(dim: int, means: bool, extent: bool) -> T.StructType:
     return T.StructType(fields)
 
 
-def _kernel(center_sets: dict, dim: int, means: dict | None, extent: bool, metric: str):
+def _kernel(center_sets: dict, dim: int, means: dict | None, extent: bool, metric: str, within=None):
     names = sorted(center_sets)
+    if within is not None:
+        parent_ids = np.array([c for c, _ in within[0]], dtype=np.int64)
+        parents = np.array([v for _, v in within[0]], dtype=np.float64)
+        keep_id = int(within[1])
     ids = {n: np.array([c for c, _ in center_sets[n]], dtype=np.int64) for n in names}
     cs = {n: np.array([v for _, v in center_sets[n]], dtype=np.float64) for n in names}
     ms = {n: np.array([means[n][int(c)] for c in ids[n]], dtype=np.float64) for n in names} if means else None
@@ -53,6 +57,14 @@ def _kernel(center_sets: dict, dim: int, means: dict | None, extent: bool, metri
             if len(pdf) == 0:
                 continue
             X = pdf[xcols].to_numpy(dtype=np.float64)
+            if within is not None:
+                pd2 = np.zeros((len(X), len(parents)), dtype=np.float64)
+                for j in range(dim):
+                    diff = X[:, j, None] - parents[None, :, j]
+                    pd2 += diff * diff
+                X = X[parent_ids[np.argmin(pd2, axis=1)] == keep_id]
+                if len(X) == 0:
+                    continue
             for name in names:
                 C = cs[name]
                 d = np.zeros((len(X), len(C)), dtype=np.float64)
@@ -93,16 +105,20 @@ def flat(points: DataFrame, dim: int, features: str = "features") -> DataFrame:
 
 
 def assignment_stats(points: DataFrame, center_sets: dict, dim: int, means: dict | None = None,
-                     extent: bool = False, metric: str = "squared") -> dict:
+                     extent: bool = False, metric: str = "squared", within=None) -> dict:
     """Per (set, cluster) with points: ``n``, ``sse`` (about the assigned
     centre), ``center`` (mean of the points) and optionally ``sse_mean`` (about
     the given ``means[set][cluster]``) and ``lo``/``hi`` (per-dimension range).
 
+    ``within=(parent_centers, cluster_id)`` restricts the points to those whose
+    nearest parent centre is ``cluster_id`` (lowest id on ties), so one
+    cluster's members are refined without materialising them.
+
     Returns ``{set_name: {cluster_id: stats}}``; only these few rows reach the
     driver.
     """
     schema = _schema(dim, means is not None, extent)
-    part = flat(points, dim).mapInPandas(_kernel(center_sets, dim, means, extent, metric), schema)
+    part = flat(points, dim).mapInPandas(_kernel(center_sets, dim, means, extent, metric, within), schema)
     aggs = [F.sum("n").alias("n"), F.sum("sse").alias("sse")] + [F.sum(f"s{j}").alias(f"s{j}") for j in range(dim)]
     if means is not None:
         aggs.append(F.sum("sse_mean").alias("sse_mean"))

@@ -60,7 +60,8 @@ def smallest_key_points(points: DataFrame, seed: int, draws) -> dict:
     return out
 
 
-def lloyd_step(points: DataFrame, centers: list, dim: int, metric: str = "squared", about_mean: bool = False):
+def lloyd_step(points: DataFrame, centers: list, dim: int, metric: str = "squared", about_mean: bool = False,
+               within=None):
     """One Lloyd step: assign, then move every non-empty centre to its mean.
 
     Returns ``(new_centers, stats)`` where ``stats`` maps cluster id to a dict
@@ -68,7 +69,7 @@ def lloyd_step(points: DataFrame, centers: list, dim: int, metric: str = "square
     with ``about_mean``, ``sse_mean`` (about the new mean, from a second pass
     over the same assignment).  Empty clusters keep their centre.
     """
-    all_stats = assignment_stats(points, {"c": centers}, dim, metric=metric)
+    all_stats = assignment_stats(points, {"c": centers}, dim, metric=metric, within=within)
     stats = all_stats.get("c", {})
     new = [(cid, stats[cid]["center"] if cid in stats else c) for cid, c in centers]
     if about_mean and stats:
@@ -104,7 +105,7 @@ def add_error_about_mean(points: DataFrame, center_sets: dict, stats: dict, dim:
 
 
 def refine_centers(points: DataFrame, centers: list, iterations: int = 3, tol: float | None = None,
-                   metric: str = "squared"):
+                   metric: str = "squared", within=None):
     """Lloyd's k-means from given centres.
 
     Runs ``iterations`` steps, or stops after the first step whose summed
@@ -115,7 +116,7 @@ def refine_centers(points: DataFrame, centers: list, iterations: int = 3, tol: f
     sizes = {cid: 0 for cid, _ in centers}
     steps = 0
     for _ in range(iterations):
-        new, stats = lloyd_step(points, centers, dim, metric)
+        new, stats = lloyd_step(points, centers, dim, metric, within=within)
         steps += 1
         sizes = {cid: int(stats[cid]["n"]) if cid in stats else 0 for cid, _ in centers}
         shift = center_shift(centers, new)
@@ -151,22 +152,26 @@ def refine_center_sets(points: DataFrame, center_sets: dict, iterations: int = 3
 
 
 def bisect_cluster(members: DataFrame, iterations: int = 3, tol: float = 0.1, seed: int = 1, draw: int = 1,
-                   count: bool = True):
+                   count: bool = True, within=None):
     """Split one cluster in two by a seeded 2-means over its own members.
 
     Seeds are the two members of smallest sampling key (child 0 has the smaller
-    key).  Returns ``(children, sizes)``: the two centres and how many members
+    key).  With ``within=(centers, cluster_id)``, ``members`` may be all points
+    and the cluster's members are those nearest to ``cluster_id``.  Returns ``(children, sizes)``: the two centres and how many members
     are nearest to each at the end (``None`` unless ``count``).
     """
-    seeds = (members.withColumn("_k", sample_key(seed, draw, "id"))
+    pool = members
+    if within is not None:
+        pool = assign(members, within[0]).where(F.col("cluster_id") == int(within[1])).select("id", "features")
+    seeds = (pool.withColumn("_k", sample_key(seed, draw, "id"))
              .orderBy("_k", "id").limit(2).select("features").collect())
     if len(seeds) < 2:
         raise ValueError("a cluster needs two members to be split")
     centers = [(0, [float(x) for x in seeds[0]["features"]]), (1, [float(x) for x in seeds[1]["features"]])]
-    centers, _, _ = refine_centers(members, centers, iterations, tol)
+    centers, _, _ = refine_centers(members, centers, iterations, tol, within=within)
     if not count:
         return [c for _, c in centers], None
-    final = assignment_stats(members, {"c": centers}, len(centers[0][1])).get("c", {})
+    final = assignment_stats(members, {"c": centers}, len(centers[0][1]), within=within).get("c", {})
     return [c for _, c in centers], [final[i]["n"] if i in final else 0 for i in (0, 1)]
 
 
@@ -202,12 +207,9 @@ def bisecting_local(points: DataFrame, k: int = 5, iterations: int = 3, tol: flo
                 break
             worst = min(cand, key=lambda c: (-c[1], c[0]))[0]
             split += 1
-            members = assign(pts, centers).where(F.col("cluster_id") == worst).select("id", "features")
-            members = members.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                children, _ = bisect_cluster(members, iterations, tol, seed, split, count=False)
-            finally:
-                members.unpersist()
+            # The worst cluster's members are selected inside each pass over
+            # the persisted points rather than copied.
+            children, _ = bisect_cluster(pts, iterations, tol, seed, split, count=False, within=(centers, worst))
             centers = replace_center(centers, worst, children, "append")
             if record:
                 record(list(centers))
