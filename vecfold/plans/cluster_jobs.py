@@ -127,9 +127,7 @@ def bisect_profile_cluster(spark: SparkSession, root: str, set_name: str = PROFI
                            iterations: int = 3, tol: float = 0.1, seed: int = 1, draw: int = 1) -> DataFrame:
     """Split one profile cluster in two by seeded 2-means on its members."""
     t, pts = _points(spark, root)
-    members = C.cluster_members(C.assign(pts, t.centers(set_name)), cluster_id).select("id", "features")
-    members = members.persist(StorageLevel.MEMORY_AND_DISK)
-    children, sizes = KM.bisect_cluster(members, iterations, tol, seed, draw)
+    children, sizes = KM.bisect_cluster(pts, iterations, tol, seed, draw, within=(t.centers(set_name), cluster_id))
     return spark.createDataFrame([(0, children[0], sizes[0]), (1, children[1], sizes[1])],
                                  "child int, center array<double>, n bigint")
 
