@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from ..sources import lines_sql as S
 from ..sources.files import run_folder
 from ..sources.ingest import bad_rows
 from . import kmeans as KM
+from ..session import cached
 from .tables import Tables
 
 PROFILE_SET = "k5_profiles"
@@ -23,8 +23,10 @@ DIM = 13
 
 
 def _points(spark: SparkSession, root: str) -> tuple[Tables, DataFrame]:
+    """The table access and the parsed points; single-pass queries read them
+    directly, iterative ones wrap them in :func:`cached`."""
     t = Tables(spark, root)
-    return t, t.points().persist(StorageLevel.MEMORY_AND_DISK)
+    return t, t.points()
 
 
 def assign_all_sets(spark: SparkSession, root: str) -> DataFrame:
@@ -110,7 +112,8 @@ def profile_report(spark: SparkSession, root: str, set_name: str = PROFILE_SET)
 def refine_all_sets(spark: SparkSession, root: str, iterations: int = 3) -> DataFrame:
     """Three Lloyd steps from every given centre set."""
     t, pts = _points(spark, root)
-    state = KM.refine_center_sets(pts, t.center_sets(), iterations)
+    with cached(pts) as p:
+        state = KM.refine_center_sets(p, t.center_sets(), iterations)
     rows = [(name, int(cid), c, int(sizes[cid])) for name, (cs, sizes, _) in state.items() for cid, c in cs]
     return spark.createDataFrame(rows, "set_name string, cluster_id int, center array<double>, n bigint")
 
@@ -118,7 +121,8 @@ def refine_all_sets(spark: SparkSession, root: str, iterations: int = 3) -> Data
 def converge_all_sets(spark: SparkSession, root: str, tol: float = 0.1, max_steps: int = 100) -> DataFrame:
     """Lloyd steps from every centre set until the centres move at most ``tol``."""
     t, pts = _points(spark, root)
-    state = KM.refine_center_sets(pts, t.center_sets(), max_steps, tol)
+    with cached(pts) as p:
+        state = KM.refine_center_sets(p, t.center_sets(), max_steps, tol)
     rows = [(name, int(cid), c, int(steps)) for name, (cs, _, steps) in state.items() for cid, c in cs]
     return spark.createDataFrame(rows, "set_name string, cluster_id int, center array<double>, steps int")
 
@@ -127,7 +131,8 @@ def bisect_profile_cluster(spark: SparkSession, root: str, set_name: str = PROFI
                            iterations: int = 3, tol: float = 0.1, seed: int = 1, draw: int = 1) -> DataFrame:
     """Split one profile cluster in two by seeded 2-means on its members."""
     t, pts = _points(spark, root)
-    children, sizes = KM.bisect_cluster(pts, iterations, tol, seed, draw, within=(t.centers(set_name), cluster_id))
+    with cached(pts) as p:
+        children, sizes = KM.bisect_cluster(p, iterations, tol, seed, draw, within=(t.centers(set_name), cluster_id))
     return spark.createDataFrame([(0, children[0], sizes[0]), (1, children[1], sizes[1])],
                                  "child int, center array<double>, n bigint")
 
@@ -220,8 +225,9 @@ def copy_centers(spark: SparkSession, root: str, out_dir: str | None = None) ->
 def sse_for_ks(spark: SparkSession, root: str, ks=range(1, 9)) -> DataFrame:
     """Total error of local bisecting k-means for several k."""
     t, pts = _points(spark, root)
-    by_k = KM.bisecting_local_by_k(pts, ks)
-    totals = KM.total_sse_by_sets(pts, {str(k): cs for k, cs in by_k.items()})
+    with cached(pts) as p:
+        by_k = KM.bisecting_local_by_k(p, ks)
+        totals = KM.total_sse_by_sets(p, {str(k): cs for k, cs in by_k.items()})
     return spark.createDataFrame([(int(k), len(cs), totals[str(k)]) for k, cs in by_k.items()],
                                  "k int, centers int, sse double")
 
@@ -229,16 +235,18 @@ def sse_for_ks(spark: SparkSession, root: str, ks=range(1, 9)) -> DataFrame:
 def final_summary(spark: SparkSession, root: str) -> DataFrame:
     """Size, error and share of each final centre of the local job."""
     t, pts = _points(spark, root)
-    centers = KM.bisecting_local(pts, 5, 3, 0.1, 1)
-    return KM.assignment_summary(pts, centers)
+    with cached(pts) as p:
+        centers = KM.bisecting_local(p, 5, 3, 0.1, 1)
+        return KM.assignment_summary(p, centers)
 
 
 def fit_five(spark: SparkSession, root: str, k: int = 5, extra_steps: int = 20) -> DataFrame:
     """Five centres of low total error: the local job's centres refined by
     further Lloyd steps, which never raise the error of the assignment."""
     t, pts = _points(spark, root)
-    centers = KM.bisecting_local(pts, k, 3, 0.1, 1)
-    refined, _, _ = KM.refine_centers(pts, centers, extra_steps, tol=1e-9)
+    with cached(pts) as p:
+        centers = KM.bisecting_local(p, k, 3, 0.1, 1)
+        refined, _, _ = KM.refine_centers(p, centers, extra_steps, tol=1e-9)
     return C.centers_frame(spark, refined)
 
 
@@ -286,17 +294,17 @@ def outliers(spark: SparkSession, root: str, n: int = 100, set_name: str = PROFI
 
 def embeddings_local(spark: SparkSession, root: str) -> DataFrame:
     """Local bisecting k-means on the shared embeddings with a final assignment."""
-    e = Tables(spark, root).embeddings(labelled=False).select("id", "features").persist(StorageLevel.MEMORY_AND_DISK)
-    centers = KM.bisecting_local(e, 5, 3, 0.1, 1)
-    summary = KM.assignment_summary(e, centers).select("cluster_id", "n", "sse")
+    with cached(Tables(spark, root).embeddings(labelled=False).select("id", "features")) as e:
+        centers = KM.bisecting_local(e, 5, 3, 0.1, 1)
+        summary = KM.assignment_summary(e, centers).select("cluster_id", "n", "sse")
     return C.centers_frame(spark, centers).join(summary, "cluster_id").select("cluster_id", "center", "n", "sse")
 
 
 def embeddings_global(spark: SparkSession, root: str) -> DataFrame:
     """Global bisecting k-means on the shared embeddings: last step's clusters
     with their error about their mean."""
-    e = Tables(spark, root).embeddings(labelled=False).select("id", "features").persist(StorageLevel.MEMORY_AND_DISK)
-    centers, history, last_sse = KM.bisecting_global(e, 5, 3, 4123)
+    with cached(Tables(spark, root).embeddings(labelled=False).select("id", "features")) as e:
+        centers, history, last_sse = KM.bisecting_global(e, 5, 3, 4123)
     last_c = max(r[0] for r in history)
     last_it = max(r[1] for r in history if r[0] == last_c)
     rows = [(r[2], r[3], r[4], last_sse.get(r[2], 0.0)) for r in history if r[0] == last_c and r[1] == last_it]

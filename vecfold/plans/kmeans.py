@@ -39,8 +39,13 @@ from ..operators.neighbors import vector_width
 _CANCEL_RATIO = 1e6
 
 
-def _persisted(points: DataFrame) -> DataFrame:
-    return points.select("id", "features").persist(StorageLevel.MEMORY_AND_DISK)
+def _persisted(points: DataFrame) -> tuple[DataFrame, bool]:
+    """The points to iterate over, persisted; reuses the caller's cache when
+    the input is already persisted.  The flag says whether to release it."""
+    level = points.storageLevel
+    if level.useMemory or level.useDisk:
+        return points, False
+    return points.select("id", "features").persist(StorageLevel.MEMORY_AND_DISK), True
 
 
 def smallest_key_points(points: DataFrame, seed: int, draws) -> dict:
@@ -192,7 +197,7 @@ def bisecting_local(points: DataFrame, k: int = 5, iterations: int = 3, tol: flo
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    pts = _persisted(points)
+    pts, own = _persisted(points)
     try:
         first = smallest_key_points(pts, seed, [0])[0]
         if first is None:
@@ -215,7 +220,8 @@ def bisecting_local(points: DataFrame, k: int = 5, iterations: int = 3, tol: flo
                 record(list(centers))
         return centers
     finally:
-        pts.unpersist()
+        if own:
+            pts.unpersist()
 
 
 def bisecting_local_by_k(points: DataFrame, ks=range(1, 9), iterations: int = 3, tol: float = 0.1,
@@ -250,7 +256,7 @@ def bisecting_global(points: DataFrame, k: int = 5, iterations: int = 3, seed: i
         raise ValueError("k must be at least 1")
     if split not in ("max_sse", "first"):
         raise ValueError("split must be 'max_sse' or 'first'")
-    pts = _persisted(points)
+    pts, own = _persisted(points)
     try:
         dim = vector_width(pts)
         draws = smallest_key_points(pts, seed, range(0, 2 * (k - 1) + 1))
@@ -294,7 +300,8 @@ def bisecting_global(points: DataFrame, k: int = 5, iterations: int = 3, seed: i
             c += 1
             it = 0
     finally:
-        pts.unpersist()
+        if own:
+            pts.unpersist()
 
 
 def assignment_summary(points: DataFrame, centers: list) -> DataFrame:
