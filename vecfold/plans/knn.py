@@ -122,7 +122,7 @@ def accuracy_by_k(test: DataFrame, train: DataFrame, ks=(1, 3, 5, 7, 9), ties: s
     if ties != "keep":
         raise ValueError("accuracy_by_k reuses one ranked search and supports ties='keep'")
     kmax = max(ks)
-    nb = _persist(knn_join(test.select("id", "features"), train, kmax, **opts))
+    nb = _persist(neighbors(test.select("id", "features"), train, kmax, "keep", **opts))
     karr = F.array(*[F.lit(int(k)) for k in ks])
     scoped = nb.withColumn("k", F.explode(F.filter(karr, lambda x: x >= F.col("rank"))))
     votes = scoped.groupBy("k", "query_id", "label").agg(F.count(F.lit(1)).alias("votes"))
@@ -170,7 +170,7 @@ def class_recall(predictions: DataFrame, names: DataFrame) -> DataFrame:
 def tie_audit(test: DataFrame, train: DataFrame, k: int = 3, **opts) -> DataFrame:
     """Per query: ``boundary_tie`` (the k-th and (k+1)-th distances are equal)
     and ``vote_tie`` (two or more classes share the top vote among the k)."""
-    nb = _persist(knn_join(test.select("id", "features"), train, k + 1, **opts))
+    nb = _persist(neighbors(test.select("id", "features"), train, k + 1, "keep", **opts))
     kth = F.max(F.when(F.col("rank") == k, F.col("dist2")))
     nxt = F.max(F.when(F.col("rank") == k + 1, F.col("dist2")))
     bound = nb.groupBy("query_id").agg((F.coalesce(kth == nxt, F.lit(False))).alias("boundary_tie"))

@@ -168,13 +168,13 @@ def all_pair_distances(spark: SparkSession, root: str) -> DataFrame:
 def holdout_neighbors(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Ranked keep-ties neighbours of every test line."""
     _, test, train = _pair(spark, root)
-    return N.knn_join(test.select("id", "features"), train, k)
+    return K.neighbors(test.select("id", "features"), train, k, "keep")
 
 
 def holdout_neighbors_distinct(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Ranked distinct-distance neighbours of every test line."""
     _, test, train = _pair(spark, root)
-    return N.knn_join_distinct(test.select("id", "features"), train, k)
+    return K.neighbors(test.select("id", "features"), train, k, "distinct")
 
 
 def probe_neighbors(spark: SparkSession, root: str, vector=None, k: int = 3) -> DataFrame:
