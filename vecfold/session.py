@@ -70,17 +70,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def spread(df: DataFrame, slots: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than there are task slots
-    (one large file read as a few row groups) over all slots, so CPU-heavy
-    per-row work such as line validation runs in parallel.  Inputs made of
-    many files already have enough partitions and are left as they are."""
-    slots = slots or default_parallelism(df.sparkSession)
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 @contextmanager
 def cached(df: DataFrame):
     """Persist ``df`` for the passes inside the ``with`` block, then release it."""
