@@ -195,20 +195,20 @@ def _distinct_topk(d: np.ndarray, k: int):
 
 def partial_topk(queries: DataFrame, train: DataFrame, k: int, rule: str = "keep",
                  exclude_self: bool = False, dim: int | None = None,
-                 query_block_rows: int = 2_000, train_block_rows: int = 20_000) -> DataFrame:
+                 query_block_rows: int = 2_000, train_block_rows: int = 20_000, sizes=None) -> DataFrame:
     """Per query and training block, the block-local top-k (``NEIGHBOR_SCHEMA``).
 
     ``queries`` has ``id, features``; ``train`` has ``id, features, label``.
     Ids must be unique on each side.  With ``exclude_self`` a training row never
-    neighbours the query of the same id (leave-one-out).
+    neighbours the query of the same id (leave-one-out).  ``sizes`` passes the
+    ``(rows, width)`` of both sides when the caller has already counted them.
     """
     if rule not in ("keep", "distinct"):
         raise ValueError("rule must be 'keep' or 'distinct'")
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = queries.sparkSession
-    nq, wq = rows_and_width(queries)
-    nt, wt = rows_and_width(train)
+    (nq, wq), (nt, wt) = sizes or (rows_and_width(queries), rows_and_width(train))
     if wq is not None and wt is not None and wq != wt:
         raise ValueError(f"query vectors have {wq} elements, training vectors {wt}")
     if dim is None:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.distance import sample_key
-from ..operators.neighbors import (assign_cells, knn_join, knn_join_distinct, merge_topk, partial_topk,
-                                   partial_topk_by_cell, pruned_topk)
+from ..operators.neighbors import (assign_cells, merge_topk, partial_topk, partial_topk_by_cell, pruned_topk,
+                                   rows_and_width)
 from ..operators.votes import accuracy, attach_predictions, majority_vote, vote_counts
 
 
@@ -67,17 +67,18 @@ def neighbors(queries: DataFrame, train: DataFrame, k: int = 3, ties: str = "kee
     """
     if ties not in ("keep", "distinct"):
         raise ValueError("ties must be 'keep' or 'distinct'")
+    sizes = None
     if strategy == "auto":
-        strategy = "pruned" if queries.count() * train.count() > PRUNE_ABOVE_PAIRS else "blocked"
+        sizes = (rows_and_width(queries), rows_and_width(train))
+        strategy = "pruned" if sizes[0][0] * sizes[1][0] > PRUNE_ABOVE_PAIRS else "blocked"
     if strategy == "pruned" and not exclude_self:
         centers = coarse_centers(train, cells)
         if centers:
             return merge_topk(pruned_topk(queries, train, k, ties, centers, **opts), k, ties)
     elif strategy not in ("blocked", "pruned"):
         raise ValueError("strategy must be 'blocked' or 'pruned'")
-    if ties == "keep":
-        return knn_join(queries, train, k, exclude_self=exclude_self, **opts)
-    return knn_join_distinct(queries, train, k, **opts)
+    part = partial_topk(queries, train, k, ties, exclude_self=exclude_self, sizes=sizes, **opts)
+    return merge_topk(part, k, ties)
 
 
 def knn_classify(queries: DataFrame, train: DataFrame, k: int = 3, ties: str = "keep",
