@@ -34,3 +34,19 @@ def test_pruned_equals_blocked_with_many_ties(spark, ties):
         a = K.neighbors(q, train, k, ties, strategy="blocked")
         b = K.neighbors(q, train, k, ties, strategy="pruned", cells=12)
         assert rows(a) == rows(b)
+
+
+def test_given_centres_are_used(spark):
+    rnd = random.Random(11)
+    train = spark.createDataFrame([(i, [float(rnd.randint(0, 9))], 1 + i % 2) for i in range(500)],
+                                  "id bigint, features array<double>, label int").persist()
+    q = spark.createDataFrame([(1000 + i, [float(i % 10)]) for i in range(20)], "id bigint, features array<double>")
+    calls = []
+
+    def fit(tr):
+        calls.append(1)
+        return [[1.0], [5.0], [8.0]]
+
+    a = K.neighbors(q, train, 3, "keep", strategy="pruned", centers=fit)
+    b = K.neighbors(q, train, 3, "keep", strategy="blocked")
+    assert rows(a) == rows(b) and calls == [1]

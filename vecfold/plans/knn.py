@@ -55,7 +55,7 @@ PRUNE_ABOVE_PAIRS = 10_000_000_000
 
 
 def neighbors(queries: DataFrame, train: DataFrame, k: int = 3, ties: str = "keep", strategy: str = "auto",
-              exclude_self: bool = False, cells: int | None = None, **opts) -> DataFrame:
+              exclude_self: bool = False, cells: int | None = None, centers=None, **opts) -> DataFrame:
     """Neighbours by rule: ``ties="keep"`` (equidistant rows each take a slot,
     lower id first) or ``ties="distinct"`` (one row, the highest id, per distance).
 
@@ -63,7 +63,9 @@ def neighbors(queries: DataFrame, train: DataFrame, k: int = 3, ties: str = "kee
     ``strategy="pruned"`` skips training cells that provably hold no neighbour
     (:func:`vecfold.operators.neighbors.pruned_topk`); ``"auto"`` picks the
     pruned search when the pair count exceeds :data:`PRUNE_ABOVE_PAIRS`.  All
-    are exact.
+    are exact.  ``centers`` gives the pruned search's coarse centres (a list,
+    or a function of the training table) so repeated searches against the same
+    training table fit them once.
     """
     if ties not in ("keep", "distinct"):
         raise ValueError("ties must be 'keep' or 'distinct'")
@@ -72,7 +74,10 @@ def neighbors(queries: DataFrame, train: DataFrame, k: int = 3, ties: str = "kee
         sizes = (rows_and_width(queries), rows_and_width(train))
         strategy = "pruned" if sizes[0][0] * sizes[1][0] > PRUNE_ABOVE_PAIRS else "blocked"
     if strategy == "pruned" and not exclude_self:
-        centers = coarse_centers(train, cells)
+        if callable(centers):
+            centers = centers(train)
+        elif centers is None:
+            centers = coarse_centers(train, cells)
         if centers:
             return merge_topk(pruned_topk(queries, train, k, ties, centers, **opts), k, ties)
     elif strategy not in ("blocked", "pruned"):
