@@ -68,6 +68,8 @@ def accuracy_job(spark: SparkSession, root: str, k: int = 3, out_dir: str | None
     train = L.labeled_vectors(train_lines, fmt).persist(StorageLevel.MEMORY_AND_DISK)
     report = K.knn_evaluate(test, train, k, "keep")
     report.write.mode("overwrite").parquet(out_dir + "/report")
+    test.unpersist()
+    train.unpersist()
     return spark.read.parquet(out_dir + "/report")
 
 
@@ -116,6 +118,8 @@ def label_file_job(spark: SparkSession, root: str, k: int = 3, out_dir: str | No
     out = out.persist(StorageLevel.MEMORY_AND_DISK)
     write_lines_in_order(out, name_or_code(), ["file_name", "line_no", "query_id"], out_dir + "/labels")
     accuracy(out).write.mode("overwrite").parquet(out_dir + "/report")
+    test.unpersist()
+    train.unpersist()
     return out
 
 
