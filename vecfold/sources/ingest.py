@@ -86,14 +86,21 @@ def merge_daily_loads(spark: SparkSession, lines: DataFrame, out_dir: str, fmt:
     """Merge a raw table as one batch per UTC calendar day of ``loaded_at``, in
     day order, and return the merged clean table.
 
+    The table is first written once, partitioned by load day, under
+    ``out_dir/loads``; each day's merge then reads only its own partition, so
+    the whole backfill reads the raw table once instead of once per day.
     ``remerge_day`` merges that day's batch a second time at the end, as a
     recovery would; the result must not change.
     """
     require_columns(lines, LINE_COLUMNS)
-    day = utc_day("loaded_at")
-    days = [r["d"] for r in lines.select(day.alias("d")).distinct().orderBy("d").collect()]
+    loads = out_dir.rstrip("/") + "/loads"
+    (lines.select(*LINE_COLUMNS, utc_day("loaded_at").alias("load_day"))
+     .repartition("load_day").write.mode("overwrite").partitionBy("load_day").parquet(loads))
+    staged = spark.read.parquet(loads)
+    days = [r["load_day"] for r in staged.select("load_day").distinct().orderBy("load_day").collect()]
     for d in days:
-        merge_batch(spark, lines.where(day == F.lit(d)), out_dir, fmt)
+        merge_batch(spark, staged.where(F.col("load_day") == F.lit(d)).drop("load_day"), out_dir, fmt)
     if remerge_day is not None:
-        merge_batch(spark, lines.where(day == F.lit(remerge_day).cast("date")), out_dir, fmt)
+        merge_batch(spark, staged.where(F.col("load_day") == F.lit(remerge_day).cast("date")).drop("load_day"),
+                    out_dir, fmt)
     return spark.read.parquet(out_dir.rstrip("/") + "/clean")
