@@ -26,10 +26,11 @@ def run_folder(spark: SparkSession, name: str, base: str | None = None) -> str:
     """A new, empty output folder for one run of a job.
 
     Without ``base`` it lies in the cluster's shared checkpoint folder
-    (``spark.checkpoint.dir``), which every executor can reach.
+    (``spark.checkpoint.dir``), which every executor can reach, or else in the
+    session's warehouse folder (``spark.sql.warehouse.dir``).
     """
     if base is None:
-        base = checkpoint_dir(spark)
+        base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
         if base is None:
-            raise ValueError("no output folder given and spark.checkpoint.dir is not set")
+            raise ValueError("no output folder given and neither spark.checkpoint.dir nor a warehouse is set")
     return f"{base.rstrip('/')}/vecfold-{name}-{uuid.uuid4().hex[:12]}"
