@@ -126,7 +126,9 @@ def assignment_stats(points: DataFrame, center_sets: dict, dim: int, means: dict
         aggs += [F.min(f"lo{j}").alias(f"lo{j}") for j in range(dim)]
         aggs += [F.max(f"hi{j}").alias(f"hi{j}") for j in range(dim)]
     out: dict = {}
-    for r in part.groupBy("set_name", "cluster_id").agg(*aggs).collect():
+    # The partial rows are a few per batch: one reduce partition suffices,
+    # whatever the session's shuffle-partition setting.
+    for r in part.repartition(1).groupBy("set_name", "cluster_id").agg(*aggs).collect():
         n = int(r["n"])
         st = {"n": n, "sse": float(r["sse"]), "center": [float(r[f"s{j}"]) / n for j in range(dim)]}
         if means is not None:

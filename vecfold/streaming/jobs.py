@@ -66,7 +66,7 @@ def ingest_lines_stream(spark: SparkSession, source: str, out_dir: str, fmt: L.L
         finally:
             batch.unpersist()
 
-    run_available(once.writeStream.foreachBatch(sink), out + "/_checkpoint")
+    run_available(once.writeStream.foreachBatch(sink), out + "/_checkpoint", spark)
     schema = ("line_id bigint, file_name string, line_no bigint, features array<double>, "
               + ("label int, " if fmt.labelled else "") + "loaded_at timestamp")
     return read_batches(spark, out + "/clean", schema)
@@ -113,7 +113,7 @@ def classify_probe_stream(spark: SparkSession, source: str, out_dir: str, train:
         finally:
             batch.unpersist()
 
-    run_available(once.writeStream.foreachBatch(sink), out + "/_checkpoint")
+    run_available(once.writeStream.foreachBatch(sink), out + "/_checkpoint", spark)
     return read_batches(spark, out + "/predictions", PREDICTION_SCHEMA)
 
 
@@ -138,7 +138,7 @@ def hourly_prediction_counts(spark: SparkSession, predictions: str, out_dir: str
     def sink(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, batch_id)
 
-    run_available(counts.writeStream.outputMode("update").foreachBatch(sink), out + "/_checkpoint")
+    run_available(counts.writeStream.outputMode("update").foreachBatch(sink), out + "/_checkpoint", spark)
     return table.latest("window_start timestamp, prediction int, probes bigint")
 
 
@@ -167,7 +167,7 @@ def running_cluster_stats(spark: SparkSession, source: str, out_dir: str, center
         table.upsert(batch.select(F.col("cluster_id").cast("int"), F.col("n").cast("long"), mean.alias("mean"),
                                   "sse"), batch_id)
 
-    run_available(agg.writeStream.outputMode("update").foreachBatch(sink), out + "/_checkpoint")
+    run_available(agg.writeStream.outputMode("update").foreachBatch(sink), out + "/_checkpoint", spark)
     return table.latest("cluster_id int, n bigint, mean array<double>, sse double")
 
 

@@ -71,10 +71,26 @@ class VersionedTable:
         return self.spark.read.parquet(f"{self.root}/v={versions[-1]}")
 
 
-def run_available(query_builder, checkpoint: str):
-    """Start a streaming write that processes everything available, then stops."""
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+def run_available(query_builder, checkpoint: str, spark: SparkSession | None = None,
+                  state_partitions: int | None = None):
+    """Start a streaming write that processes everything available, then stops.
+
+    A new checkpoint fixes the number of state partitions for the life of the
+    query; ``state_partitions`` (default: the task slots) is used for that
+    first start instead of the session's shuffle-partition setting, which is
+    restored afterwards.  A restart keeps the checkpoint's number.
+    """
+    old = None
+    if spark is not None:
+        slots = state_partitions or max(1, int(spark.sparkContext.defaultParallelism))
+        old = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(slots))
+    try:
+        q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        q.awaitTermination()
+    finally:
+        if old is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", old)
     return q
 
 
