@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..sources.files import run_folder
 
@@ -53,20 +54,20 @@ def directory(keys: DataFrame, capacity: int = BUCKET_KEYS) -> tuple[DataFrame,
     while depth < MAX_DEPTH and (capacity << depth) < 4 * total:
         depth += 1
     cells = keys.groupBy(_prefix(F.col("key"), depth).alias("cell")).agg(F.count("*").alias("n"))
-    bucket = F.concat(F.lit(f"{depth}-"), F.col("cell").cast("string"))
-    for d in range(depth - 1, -1, -1):
-        up = F.shiftright("cell", depth - d)
-        sums = cells.groupBy(up.alias("up")).agg(F.sum("n").alias(f"n{d}"))
-        cells = cells.withColumn("up", up).join(sums, "up").drop("up")
-        bucket = F.when(F.col(f"n{d}") <= capacity, F.concat(F.lit(f"{d}-"), up.cast("string"))).otherwise(bucket)
-    return cells.select("cell", bucket.alias("bucket")), depth
-
-
-def write_index(keys: DataFrame, path: str, capacity: int = BUCKET_KEYS) -> None:
-    """Write ``key, first_id, n_rows`` to one file per bucket under ``path``."""
-    cells, depth = directory(keys, capacity)
+    # every entry at every shorter prefix; the first that is not overfull names the bucket
+    prefixes = (cells.withColumn("bits", F.explode(F.sequence(F.lit(0), F.lit(depth))))
+                .withColumn("prefix", F.expr(f"shiftright(cell, {depth} - bits)")))
+    held = F.sum("n").over(Window.partitionBy("bits", "prefix"))
+    return (prefixes.withColumn("held", held).where((F.col("held") <= capacity) | (F.col("bits") == depth))
+            .groupBy("cell").agg(F.min(F.struct("bits", "prefix")).alias("first"))
+            .select("cell", F.concat_ws("-", "first.bits", "first.prefix").alias("bucket"))), depth
+
+
+def write_index(entries: DataFrame, path: str, capacity: int = BUCKET_KEYS) -> None:
+    """Write entries with a ``key`` to one file per bucket under ``path``."""
+    cells, depth = directory(entries.select("key").distinct(), capacity)
     # the directory has at most 2**MAX_DEPTH short rows, so it may be broadcast
-    (keys.withColumn("cell", _prefix(F.col("key"), depth)).join(F.broadcast(cells), "cell").drop("cell")
+    (entries.withColumn("cell", _prefix(F.col("key"), depth)).join(F.broadcast(cells), "cell").drop("cell")
      .repartition("bucket").write.partitionBy("bucket").parquet(path))
 
 
@@ -80,24 +81,17 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Copies are counted before anything is shuffled, so one text held by a third
     of all rows is one row per task.
     """
-    folder = run_folder(docs.sparkSession, "exact-index")
     spark = docs.sparkSession
+    folder = run_folder(spark, "exact-index")
     texts = docs.select(F.col(id_col).alias("id"), normalized(F.col(text_col)).alias("body"))
     texts = texts.withColumn("key", F.xxhash64("body"))
     texts.select("id", "key", _digest("body").alias("digest")).write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members")
-    write_index(members.groupBy("key").agg(F.min("id").alias("first_id"), F.count("*").alias("n_rows")),
-                f"{folder}/buckets", capacity)
-    if members.isEmpty():
-        shared = members.select("key").limit(0)
-    else:
-        shared = spark.read.parquet(f"{folder}/buckets").where("n_rows > 1").select("key")
-    chains = (texts.join(shared, "key", "left_semi").groupBy("key", "body")
-              .agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
+    # grouping by the text itself compares its bytes wherever keys are equal
+    chains = (texts.groupBy("key", "body").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
               .select("key", _digest("body").alias("digest"), "keep_id", "group_size"))
-    return (members.join(chains, ["key", "digest"], "left")
-            .select(F.col("id").alias(id_col),
-                    F.coalesce("keep_id", "id").alias("keep_id"),
-                    F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-                    (F.coalesce("keep_id", "id") == F.col("id")).alias("kept"),
+    chains.write.parquet(f"{folder}/chains")
+    write_index(spark.read.parquet(f"{folder}/chains"), f"{folder}/buckets", capacity)
+    index = spark.read.schema("key long, digest binary, keep_id long, group_size long, bucket string").parquet(f"{folder}/buckets")
+    return (spark.read.parquet(f"{folder}/members").join(index, ["key", "digest"])
+            .select(F.col("id").alias(id_col), "keep_id", "group_size", (F.col("keep_id") == F.col("id")).alias("kept"),
                     F.lower(F.hex("digest")).alias("text_sha256")))
