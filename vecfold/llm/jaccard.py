@@ -112,18 +112,26 @@ def _sets(rows: DataFrame) -> DataFrame:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``node, label`` for all nodes of the links ``a, b``; the label is the smallest node reached."""
-    both = materialize(links.select("a", "b").union(links.select("b", "a")).distinct())
-    labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")))
+    """``node, label`` for all nodes of the links ``a, b``; the label is the smallest node reached.
+
+    Each round moves every node to its smallest neighbour and keeps only the links
+    between different ones, so the graph shrinks until no link is left.
+    """
+    edges = materialize(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    found = None
     while True:
-        near = (both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("label").alias("near")))
-        step = labels.join(near, F.col("node") == F.col("a")).select("node", "label", F.least("label", "near").alias("next"))
-        jump = step.select(F.col("node").alias("via"), F.col("next").alias("far"))
-        step = materialize(step.join(jump, F.col("next") == F.col("via"))
-                           .select("node", F.least("next", "far").alias("label"), (F.least("next", "far") < F.col("label")).alias("moved")))
-        labels = step.select("node", "label")
-        if step.where("moved").isEmpty():
-            return labels
+        ends = edges.select(F.col("a").alias("node"), F.col("b").alias("near")).union(edges.select("b", "a"))
+        moves = materialize(ends.groupBy("node").agg(F.least("node", F.min("near")).alias("label")))
+        if found is None:
+            found = moves
+        else:
+            onward = moves.select(F.col("node").alias("via"), F.col("label").alias("next"))
+            found = found.join(onward, F.col("label") == F.col("via"), "left").select("node", F.coalesce("next", "label").alias("label"))
+        edges = (edges.join(moves.toDF("a", "to_a"), "a").join(moves.toDF("b", "to_b"), "b").where("to_a != to_b")
+                 .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct())
+        edges = materialize(edges)
+        if edges.isEmpty():
+            return materialize(found)
 
 
 def _similar_neighbours(classes: DataFrame) -> DataFrame:
@@ -253,9 +261,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     sets = materialize(_sets(rows))
     copies = materialize(sets.groupBy("whole").agg(F.min("id").alias("first"), F.count("*").alias("copies")))
-    classes = sets.join(copies, (sets["whole"] == copies["whole"]) & (sets["id"] == copies["first"])).drop(copies["whole"])
-    families = components(_similar_neighbours(classes)).select(F.col("node").alias("id"), F.col("label").alias("family"))
-    links = materialize(_family_links(classes.join(families, "id").select("id", "family", "copies", "signature", "shingles"), similarity))
+    # the sets themselves are large: only the members of families fetch theirs
+    classes = sets.select("id", "bands", "signature").join(copies.select(F.col("first").alias("id")), "id", "left_semi")
+    families = components(_similar_neighbours(classes)).join(copies, F.col("node") == F.col("first"))
+    families = materialize(families.select(F.col("node").alias("id"), F.col("label").alias("family"), "copies"))
+    links = materialize(_family_links(sets.select("id", "signature", "shingles").join(families, "id"), similarity))
     joined = components(links.select(F.col("id").alias("a"), F.col("to").alias("b")))
     counts = links.groupBy("id").agg(F.sum("linked").alias("linked"))
     found = (copies.join(joined, F.col("first") == F.col("node"), "left").join(counts, F.col("first") == F.col("id"), "left")

@@ -126,6 +126,11 @@ def window_runs(data: np.ndarray, offsets: np.ndarray):
     return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
+def _stretch(key: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """One number for a suffix and the stretch around it, ordered by the suffix."""
+    return key << np.uint64(32) | whole >> np.uint64(32)
+
+
 def _packed(owner: np.ndarray, *columns: np.ndarray) -> list[tuple]:
     """One row per owner with the columns' values as bytes."""
     order = np.argsort(owner, kind="stable")
@@ -178,14 +183,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             key, whole, first, _ = window_runs(data, offsets)
             ids = batch.column(0).to_numpy()[np.searchsorted(offsets, first, side="right") - 1]
             owner = (key >> np.uint64(32)) % np.uint64(blocks)
-            yield _table(_packed(owner, key.astype(np.uint32), whole, ids), ["owner", "key", "whole", "ids"])
+            yield _table(_packed(owner, _stretch(key, whole), ids), ["owner", "runs", "ids"])
 
     def compare_runs(part):
-        key, whole, ids = (_joined(part[c], k) for c, k in (("key", np.uint32), ("whole", np.uint64), ("ids", np.int64)))
+        whole, ids = _joined(part["runs"], np.uint64), _joined(part["ids"], np.int64)
+        key = whole >> np.uint64(32)
         covered = seen_before(whole, ids)
         # the first holders of different stretches around the same suffix may match in part
         left = np.flatnonzero(~covered)
-        order = left[np.lexsort((whole[left], key[left]))]
+        order = left[np.argsort(whole[left], kind="stable")]
         new = np.append(True, whole[order][1:] != whole[order][:-1])
         group = np.cumsum(np.append(True, key[order][1:] != key[order][:-1])) - 1
         several = np.bincount(group, new)[group] > 1 if len(order) else np.zeros(0, bool)
@@ -196,7 +202,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         out += [(b, np.zeros(0, np.uint64).tobytes(), m) for b, m in _packed(ids[chosen][kind] % blocks, marks[kind])]
         return pa.Table.from_batches([_table(out, ["block", "covered", "partial"])])
 
-    runs = (rows.mapInArrow(file_runs, "owner long, key binary, whole binary, ids binary")
+    runs = (rows.mapInArrow(file_runs, "owner long, runs binary, ids binary")
             .groupBy("owner").applyInArrow(compare_runs, "block long, covered binary, partial binary"))
     runs = materialize(runs)
 
@@ -206,7 +212,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if len(partial) and left.num_rows:
             data, offsets = text_bytes(left["text"].combine_chunks())
             ids = left["id"].to_numpy()
-            _, whole, first, last = window_runs(data, offsets)
+            key, whole, first, last = window_runs(data, offsets)
+            whole = _stretch(key, whole)
             doc = ids[np.searchsorted(offsets, first, side="right") - 1]
             chosen = _is_in(_of_doc(whole, doc), partial)
             sizes = (last - first + 1)[chosen]
@@ -232,7 +239,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         ids = left["id"].to_numpy()
         change = np.zeros(len(data) + 1, np.int32)
         if len(covered) or len(single):
-            _, whole, first, last = window_runs(data, offsets)
+            key, whole, first, last = window_runs(data, offsets)
+            whole = _stretch(key, whole)
             doc = ids[np.searchsorted(offsets, first, side="right") - 1]
             marks = _of_doc(whole, doc)
             gone = _is_in(marks, covered)
