@@ -29,7 +29,7 @@ from .arrays import CHUNK_BYTES, mix, prefix_sums, ragged, row_chunks, span_hash
 
 WIDTH = 50
 KEY = 24
-BLOCK_BYTES = 24_000_000     # text of one block of documents, and of one range of suffixes
+BLOCK_BYTES = 8_000_000      # text of one block of documents, and of one range of suffixes
 BATCH = 1 << 18              # suffixes sorted into one new array
 _PLACE = np.uint64((1 << 24) - 1)
 
