@@ -11,6 +11,8 @@ likely than the texts it was calibrated on is rejected.
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -156,7 +158,7 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Fit and calibrate one model per language on a bounded sample.
 
     Rows without a language or a text are left out.  Spark counts the sample's
-    words; only those counts come to the driver.
+    words and fits the languages side by side; only the models come to the driver.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     sizes = {r[0]: r[1] for r in rows.groupBy(lang_col).count().collect()}
@@ -169,15 +171,18 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     sample = rows.where(draw < share).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), (draw < share * texts / (texts + held)).alias("fits"))
     words = (sample.where("fits").select("lang", F.explode(F.split("text", r"\s+")).alias("word"))
-             .groupBy("lang", "word").count().toPandas())
-    names, fitted = [], []
-    for name, part in words.groupby("lang"):
-        clean = _letters(pa.array(part["word"], pa.string())).dictionary_encode()
+             .groupBy("lang", "word").count())
+
+    def fit(part):
+        clean = _letters(part["word"].combine_chunks().cast(pa.string())).dictionary_encode()
         counts = np.bincount(clean.indices.to_numpy(), part["count"].to_numpy())
         some = pc.utf8_length(clean.dictionary).to_numpy(zero_copy_only=False) > 0
-        if some.any():
-            names.append(name)
-            fitted.append(fit_model(clean.dictionary.filter(pa.array(some)), counts[some]))
+        models = [pickle.dumps(fit_model(clean.dictionary.filter(pa.array(some)), counts[some]))] if some.any() else []
+        return pa.Table.from_arrays([part["lang"].slice(0, len(models)), pa.array(models, pa.binary())], names=["lang", "model"])
+
+    # one task fits one language; a model takes a few MB
+    models = sorted(words.groupBy("lang").applyInArrow(fit, "lang string, model binary").collect())
+    names, fitted = [r["lang"] for r in models], [pickle.loads(r["model"]) for r in models]
     if not names:
         raise ValueError("no labelled text with a letter to learn a language from")
     out = LanguageModels(names, fitted)
