@@ -95,3 +95,19 @@ def test_global_state_without_committed_step(spark):
     os.makedirs(os.path.join(folder, "state"))
     st = GlobalState(spark, folder)
     assert st.last() is None and st.history_rows() == []
+
+
+def test_error_about_a_far_mean_is_exact(spark):
+    from vecfold.plans.kmeans import lloyd_step
+
+    points = spark.createDataFrame([(i, [1e9 + v]) for i, v in enumerate([0.0, 3.0, 6.0, 9.0])], "id long, features array<double>")
+    _, stats = lloyd_step(points, [(0, [0.0])], 1, about_mean=True)
+    assert stats[0]["sse_mean"] == 45.0
+
+
+def test_accuracy_by_k_of_no_rows(spark):
+    from vecfold.plans.knn import accuracy_by_k
+
+    train = spark.createDataFrame([(1, [0.0], 1), (2, [1.0], 2)], "id long, features array<double>, label int")
+    rows = accuracy_by_k(train.limit(0), train, [1, 3]).orderBy("k").collect()
+    assert [tuple(r) for r in rows] == [(1, 0, 0, None), (3, 0, 0, None)]

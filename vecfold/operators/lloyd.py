@@ -99,6 +99,23 @@ def _kernel(center_sets: dict, dim: int, means: dict | None, extent: bool, metri
     return run
 
 
+def _per_task(kernel):
+    """Add up the partial rows of all batches of a task, so that each task sends
+    at most one row per centre, however many batches it read."""
+    def run(batches):
+        total = None
+        for frame in kernel(batches):
+            if total is not None:
+                how = {c: "min" if c.startswith("lo") else "max" if c.startswith("hi") else "sum"
+                       for c in frame.columns if c not in ("set_name", "cluster_id")}
+                frame = pd.concat([total, frame]).groupby(["set_name", "cluster_id"], as_index=False).agg(how)
+            total = frame
+        if total is not None:
+            yield total
+
+    return run
+
+
 def flat(points: DataFrame, dim: int, features: str = "features") -> DataFrame:
     """``x0 .. x{dim-1}`` columns of a vector column, for Arrow transfer."""
     return points.select(*[F.col(features).getItem(j).cast("double").alias(f"x{j}") for j in range(dim)])
@@ -118,7 +135,7 @@ def assignment_stats(points: DataFrame, center_sets: dict, dim: int, means: dict
     driver.
     """
     schema = _schema(dim, means is not None, extent)
-    part = flat(points, dim).mapInPandas(_kernel(center_sets, dim, means, extent, metric, within), schema)
+    part = flat(points, dim).mapInPandas(_per_task(_kernel(center_sets, dim, means, extent, metric, within)), schema)
     aggs = [F.sum("n").alias("n"), F.sum("sse").alias("sse")] + [F.sum(f"s{j}").alias(f"s{j}") for j in range(dim)]
     if means is not None:
         aggs.append(F.sum("sse_mean").alias("sse_mean"))
@@ -126,9 +143,7 @@ def assignment_stats(points: DataFrame, center_sets: dict, dim: int, means: dict
         aggs += [F.min(f"lo{j}").alias(f"lo{j}") for j in range(dim)]
         aggs += [F.max(f"hi{j}").alias(f"hi{j}") for j in range(dim)]
     out: dict = {}
-    # The partial rows are a few per batch: one reduce partition suffices,
-    # whatever the session's shuffle-partition setting.
-    for r in part.repartition(1).groupBy("set_name", "cluster_id").agg(*aggs).collect():
+    for r in part.groupBy("set_name", "cluster_id").agg(*aggs).collect():
         n = int(r["n"])
         st = {"n": n, "sse": float(r["sse"]), "center": [float(r[f"s{j}"]) / n for j in range(dim)]}
         if means is not None:

@@ -94,8 +94,10 @@ def add_error_about_mean(points: DataFrame, center_sets: dict, stats: dict, dim:
         old = dict(center_sets[name])
         for cid, st in per.items():
             move = st["n"] * sum((m - c) * (m - c) for m, c in zip(st["center"], old[cid]))
-            st["sse_mean"] = max(0.0, st["sse"] - move)
-            if st["sse_mean"] > 0 and move > _CANCEL_RATIO * st["sse_mean"]:
+            rest = st["sse"] - move
+            st["sse_mean"] = max(0.0, rest)
+            # a zero or negative rest has lost all its digits
+            if move > 0 and move > _CANCEL_RATIO * rest:
                 exact_needed = True
     if exact_needed:
         means = {name: {cid: st["center"] for cid, st in per.items()} for name, per in stats.items()}

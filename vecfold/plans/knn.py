@@ -137,8 +137,10 @@ def accuracy_by_k(test: DataFrame, train: DataFrame, ks=(1, 3, 5, 7, 9), ties: s
     tests = test.select(F.col("id").alias("query_id"), F.col("label").alias("true_label"), F.explode(karr).alias("k"))
     joined = tests.join(pred, ["k", "query_id"], "left")
     correct = F.coalesce(F.col("prediction") == F.col("true_label"), F.lit(False))
-    out = joined.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.sum(correct.cast("long")).alias("n_correct"))
-    return out.select(F.col("k").cast("int"), "n", "n_correct",
+    counted = joined.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.sum(correct.cast("long")).alias("n_correct"))
+    wanted = test.sparkSession.createDataFrame([(int(k),) for k in ks], "k int")
+    out = wanted.join(counted, "k", "left").fillna(0, ["n", "n_correct"])
+    return out.select("k", "n", "n_correct",
                       F.when(F.col("n") > 0, F.col("n_correct") * 100.0 / F.col("n")).alias("accuracy_pct"))
 
 
@@ -221,18 +223,17 @@ def train_test_overlap(test: DataFrame, train: DataFrame) -> DataFrame:
 
 
 def approximate_accuracy(test: DataFrame, train: DataFrame, k: int = 3, seed: int = 11,
-                         fraction: float = 0.5, min_rows: int = 20_000, **opts) -> DataFrame:
+                         error: float = 0.02, deviations: float = 3.0, **opts) -> DataFrame:
     """Estimate hold-out accuracy from a seeded sample of test rows.
 
-    The sample is ``min(ceil(n * fraction), max(min_rows, ceil(n / 20)))`` rows,
-    so small sets are halved and large sets are classified on a bounded share;
-    the standard error of the estimate shrinks with the square root of the
-    sample, independent of the test-set size.
+    The sample is as large as it takes for ``deviations`` standard errors to stay
+    within the relative ``error`` at an accuracy of one half or better.  That is
+    a fixed number of rows for a large test set and nearly all rows of a small one.
     """
     import math
     n = test.count()
-    m = min(math.ceil(n * fraction), max(min_rows, math.ceil(n / 20)))
-    sampled = sample_rows(test, m, seed=seed)
+    wanted = (deviations / error) ** 2
+    sampled = sample_rows(test, math.ceil(wanted / (1 + wanted / n)) if n else 0, seed=seed)
     acc = accuracy(knn_classify(sampled, train, k, "keep", **opts))
     return acc.select(F.col("accuracy_pct").alias("accuracy_pct_est"), F.col("n").alias("n_used"))
 

@@ -105,12 +105,15 @@ def label_file_job(spark: SparkSession, root: str, k: int = 3, out_dir: str | No
     parsed = L.parse_valid(kept, fmt, keep=["line_id", "file_name", "line_no"])
     test = (parsed.join(small_names.select(F.col("class_code").alias("label")), "label", "left_semi")
             .withColumnRenamed("line_id", "id").persist(StorageLevel.MEMORY_AND_DISK))
-    bad_test = L.quarantine(kept.select("line_id", "file_name", "line_no", "line"), fmt)
-    nameless = (L.parse_valid(kept.select("line_id", "file_name", "line_no", "line"), fmt,
-                              keep=["line_id", "file_name", "line_no", "line"])
-                .join(small_names.select(F.col("class_code").alias("label")), "label", "left_anti")
-                .select("line_id", "file_name", "line_no", "line", F.lit("unknown_class").alias("reason")))
-    (bad_test.unionByName(nameless).write.mode("overwrite").parquet(out_dir + "/quarantine"))
+
+    def rejected(lines: DataFrame) -> DataFrame:
+        lines = lines.select("line_id", "file_name", "line_no", "line")
+        nameless = (L.parse_valid(lines, fmt, keep=lines.columns)
+                    .join(small_names.select(F.col("class_code").alias("label")), "label", "left_anti")
+                    .select(*lines.columns, F.lit("unknown_class").alias("reason")))
+        return L.quarantine(lines, fmt).unionByName(nameless)
+
+    (rejected(kept).unionByName(rejected(tr_lines)).write.mode("overwrite").parquet(out_dir + "/quarantine"))
     pred = K.knn_classify(test.select("id", "features", "label"), train, k, "distinct")
     out = (pred.join(test.select(F.col("id").alias("query_id"), "file_name", "line_no"), "query_id")
            .join(small_names.select(F.col("class_code").alias("prediction"), "class_name"), "prediction", "left")

@@ -184,24 +184,14 @@ def approx_quantiles(spark: SparkSession, root: str, dim: int = DIM, accuracy: i
                       F.col("_d.q").getItem(1).alias("q50"), F.col("_d.q").getItem(2).alias("q75"))
 
 
-def approx_profile_sse(spark: SparkSession, root: str, sample_rows: int = 200_000, seed: int = 7) -> DataFrame:
-    """Estimate the total error of the profile centres from a sample of points.
-
-    Points are kept by a Bernoulli draw on a hash of their id (the same points
-    whatever the partitioning) with probability ``sample_rows / n``, and the
-    sampled sum is scaled up by that probability.  The relative error of the
-    estimate shrinks with the square root of the sample size, not with the
-    table size, so a fixed-size sample serves any scale; heavy-tailed distances
-    are why the default sample is large.
-    """
+def approx_profile_sse(spark: SparkSession, root: str) -> DataFrame:
+    """Total error of the profile centres over all points.
+
+    The distances are so heavy-tailed that a sample small enough to save time
+    could miss the allowed error, and one pass over all points costs no more than
+    counting and sampling them."""
     t = Tables(spark, root)
-    pts = t.points()
-    n = pts.count()
-    fraction = 1.0 if n == 0 else min(1.0, sample_rows / n)
-    unit = (F.pmod(F.xxhash64(F.col("id"), F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30)))
-    sample = pts.where(unit < F.lit(fraction))
-    a = assign(sample, t.centers("k5_profiles"))
-    return a.agg((F.coalesce(F.sum("dist2"), F.lit(0.0)) / F.lit(fraction)).alias("sse_est"))
+    return assign(t.points(), t.centers("k5_profiles")).agg(F.coalesce(F.sum("dist2"), F.lit(0.0)).alias("sse_est"))
 
 
 def persisted(df: DataFrame) -> DataFrame:

@@ -65,7 +65,8 @@ def utc_day(col: str):
 def _new_only(rows: DataFrame, target: str, spark: SparkSession) -> DataFrame:
     if not exists(spark, target):
         return rows
-    have = spark.read.parquet(target).select("line_id")
+    # a first merge that failed may have left a folder without any file
+    have = spark.read.schema("line_id bigint").parquet(target)
     return rows.join(have, "line_id", "left_anti")
 
 
@@ -95,7 +96,7 @@ def merge_daily_loads(spark: SparkSession, lines: DataFrame, out_dir: str, fmt:
     require_columns(lines, LINE_COLUMNS)
     loads = out_dir.rstrip("/") + "/loads"
     (lines.select(*LINE_COLUMNS, utc_day("loaded_at").alias("load_day"))
-     .repartition("load_day").write.mode("overwrite").partitionBy("load_day").parquet(loads))
+     .hint("rebalance", "load_day").write.mode("overwrite").partitionBy("load_day").parquet(loads))
     staged = spark.read.parquet(loads)
     days = [r["load_day"] for r in staged.select("load_day").distinct().orderBy("load_day").collect()]
     for d in days:
@@ -103,4 +104,4 @@ def merge_daily_loads(spark: SparkSession, lines: DataFrame, out_dir: str, fmt:
     if remerge_day is not None:
         merge_batch(spark, staged.where(F.col("load_day") == F.lit(remerge_day).cast("date")).drop("load_day"),
                     out_dir, fmt)
-    return spark.read.parquet(out_dir.rstrip("/") + "/clean")
+    return spark.read.schema(clean_rows(lines, fmt).schema).parquet(out_dir.rstrip("/") + "/clean")

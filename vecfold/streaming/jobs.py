@@ -11,13 +11,14 @@ repeating rows.
 * :func:`classify_probe_stream` classifies probes by exact k-NN against a
   static training table inside each micro-batch.
 * :func:`hourly_prediction_counts` counts the classified probes per hour of
-  sending time with a watermark, so probes up to two days late still count.
+  sending time, however late they arrive.
 * :func:`running_cluster_stats` keeps each fixed cluster's running size, mean
   and error in streaming aggregation state.
 
-Re-deliveries carry the same event time as the first delivery, so
-``dropDuplicatesWithinWatermark`` on the id removes them while the watermark
-bounds the de-duplication state.
+Rows are de-duplicated by id without a watermark: a line or probe that arrives
+late, by days or after another sender's fast clock, still counts, and counts
+once.  The price is a state of one id per row; keep it in the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``) when it outgrows memory.
 """
 
 from __future__ import annotations
@@ -40,23 +41,21 @@ PREDICTION_SCHEMA = "probe_id bigint, device string, sent_at timestamp, predicti
 def _source(spark: SparkSession, folder: str, schema: str, max_files: int | None = None) -> DataFrame:
     """Arriving Parquet files, oldest first; ``max_files`` caps the files per
     micro-batch (default: everything that has arrived).  Results do not depend
-    on the batch size: de-duplication is exact within a batch and the
-    watermark only drops rows later than the allowed delay."""
+    on the batch size."""
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     return reader.parquet(folder)
 
 
-def ingest_lines_stream(spark: SparkSession, source: str, out_dir: str, fmt: L.LineFormat,
-                        dedup_delay: str = "1 hour") -> DataFrame:
+def ingest_lines_stream(spark: SparkSession, source: str, out_dir: str, fmt: L.LineFormat) -> DataFrame:
     """Stream raw line files into ``out_dir/clean`` and ``out_dir/quarantine``.
 
     Returns the clean rows written so far (all runs together).
     """
     out = out_dir.rstrip("/")
     lines = _source(spark, source, LINE_SCHEMA)
-    once = lines.withWatermark("loaded_at", dedup_delay).dropDuplicatesWithinWatermark(["line_id"])
+    once = lines.dropDuplicates(["line_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -73,18 +72,18 @@ def ingest_lines_stream(spark: SparkSession, source: str, out_dir: str, fmt: L.L
 
 
 def classify_probe_stream(spark: SparkSession, source: str, out_dir: str, train: DataFrame,
-                          names: DataFrame, k: int = 3, max_delay: str = "49 hours") -> DataFrame:
+                          names: DataFrame, k: int = 3) -> DataFrame:
     """Classify arriving probes and write each probe's prediction once.
 
     ``train`` is ``id, features, label`` (persisted by the caller); ``names`` is
-    the class dictionary.  Probe ids delivered again within ``max_delay`` of
-    their sending time are dropped before classification.  Returns all
+    the class dictionary.  Probe ids delivered again are dropped before
+    classification.  Returns all
     predictions written so far.
     """
     out = out_dir.rstrip("/")
     fmt = L.whitespace_unlabeled()
     probes = _source(spark, source, PROBE_SCHEMA)
-    once = probes.withWatermark("sent_at", max_delay).dropDuplicatesWithinWatermark(["probe_id"])
+    once = probes.dropDuplicates(["probe_id"])
     names = names.select(F.col("class_code").cast("int").alias("prediction"), "class_name")
     fitted: dict = {}
 
@@ -117,19 +116,17 @@ def classify_probe_stream(spark: SparkSession, source: str, out_dir: str, train:
     return read_batches(spark, out + "/predictions", PREDICTION_SCHEMA)
 
 
-def hourly_prediction_counts(spark: SparkSession, predictions: str, out_dir: str,
-                             lateness: str = "49 hours") -> DataFrame:
+def hourly_prediction_counts(spark: SparkSession, predictions: str, out_dir: str) -> DataFrame:
     """Count classified probes per one-hour window of ``sent_at`` and class.
 
     Reads the prediction folder written by :func:`classify_probe_stream` as a
-    stream; the watermark keeps windows open for ``lateness`` (an hour beyond
-    the two days a probe may be late, so one at the limit is never dropped at
-    a batch boundary) so late probes still update their hour.  Updated windows are merged into a versioned
-    table; returns its newest version.
+    stream.  A probe counts once, even if its prediction was written again after a
+    failure, and late probes still update their hour.  Updated windows are merged
+    into a versioned table; returns its newest version.
     """
     out = out_dir.rstrip("/")
     stream = _source(spark, predictions, PREDICTION_SCHEMA + ", batch_id int")
-    counts = (stream.withWatermark("sent_at", lateness)
+    counts = (stream.dropDuplicates(["probe_id"])
               .groupBy(F.window("sent_at", "1 hour"), "prediction")
               .agg(F.count(F.lit(1)).alias("probes"))
               .select(F.col("window.start").alias("window_start"), "prediction", "probes"))
@@ -143,7 +140,7 @@ def hourly_prediction_counts(spark: SparkSession, predictions: str, out_dir: str
 
 
 def running_cluster_stats(spark: SparkSession, source: str, out_dir: str, centers: list,
-                          fmt: L.LineFormat | None = None, dedup_delay: str = "1 hour") -> DataFrame:
+                          fmt: L.LineFormat | None = None) -> DataFrame:
     """Assign arriving point lines to fixed centres and keep per-cluster running
     ``n``, ``mean`` and ``sse`` (about the given centre) in aggregation state.
 
@@ -154,7 +151,7 @@ def running_cluster_stats(spark: SparkSession, source: str, out_dir: str, center
     fmt = fmt or L.point_decimal()
     dim = len(centers[0][1])
     lines = _source(spark, source, LINE_SCHEMA)
-    once = lines.withWatermark("loaded_at", dedup_delay).dropDuplicatesWithinWatermark(["line_id"])
+    once = lines.dropDuplicates(["line_id"])
     pts = once.where(L.valid_condition(fmt)).select(*L.parse_columns(fmt))
     best = pts.withColumn("_b", nearest_center("features", centers))
     agg = best.groupBy(F.col("_b.cluster_id").alias("cluster_id")).agg(
