@@ -9,6 +9,7 @@ import pytest
 from tests.oracle import duck
 from vecfold.plans import cluster_jobs as cj
 from vecfold.sources import lines_sql as S
+from vecfold.sources.history import GlobalState
 
 
 def key(seed, draw, i):
@@ -122,6 +123,21 @@ def test_global_job_matches_numpy(spark, points):
 
 def test_restart_equals_unbroken_run(spark, points):
     root, _, _ = points
-    whole = sorted(tuple(r[:4]) for r in cj.global_job(spark, root).collect())
-    again = sorted(tuple(r[:4]) for r in cj.global_job_restarted(spark, root, stop_after=4).collect())
-    assert whole == again
+    whole = sorted(tuple(r) for r in cj.global_job(spark, root).collect())
+    again = sorted(tuple(r) for r in cj.global_job_restarted(spark, root, stop_after=4).collect())
+    assert [r[:4] for r in whole] == [r[:4] for r in again]
+    np.testing.assert_allclose([r[4] for r in whole], [r[4] for r in again], rtol=1e-9)
+
+
+def test_later_steps_leave_earlier_files_alone(spark, tmp_path):
+    state = GlobalState(spark, str(tmp_path))
+    files = lambda: {str(f): f.stat().st_mtime_ns for part in ("history", "reports")
+                     for f in (tmp_path / part).glob("*/*/part-*")}
+    state.save(1, 0, [(0, [1.0, 2.0])], {0: 3}, {0: 0.5})
+    state.publish()
+    first = files()
+    state.save(2, 0, [(0, [1.0, 2.0]), (1, [5.0, 5.0])], {0: 2, 1: 1}, {0: 0.5, 1: 0.0})
+    state.publish()
+    state.publish()
+    assert len(first) == 2 and len(files()) == 4 and first.items() <= files().items()
+    assert sorted(tuple(r[:4]) for r in state.history().collect()) == [(1, 0, 0, 3), (2, 0, 0, 2), (2, 0, 1, 1)]
