@@ -12,7 +12,7 @@ from vecfold.operators.neighbors import knn_join, knn_join_distinct, nearest_nei
 from vecfold.operators.positions import dense_index, take_until_sentinel
 from vecfold.operators.votes import accuracy
 from vecfold.plans import kmeans as KM
-from vecfold.plans.knn import knn_classify
+from vecfold.plans.knn import class_recall, knn_classify
 from vecfold.plans.line_jobs import resolve_point_ids
 from vecfold.sources import lines as L
 
@@ -231,3 +231,12 @@ def test_dense_index_survives_repartitioning(spark):
     b = {r["id"]: r["pos"] for r in dense_index(df.coalesce(1), ["f", "n", "id"], "pos", 3).collect()}
     expect = {row[2]: i for i, row in enumerate(sorted(((f"f{i % 7}", i // 7, i) for i in range(500))))}
     assert a == expect and b == expect
+
+
+def test_class_recall_from_one_confusion_matrix(spark):
+    pred = spark.createDataFrame([(1, 1, 1), (2, 1, 2), (3, 2, 2), (4, 2, None), (5, 9, 3), (6, None, 1)],
+                                 "query_id long, true_label int, prediction int")
+    names = spark.createDataFrame([(1, "Idle"), (2, "Busy"), (3, "Full")], "class_code int, class_name string")
+    got = sorted(tuple(r) for r in class_recall(pred, names).collect())
+    assert got == [(1, "Idle", 2, 2, 1, 0.5, 0.5), (2, "Busy", 2, 2, 1, 0.5, 0.5), (3, "Full", 0, 1, 0, None, 0.0),
+                   (9, None, 1, 0, 0, 0.0, None)]

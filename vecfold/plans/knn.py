@@ -158,19 +158,21 @@ def confusion_matrix(predictions: DataFrame) -> DataFrame:
 
 def class_recall(predictions: DataFrame, names: DataFrame) -> DataFrame:
     """Per class: support, predicted, correct, recall and precision, with names."""
-    truth = predictions.groupBy(F.col("true_label").alias("class_code")).agg(F.count(F.lit(1)).alias("support"),
-                                                                              F.sum((F.col("prediction") == F.col("true_label")).cast("long")).alias("correct"))
-    pred = (predictions.where(F.col("prediction").isNotNull())
-            .groupBy(F.col("prediction").alias("class_code")).agg(F.count(F.lit(1)).alias("predicted")))
-    both = truth.join(pred, "class_code", "full_outer")
-    both = both.where(F.col("class_code").isNotNull())
+    # each cell of the confusion matrix counts for its true and for its predicted class,
+    # so the predictions are made once
+    hit = F.when(F.col("true_label") == F.col("prediction"), F.col("rows")).otherwise(0)
+    none = F.lit(0).cast("long")
+    sides = F.array(
+        F.struct(F.col("true_label").cast("int").alias("class_code"), F.col("rows").alias("support"),
+                 none.alias("predicted"), hit.alias("correct")),
+        F.struct(F.col("prediction").cast("int").alias("class_code"), none.alias("support"),
+                 F.col("rows").alias("predicted"), none.alias("correct")))
+    both = (confusion_matrix(predictions).select(F.inline(sides)).where(F.col("class_code").isNotNull())
+            .groupBy("class_code").agg(*[F.sum(c).alias(c) for c in ("support", "predicted", "correct")]))
     nm = names.select(F.col("class_code").cast("int").alias("class_code"), "class_name")
     out = both.join(F.broadcast(nm), "class_code", "left")
-    support = F.coalesce(F.col("support"), F.lit(0)).cast("long")
-    predicted = F.coalesce(F.col("predicted"), F.lit(0)).cast("long")
-    correct = F.coalesce(F.col("correct"), F.lit(0)).cast("long")
-    return out.select(F.col("class_code").cast("int"), "class_name", support.alias("support"),
-                      predicted.alias("predicted"), correct.alias("correct"),
+    support, predicted, correct = F.col("support"), F.col("predicted"), F.col("correct")
+    return out.select("class_code", "class_name", "support", "predicted", "correct",
                       F.when(support > 0, correct / support).alias("recall"),
                       F.when(predicted > 0, correct / predicted).alias("precision"))
 
