@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .arrays import mix, prefix_sums, ragged, span_hashes
+from .arrays import mix, prefix_sums, ragged, row_chunks, span_hashes, text_bytes
 
 ORDER = 4                    # letters in the longest sequence counted
 DISCOUNT = 0.75
@@ -127,6 +127,14 @@ class LanguageModels:
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Cross-entropy per letter for each text and language, and the texts' letters."""
+        # a few MB of text at a time, as each word takes many times its own size
+        parts = [self._score(texts.slice(a, b - a)) for a, b in row_chunks(text_bytes(texts)[1])]
+        if not parts:
+            return np.zeros((0, len(self.names))), np.zeros(0)
+        entropy, letters = zip(*parts, strict=True)
+        return np.concatenate(entropy), np.concatenate(letters)
+
+    def _score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = pc.utf8_split_whitespace(texts.fill_null("").cast(pa.large_string()))
         ends = words.offsets.to_numpy() - words.offsets[0].as_py()
         coded = words.flatten().dictionary_encode()
