@@ -37,8 +37,7 @@ def _lines_from(spark: SparkSession, path: str, source: str) -> DataFrame:
     if source == "table":
         return spark.read.parquet(path)
     if source == "text":
-        t = _p.read_text_lines(spark, path)
-        return t.select(F.col("position").alias("line_id"), F.col("text").alias("line"))
+        return _p.read_text_files(spark, path)
     raise ValueError("source must be 'table' (raw line table) or 'text' (delimited text files)")
 
 

@@ -25,6 +25,7 @@ Two neighbour rules are supported:
 
 Both are exact after the merge: a row in the global top-k is also in the top-k
 of its own block, and so is the highest-id row of any globally kept distance.
+The blocks' candidates under ``both`` hold those of either rule, each row once.
 """
 
 from __future__ import annotations
@@ -137,6 +138,9 @@ def _block_topk_fn(k: int, rule: str, exclude_self: bool, dim: int):
                 d[ids[:, None] == tid[None, :]] = np.inf
             if rule == "keep":
                 rows, cols = _keep_topk(d, k)
+            elif rule == "both":
+                cells = [r * nt + c for r, c in (_keep_topk(d, k), _distinct_topk(d, k))]
+                rows, cols = np.divmod(np.unique(np.concatenate(cells)), nt)
             else:
                 rows, cols = _distinct_topk(d, k)
             dist = d[rows, cols]
@@ -203,8 +207,8 @@ def partial_topk(queries: DataFrame, train: DataFrame, k: int, rule: str = "keep
     neighbours the query of the same id (leave-one-out).  ``sizes`` passes the
     ``(rows, width)`` of both sides when the caller has already counted them.
     """
-    if rule not in ("keep", "distinct"):
-        raise ValueError("rule must be 'keep' or 'distinct'")
+    if rule not in ("keep", "distinct", "both"):
+        raise ValueError("rule must be 'keep', 'distinct' or 'both'")
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = queries.sparkSession
@@ -230,7 +234,7 @@ def partial_topk(queries: DataFrame, train: DataFrame, k: int, rule: str = "keep
 
 
 def partial_topk_by_cell(queries: DataFrame, train: DataFrame, k: int, rule: str = "keep",
-                         dim: int | None = None, query_block_rows: int = 2_000,
+                         exclude_self: bool = False, dim: int | None = None, query_block_rows: int = 2_000,
                          train_block_rows: int = 20_000) -> DataFrame:
     """Block-local top-k where queries only meet training rows of the same cell.
 
@@ -277,7 +281,7 @@ def partial_topk_by_cell(queries: DataFrame, train: DataFrame, k: int, rule: str
                             + F.pmod(F.xxhash64("id", F.lit(29)), F.col("_bt"))).cast("long"))
          .drop("_off", "_bq", "_bt", "_qb"))
     both = q.unionByName(t).repartitionByRange(offset, "_g")
-    return both.groupBy("_g").applyInPandas(_block_topk_fn(k, rule, False, dim), NEIGHBOR_SCHEMA)
+    return both.groupBy("_g").applyInPandas(_block_topk_fn(k, rule, exclude_self, dim), NEIGHBOR_SCHEMA)
 
 
 def merge_topk(partial: DataFrame, k: int, rule: str = "keep") -> DataFrame:
@@ -379,7 +383,7 @@ def assign_cells(df: DataFrame, centers: list, dim: int, with_all: bool = False)
 
 
 def pruned_topk(queries: DataFrame, train: DataFrame, k: int, rule: str, centers: list, probes: int = 2,
-                **block_opts) -> DataFrame:
+                exclude_self: bool = False, **block_opts) -> DataFrame:
     """Exact top-k per query (``rule`` as in :func:`partial_topk`) that skips
     training cells which cannot hold a neighbour.
 
@@ -404,8 +408,9 @@ def pruned_topk(queries: DataFrame, train: DataFrame, k: int, rule: str, centers
     first = qc.select("id", F.explode(F.slice(order, 1, probes)).alias("_p")).select(
         "id", F.col("_p.c").cast("int").alias("cell"))
     q1 = first.join(queries.select("id", "features"), "id")
-    part1 = partial_topk_by_cell(q1, tr, k, rule, dim=dim, **block_opts).persist(StorageLevel.MEMORY_AND_DISK)
-    kept = merge_topk(part1, k, rule)
+    part1 = partial_topk_by_cell(q1, tr, k, rule, exclude_self, dim=dim, **block_opts).persist(StorageLevel.MEMORY_AND_DISK)
+    # k distinct distances reach at least as far as k rows
+    kept = merge_topk(part1, k, "keep" if rule == "keep" else "distinct")
     bound = kept.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n"), F.max("dist2").alias("_r"))
     r = F.when(F.col("_n") >= k, F.col("_r")).otherwise(F.lit(float("inf")))
     rad = F.array(*[F.lit(float(radius.get(c, 0.0))) for c in range(len(centers))])
@@ -421,5 +426,5 @@ def pruned_topk(queries: DataFrame, train: DataFrame, k: int, rule: str, centers
                 & (s["lb"] <= F.col("_r")))).alias("_s"))
             .select("id", F.col("_s.c").cast("int").alias("cell")))
     q2 = cand.join(queries.select("id", "features"), "id")
-    part2 = partial_topk_by_cell(q2, tr, k, rule, dim=dim, **block_opts)
+    part2 = partial_topk_by_cell(q2, tr, k, rule, exclude_self, dim=dim, **block_opts)
     return part1.unionByName(part2)

@@ -61,15 +61,23 @@ def take_until_sentinel(lines: DataFrame) -> DataFrame:
     return joined.where(F.col("_stop").isNull() | (F.col("line_no") < F.col("_stop"))).drop("_stop")
 
 
-def read_text_lines(spark, path: str) -> DataFrame:
-    """Lines of a text folder with their 0-based position in file order.
+def read_text_files(spark, path: str) -> DataFrame:
+    """Text files of a folder as a raw line table: ``line_id, file_name, line_no, line``.
 
-    Files are taken in path order; within a file, lines keep their order
-    because each scan split is read sequentially and tagged before any shuffle.
+    Files are taken in path order and ``line_id`` numbers all their lines from 0;
+    ``line_no`` starts at 1 in each file.  Lines keep their order because each
+    scan split is read sequentially and tagged before any shuffle.
     """
     raw = spark.read.text(path).select(
-        "value", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_blk"),
+        F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("_blk"),
         F.monotonically_increasing_id().alias("_seq"))
-    raw = materialize(raw)
-    out = dense_index(raw, ["_path", "_blk", "_seq"], name="position")
-    return out.select("position", F.col("value").alias("text"))
+    out = dense_index(materialize(raw), ["_path", "_blk", "_seq"], name="line_id")
+    starts = out.groupBy("_path").agg(F.min("line_id").alias("_first"))
+    return out.join(broadcast_if_small(starts), "_path").select(
+        "line_id", "file_name", (F.col("line_id") - F.col("_first") + 1).alias("line_no"), "line")
+
+
+def read_text_lines(spark, path: str) -> DataFrame:
+    """Lines of a text folder with their 0-based position in file order."""
+    return read_text_files(spark, path).select(F.col("line_id").alias("position"), F.col("line").alias("text"))

@@ -69,21 +69,26 @@ def neighbors(queries: DataFrame, train: DataFrame, k: int = 3, ties: str = "kee
     """
     if ties not in ("keep", "distinct"):
         raise ValueError("ties must be 'keep' or 'distinct'")
+    return merge_topk(_candidates(queries, train, k, ties, strategy, exclude_self, cells, centers, **opts), k, ties)
+
+
+def _candidates(queries: DataFrame, train: DataFrame, k: int, rule: str, strategy: str = "auto",
+                exclude_self: bool = False, cells: int | None = None, centers=None, **opts) -> DataFrame:
+    """The search of :func:`neighbors` before its last ranking."""
+    if strategy not in ("auto", "blocked", "pruned"):
+        raise ValueError("strategy must be 'auto', 'blocked' or 'pruned'")
     sizes = None
     if strategy == "auto":
         sizes = (rows_and_width(queries), rows_and_width(train))
         strategy = "pruned" if sizes[0][0] * sizes[1][0] > PRUNE_ABOVE_PAIRS else "blocked"
-    if strategy == "pruned" and not exclude_self:
+    if strategy == "pruned":
         if callable(centers):
             centers = centers(train)
         elif centers is None:
             centers = coarse_centers(train, cells)
         if centers:
-            return merge_topk(pruned_topk(queries, train, k, ties, centers, **opts), k, ties)
-    elif strategy not in ("blocked", "pruned"):
-        raise ValueError("strategy must be 'blocked' or 'pruned'")
-    part = partial_topk(queries, train, k, ties, exclude_self=exclude_self, sizes=sizes, **opts)
-    return merge_topk(part, k, ties)
+            return pruned_topk(queries, train, k, rule, centers, exclude_self=exclude_self, **opts)
+    return partial_topk(queries, train, k, rule, exclude_self=exclude_self, sizes=sizes, **opts)
 
 
 def knn_classify(queries: DataFrame, train: DataFrame, k: int = 3, ties: str = "keep",
@@ -194,22 +199,27 @@ def tie_audit(test: DataFrame, train: DataFrame, k: int = 3, **opts) -> DataFram
                     F.coalesce("vote_tie", F.lit(False)).alias("vote_tie")))
 
 
-def rule_disagreements(test: DataFrame, train: DataFrame, k: int = 3, **opts) -> DataFrame:
-    """Queries whose keep-ties and distinct-distance predictions differ."""
-    keep = knn_classify(test, train, k, "keep", **opts).withColumnRenamed("prediction", "prediction_keep")
-    dist = knn_classify(test, train, k, "distinct", label_col=None, **opts).withColumnRenamed(
-        "prediction", "prediction_distinct")
-    both = keep.join(dist, "query_id")
-    return both.where(~F.col("prediction_keep").eqNullSafe(F.col("prediction_distinct"))).select(
-        "query_id", "prediction_keep", "prediction_distinct", "true_label")
+def both_rules(test: DataFrame, train: DataFrame, k: int = 3, **opts) -> DataFrame:
+    """Every query with its keep-ties and distinct-distance predictions, from one search."""
+    found = _candidates(test.select("id", "features"), train, k, "both", **opts)
+    rows = Window.partitionBy("query_id").orderBy("dist2", "neighbor_id")
+    distances = Window.partitionBy("query_id").orderBy("dist2")
+    last = ~F.lead("dist2").over(rows).eqNullSafe(F.col("dist2"))       # highest id at its distance
+    ranked = found.select("query_id", "label", (F.row_number().over(rows) <= k).alias("keep"),
+                          (last & (F.dense_rank().over(distances) <= k)).alias("distinct"))
+    rules = ("keep", "distinct")
+    votes = ranked.groupBy("query_id", "label").agg(*[F.count_if(F.col(r)).alias(r) for r in rules])
+    best = [F.min(F.when(F.col(r) > 0, F.struct((-F.col(r)).alias("nv"), F.col("label").alias("label"))))
+            .getField("label").alias(f"prediction_{r}") for r in rules]
+    return (test.select(F.col("id").alias("query_id"), F.col("label").alias("true_label"))
+            .join(votes.groupBy("query_id").agg(*best), "query_id", "left")
+            .select("query_id", "prediction_keep", "prediction_distinct", "true_label"))
 
 
-def both_rules(test: DataFrame, train: DataFrame, k: int = 3, **opts) -> DataFrame:
-    """Every query with its keep-ties and distinct-distance predictions."""
-    keep = knn_classify(test, train, k, "keep", **opts).withColumnRenamed("prediction", "prediction_keep")
-    dist = knn_classify(test, train, k, "distinct", label_col=None, **opts).withColumnRenamed(
-        "prediction", "prediction_distinct")
-    return keep.join(dist, "query_id").select("query_id", "prediction_keep", "prediction_distinct", "true_label")
+def rule_disagreements(test: DataFrame, train: DataFrame, k: int = 3, **opts) -> DataFrame:
+    """Queries whose keep-ties and distinct-distance predictions differ."""
+    return both_rules(test, train, k, **opts).where(
+        ~F.col("prediction_keep").eqNullSafe(F.col("prediction_distinct")))
 
 
 def train_test_overlap(test: DataFrame, train: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def evaluate_distinct(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
 
 
 def accuracy_job(spark: SparkSession, root: str, k: int = 3, out_dir: str | None = None,
-                 test_name: str = "test_lines", train_name: str = "train_lines") -> DataFrame:
+                 test_name: str = "test_lines", train_name: str = "train_lines", n_features: int = 9) -> DataFrame:
     """Whole hold-out job with the strict single-space reader.
 
     Invalid lines of both tables go to ``out_dir/quarantine`` with their reason;
@@ -61,7 +61,7 @@ def accuracy_job(spark: SparkSession, root: str, k: int = 3, out_dir: str | None
     """
     out_dir = out_dir or run_folder(spark, "knn-accuracy")
     t = Tables(spark, root)
-    fmt = L.strict_labeled()
+    fmt = L.strict_labeled(n_features)
     test_lines, train_lines = t.lines(test_name), t.lines(train_name)
     _quarantine_both(test_lines, train_lines, fmt, out_dir)
     test = L.labeled_vectors(test_lines, fmt).persist(StorageLevel.MEMORY_AND_DISK)
@@ -86,7 +86,8 @@ def sampled_accuracy_job(spark: SparkSession, root: str, k: int = 3, sample: int
     return K.knn_evaluate(test, train, k, "keep", sample=sample, seed=seed)
 
 
-def label_file_job(spark: SparkSession, root: str, k: int = 3, out_dir: str | None = None) -> DataFrame:
+def label_file_job(spark: SparkSession, root: str, k: int = 3, out_dir: str | None = None,
+                   n_features: int = 9) -> DataFrame:
     """Whitespace-tolerant job writing one predicted class name per test line.
 
     Test files are cut at their first blank or space-led line; lines whose class
@@ -96,7 +97,7 @@ def label_file_job(spark: SparkSession, root: str, k: int = 3, out_dir: str | No
     """
     out_dir = out_dir or run_folder(spark, "knn-labels")
     t = Tables(spark, root)
-    fmt = L.whitespace_labeled()
+    fmt = L.whitespace_labeled(n_features)
     names = t.class_names()
     small_names = broadcast_if_small(names, 100_000)
     kept = take_until_sentinel(t.lines("test_lines"))

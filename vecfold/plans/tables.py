@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.clusters import collect_centers
+from ..operators.positions import read_text_files
 from ..sources import lines as L
+from ..sources.files import exists
 
 
 class Tables:
@@ -27,6 +29,9 @@ class Tables:
         return self.spark.read.parquet(self.path(name))
 
     def lines(self, name: str) -> DataFrame:
+        """Raw lines of a Parquet table, or else of the text files in the folder ``name``."""
+        if not exists(self.spark, self.path(name)):
+            return read_text_files(self.spark, f"{self.root}/{name}")
         return L.read_line_table(self.spark, self.path(name))
 
     def labeled(self, name: str, strict: bool = False) -> DataFrame:
