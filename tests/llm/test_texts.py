@@ -149,6 +149,16 @@ def test_words_that_give_a_person_away_are_hidden(spark):
     assert out[12:] == texts[12:]
 
 
+def test_two_contexts_can_give_a_person_away(spark):
+    rnd = random.Random(3)
+    filler = lambda: " ".join(rnd.choices(["river", "stone", "cloud", "seven", "green", "paper", "light"], k=30))
+    texts = [f"{filler()} Zebulon writes from zeb@mail.example now {filler()}" for _ in range(2)]
+    texts += [f"{filler()} Once writes from one@mail.example now {filler()}"] + [f"{filler()} writes from now" for _ in range(200)]
+    out = [r["text"] for r in sanitize(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert all("<name> writes from <email> now" in t for t in out[:2])
+    assert "Once writes from <email> now" in out[2] and out[3:] == texts[3:]
+
+
 def test_languages_on_held_out_texts(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     models = fit_languages(docs.where(~held_out()))

@@ -8,9 +8,14 @@ each neighbouring word tells about it.  For a protected value e and a word t,
 
 with N the words of the corpus, n(t) the occurrences of t, n(e) those of e and
 n(e,t) the occurrences of t within the context of e.  It is 1 when t occurs
-nowhere but beside e.  Words at or above the threshold, seen in enough different
-contexts to be more than chance, are hidden too: names and numbers are replaced
-by their kind, other words are removed.
+nowhere but beside e.  Words at or above the threshold are hidden too, if they stand
+beside e in more different contexts than chance explains: names and numbers are
+replaced by their kind, other words are removed.
+
+Were the words of the corpus shuffled, t would be expected near e as often as its
+share of all words says.  A pair counts when fewer than ``CHANCE`` pairs as close as
+it are expected in the whole shuffled corpus.  Two contexts can be enough for a rare
+word; a single one never is, as every word that occurs once has one.
 """
 
 from __future__ import annotations
@@ -32,7 +37,7 @@ PATTERNS = {
 HINTS = {"email": "@", "ip": ".", "phone": "+"}     # a text without it has no match
 CONTEXT_CHARS = 60
 DISCLOSURE = 0.9
-MIN_CONTEXTS = 5
+CHANCE = 0.05                # pairs that chance alone may bring into the whole corpus
 
 
 def _luhn(digits: Column) -> Column:
@@ -111,22 +116,36 @@ def _context_words(matches: DataFrame) -> DataFrame:
             .where(F.length("term") > 2).withColumn("end", F.col("start") + F.length("term")))
 
 
+def _chance(seen: Column, expected: Column) -> Column:
+    """Upper bound (Chernoff) for the probability of ``seen`` or more events where ``expected`` are usual."""
+    return F.when(seen > expected, F.exp(seen - expected - seen * F.log(seen / expected))).otherwise(1.0)
+
+
 def disclosing_words(docs: DataFrame, matches: DataFrame, text_col: str = "text",
-                     threshold: float = DISCLOSURE, min_contexts: int = MIN_CONTEXTS) -> DataFrame:
+                     threshold: float = DISCLOSURE, chance: float = CHANCE) -> DataFrame:
     """Places of words that reveal a nearby match: ``id, kind, start, end``.
 
     ``kind`` is what takes the word's place: ``name``, ``number`` or ``word``.
     The corpus counts cover every word of every text.
     """
     near = _context_words(matches)
-    pairs = (near.groupBy("entity", "term")
-             .agg(F.count("*").alias("n_both"), F.approx_count_distinct("context").alias("contexts"))
-             .where(F.col("contexts") >= min_contexts))
+    # a word between two matches of one value is near both, but occurs once
+    places = near.groupBy("entity", "term", "id", "start").agg(F.min("context").alias("context"))
+    pairs = (places.groupBy("entity", "term").agg(F.count("*").alias("n_both"), F.countDistinct("context").alias("contexts"))
+             .where("contexts > 1"))
+    # copies of a text repeat its contexts, which makes them no more telling
+    around = near.groupBy("entity", "context").agg(F.countDistinct("term").alias("words"))
+    around = around.groupBy("entity").agg(F.sum("words").alias("n_near"))
     entities = matches.groupBy(F.xxhash64("kind", "value").alias("entity")).agg(F.count("*").alias("n_entity"))
     words = docs.select(F.explode(F.split(F.coalesce(F.col(text_col), F.lit("")), r"[^\p{L}\p{N}'-]+")).alias("term"))
     counts = words.groupBy("term").agg(F.count("*").alias("n_term"))
-    total = F.broadcast(counts.agg(F.sum("n_term").alias("total")))      # one row
-    scored = (pairs.join(entities, "entity").join(counts, "term").join(total)
+    # only what occurs twice can be in two contexts
+    total = counts.agg(F.sum("n_term").alias("total"), F.count_if(F.col("n_term") > 1).alias("terms"))
+    tried = entities.agg(F.count_if(F.col("n_entity") > 1).alias("values"))
+    corpus = F.broadcast(total.join(tried))      # one row
+    expected = F.col("n_near") * F.col("n_term") * F.col("contexts") / F.col("n_both") / F.col("total")
+    scored = (pairs.join(entities, "entity").join(around, "entity").join(counts, "term").join(corpus)
+              .where(_chance(F.col("contexts"), expected) * F.col("terms") * F.col("values") < chance)
               .withColumn("disclosure", F.log(F.col("total") * F.col("n_both") / (F.col("n_entity") * F.col("n_term")))
                           / F.log(F.col("total") / F.col("n_entity"))))
     telling = scored.where(F.col("disclosure") >= threshold).select("entity", "term")
@@ -136,15 +155,19 @@ def disclosing_words(docs: DataFrame, matches: DataFrame, text_col: str = "text"
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  threshold: float = DISCLOSURE, min_contexts: int = MIN_CONTEXTS) -> DataFrame:
+                  threshold: float = DISCLOSURE, chance: float = CHANCE) -> DataFrame:
     """All places to hide: ``id, kind, start, end, is_base``.
 
-    Null texts count as empty.  Matches of different kinds may overlap.
+    Null texts count as empty.  Matches of different kinds may overlap; words inside
+    a match are hidden with it and have no place of their own.
     """
     matches = materialize(pattern_matches(docs, id_col, text_col))
-    words = disclosing_words(docs, matches, text_col, threshold, min_contexts)
-    return (matches.select("id", "kind", "start", "end", F.lit(True).alias("is_base"))
-            .unionByName(words.withColumn("is_base", F.lit(False))))
+    words = disclosing_words(docs, matches, text_col, threshold, chance)
+    places = (matches.select("id", "kind", "start", "end", F.lit(True).alias("is_base"))
+              .unionByName(words.withColumn("is_base", F.lit(False))))
+    order = Window.partitionBy("id").orderBy("start", F.desc("is_base"))
+    hidden = F.coalesce(F.max(F.when(F.col("is_base"), F.col("end"))).over(order), F.lit(0))
+    return places.withColumn("hidden", hidden).where(F.col("is_base") | (F.col("start") >= F.col("hidden"))).drop("hidden")
 
 
 def personal_data_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
