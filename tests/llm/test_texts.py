@@ -159,6 +159,21 @@ def test_two_contexts_can_give_a_person_away(spark):
     assert "Once writes from <email> now" in out[2] and out[3:] == texts[3:]
 
 
+def test_names_beside_line_breaks_and_text_ends_are_hidden(spark):
+    rnd = random.Random(4)
+    filler = lambda: " ".join(rnd.choices(["river", "stone", "cloud", "seven", "green", "paper", "light"], k=30))
+    near = ["{},\nZoe Quill\nzq@mail.example", "zoe@mail.example 'Zebulon'", "{} Ann-Mary,(am@mail.example)", "Xi: xi@mail.example {}"]
+    want = ["{},\n<name> <name>\n<email>", "<email> '<name>'", "{} <name>,(<email>)", "<name>: <email> {}"]
+    # the context of this one begins within its first word
+    near.append("{} Wolframite" + " stone" * 9 + " w@mail.example")
+    want.append("{} Wolframite" + " stone" * 9 + " <email>")
+    rows = [(a.format(f), b.format(f)) for a, b in zip(near, want, strict=True) for f in (filler(), filler())]
+    rows[2:4] = [("zoe@mail.example 'Zebulon'" + e, "<email> '<name>'" + e) for e in ("", "\n")]
+    texts = [a for a, _ in rows] + [filler() for _ in range(400)]
+    out = [r["text"] for r in sanitize(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert out == [b for _, b in rows] + texts[len(rows):]
+
+
 def test_languages_on_held_out_texts(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     models = fit_languages(docs.where(~held_out()))

@@ -35,7 +35,9 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 HINTS = {"email": "@", "ip": ".", "phone": "+"}     # a text without it has no match
+TERM = r"[\p{L}\p{N}]++(?:['-][\p{L}\p{N}]++)*+"     # a word, in a context as in the corpus
 CONTEXT_CHARS = 60
+EDGE = 2                     # characters past a context's ends that tell whether a word goes on there
 DISCLOSURE = 0.9
 CHANCE = 0.05                # pairs that chance alone may bring into the whole corpus
 
@@ -61,10 +63,11 @@ def located(docs: DataFrame, patterns: dict[str, str], hints: dict[str, str], id
     """One row per match of any pattern: ``id, kind, start, end, value, before, after``.
 
     Positions count code points, the end is exclusive; ``before`` and ``after``
-    hold up to ``CONTEXT_CHARS`` characters around the match.  A text without a
-    pattern's hint is not searched for it.
+    hold up to ``CONTEXT_CHARS + EDGE`` characters around the match.  A text without
+    a pattern's hint is not searched for it.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
+    reach = CONTEXT_CHARS + EDGE
 
     def found(kind):
         values = F.regexp_extract_all(text, F.lit(patterns[kind]), F.lit(0))
@@ -82,8 +85,8 @@ def located(docs: DataFrame, patterns: dict[str, str], hints: dict[str, str], id
         F.col("h.values").alias("value"), F.slice("h.gaps", F.lit(1), F.size("h.values")).alias("gap"),
         F.slice("h.gaps", F.lit(2), F.size("h.values")).alias("next"))).alias("i", "m"))
     each = each.select("id", "kind", "i", F.col("m.value").alias("value"), F.length("m.gap").alias("gap"),
-                       F.substring("m.gap", -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
-                       F.substring("m.next", 1, CONTEXT_CHARS).alias("after"))
+                       F.substring("m.gap", -reach, reach).alias("before"),
+                       F.substring("m.next", 1, reach).alias("after"))
     order = Window.partitionBy("id", "kind").orderBy("i")
     end = F.sum(F.col("gap") + F.length("value")).over(order)
     return (each.withColumn("end", end).withColumn("start", F.col("end") - F.length("value"))
@@ -97,23 +100,25 @@ def pattern_matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def _context_words(matches: DataFrame) -> DataFrame:
     """Words near each match with their places: ``id, entity, context, term, start, end``."""
-    # a word cut by the edge of the context, or touching the match, is left out
+    # each side with the match's own edge, so that words cut at either end show: they leave the context
+    size = lambda c: F.length(c).cast("long")
+    inner = F.substring("value", 1, EDGE), F.substring("value", -EDGE, EDGE)
     sides = F.array(
-        F.struct((F.col("start") - F.length("before")).alias("at"), F.col("before").alias("words")),
-        F.struct(F.col("end").alias("at"), F.col("after").alias("words")))
+        F.struct((F.col("start") - size("before")).alias("at"), F.concat("before", inner[0]).alias("text"),
+                 F.greatest(F.col("start") - CONTEXT_CHARS, F.lit(0)).alias("low"), F.col("start").alias("high")),
+        F.struct((F.col("end") - size(inner[1])).alias("at"), F.concat(inner[1], "after").alias("text"),
+                 F.col("end").alias("low"), (F.col("end") + CONTEXT_CHARS).alias("high")))
     side = matches.select("id", F.xxhash64("kind", "value").alias("entity"),
                           F.xxhash64("before", "after").alias("context"), F.explode(sides).alias("s"))
-    pieces = F.split("s.words", " ")
-    starts = F.transform(pieces, lambda p, i: F.aggregate(
-        F.slice(pieces, F.lit(1), i), F.lit(0), lambda a, x: a + F.length(x) + 1))
-    words = side.select("id", "entity", "context", "s.at", F.size(pieces).alias("n"),
-                        F.posexplode(F.arrays_zip(pieces.alias("piece"), starts.alias("offset"))).alias("i", "w"))
-    lead = F.length(F.regexp_extract("w.piece", r"^[^\p{L}\p{N}]*", 0))
-    term = F.regexp_extract("w.piece", r"[\p{L}\p{N}]+(?:['-][\p{L}\p{N}]+)*", 0)
-    return (words.where((F.col("i") > 0) & (F.col("i") < F.col("n") - 1))
-            .select("id", "entity", "context", term.alias("term"),
-                    (F.col("at") + F.col("w.offset") + lead).alias("start"))
-            .where(F.length("term") > 2).withColumn("end", F.col("start") + F.length("term")))
+    side = side.select("id", "entity", "context", "s.*", F.regexp_extract_all("s.text", F.lit(TERM), F.lit(0)).alias("terms"),
+                       F.split("s.text", TERM, -1).alias("gaps"))
+    # a word starts after the gaps up to its own and the words before it
+    total = lambda a, n: F.aggregate(F.slice(a, F.lit(1), n), F.lit(0), lambda x, y: x + F.length(y))
+    words = F.transform("terms", lambda t, i: F.struct(
+        t.alias("term"), (F.col("at") + total("gaps", i + 1) + total("terms", i)).alias("start")))
+    return (side.select("id", "entity", "context", "low", "high", F.explode(words).alias("w"))
+            .select("id", "entity", "context", "w.term", "w.start", (F.col("w.start") + F.length("w.term")).alias("end"), "low", "high")
+            .where((F.col("start") >= F.col("low")) & (F.col("end") <= F.col("high"))).drop("low", "high"))
 
 
 def _chance(seen: Column, expected: Column) -> Column:
@@ -137,7 +142,7 @@ def disclosing_words(docs: DataFrame, matches: DataFrame, text_col: str = "text"
     around = near.groupBy("entity", "context").agg(F.countDistinct("term").alias("words"))
     around = around.groupBy("entity").agg(F.sum("words").alias("n_near"))
     entities = matches.groupBy(F.xxhash64("kind", "value").alias("entity")).agg(F.count("*").alias("n_entity"))
-    words = docs.select(F.explode(F.split(F.coalesce(F.col(text_col), F.lit("")), r"[^\p{L}\p{N}'-]+")).alias("term"))
+    words = docs.select(F.explode(F.regexp_extract_all(text_col, F.lit(TERM), F.lit(0))).alias("term"))
     counts = words.groupBy("term").agg(F.count("*").alias("n_term"))
     # only what occurs twice can be in two contexts
     total = counts.agg(F.sum("n_term").alias("total"), F.count_if(F.col("n_term") > 1).alias("terms"))
