@@ -1,7 +1,8 @@
 """Secret scanning: broad candidates, then a random forest that removes false positives.
 
 Any long run of letters and digits mixed may be a key, a token or a password, but
-also part of an address, a path or an identifier.  A forest trained on labelled
+also part of an address, a path or an identifier.  So may anything in the form of a
+known kind of key, and whatever is assigned to a credential's name.  A forest trained on labelled
 findings tells them apart by the candidate's length, its changes between kinds of
 characters, how much of it is made of the corpus's own words, what it is attached
 to, and the words beside it.
@@ -18,8 +19,16 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from .sanitize import located
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+=*+"
-KEYWORDS = r"(?i)(key|token|secret|passw|pwd|auth|credential|bearer)\W*$"
+KNOWN = (r"(?<![A-Za-z0-9])(?:A(?:KI|SI)A[0-9A-Z]{16}(?![A-Za-z0-9])|gh[oprsu]_[A-Za-z0-9]{20,}+|github_pat_\w{20,}+"
+         r"|glpat-[\w-]{20,}+|xox[a-z]-[\w-]{10,}+|sk[_-][\w-]{20,}+|AIza[\w-]{35}|eyJ[\w-]++\.[\w-]++\.[\w-]*+)"
+         r"|-----BEGIN [A-Z ]*+PRIVATE KEY-----[^-]++-----END [A-Z ]*+PRIVATE KEY-----")
+MIXED = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+=*+"
+NAME = r"(?i)(?:key|token|secret|passw|passphrase|pwd|auth|credential|bearer)[\w-]{0,40}+"
+# up to the value, with its opening quote; a value in quotes may hold spaces
+ASSIGNMENT = NAME + r"""["'\]]*+[ \t]*+(?:[:=]=|=>|[:=])[ \t]*+(?:(?:bearer|basic)[ \t]++)?+["'`]?+"""
+ASSIGNED = (ASSIGNMENT + r"""(?:(?<=")(?:[^"\\\n]++|\\.)++(?=")|(?<=')(?:[^'\\\n]++|\\.)++(?=')"""
+            r"""|(?<=`)[^`\n]++(?=`)|[^\s"'`]\S*+)""")
+KEYWORDS = NAME + r"\W*$"
 LABELLED = 20_000            # findings the forest is trained on at most
 TREES, DEPTH, SEED = 40, 6, 7
 DICTIONARY_COUNT = 5         # uses that make a word part of the corpus's dictionary
@@ -27,9 +36,22 @@ FEATURES = ["size", "digits", "changes", "variety", "coverage", "path_before", "
             "quoted", "upper"]
 
 
+def possible_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every place that may hold a secret: ``id, start, end, value, before, after``.
+
+    A value may be longer than the run of letters and digits in it; both are given.
+    """
+    found = located(docs, {"form": f"{KNOWN}|{MIXED}", "assigned": ASSIGNED}, {}, id_col, text_col)
+    name = F.when(F.col("kind") == "assigned", F.regexp_extract("value", f"^{ASSIGNMENT}", 0)).otherwise("")
+    found = found.withColumn("name", name).select(
+        "id", (F.col("start") + F.length("name")).alias("start"), "end", F.expr("substring(value, length(name) + 1)").alias("value"),
+        F.concat("before", "name").alias("before"), "after")
+    return found.groupBy("id", "start", "end", "value").agg(F.max("before").alias("before"), F.max("after").alias("after"))
+
+
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Possible secrets with their features: ``id, start, end, value`` and ``FEATURES``."""
-    found = materialize(located(docs, {"secret": CANDIDATE}, {}, id_col, text_col))
+    found = materialize(possible_secrets(docs, id_col, text_col))
     pieces = F.regexp_extract_all(F.lower("value"), F.lit("[a-z]{3,}"), F.lit(0))
     words = (docs.select(F.explode(F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"[^\p{L}]+")).alias("word"))
              .groupBy("word").count().where(F.col("count") >= DICTIONARY_COUNT).select("word"))
@@ -46,7 +68,7 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         (F.length(runs) / size).alias("changes"), (F.size(F.array_distinct(F.split("value", ""))) / size).alias("variety"),
         (F.coalesce("covered", F.lit(0)) / size).alias("coverage"),
         flag(F.col("before").rlike(r"[./@:\\]$")).alias("path_before"), flag(F.col("after").rlike(r"^[./@:\\]\w")).alias("path_after"),
-        flag(F.col("before").rlike(r"[=:]\s*[\"']?$")).alias("assigned"), flag(F.col("before").rlike(KEYWORDS)).alias("keyword"),
+        flag(F.col("before").rlike(r"(?i)[=:]>?\s*(bearer\s+|basic\s+)?[\"'`]?$")).alias("assigned"), flag(F.col("before").rlike(KEYWORDS)).alias("keyword"),
         flag(F.col("before").rlike(r"[\"'`]$")).alias("quoted"), share("[^A-Z]").alias("upper"))
 
 
