@@ -18,28 +18,37 @@ from vecfold.llm.sanitize import sanitize
 from vecfold.sources.files import run_folder
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+ROW = "row_key"      # names one row, as ids may be missing or repeated
+
+
+def _first_of_each(docs: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """``docs`` with only the row of the smallest id from each group; rows without an id come last."""
+    ids = docs.select(ROW, F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW).alias("place"))
+    members = groups.select(ROW, F.col(group).alias("group"))
+    first = members.join(ids, ROW).groupBy("group").agg(F.min("place")[ROW].alias("first"))
+    dropped = members.join(first, "group").where(F.col(ROW) != F.col("first")).select(ROW)
+    return docs.join(dropped, ROW, "left_anti").select(*docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are text in no language the models know."""
-    return keep_known_languages(docs, fit_languages(docs.where(~held_out())))
+    """Drop documents that are text in no language the models know, and number the rest."""
+    known = keep_known_languages(docs, fit_languages(docs.where(~held_out())))
+    return known.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of equal texts."""
-    return _without(docs, exact_copies(docs).where(~F.col("kept")))
+    return _first_of_each(docs, exact_copies(docs, ROW), "keep_id")
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each class of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where(F.col("class_id") != F.col("doc_id")))
+    return _first_of_each(docs, near_duplicates(docs, ROW), "class_id")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and the words that reveal it."""
-    return sanitize(docs)
+    return sanitize(docs, ROW)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

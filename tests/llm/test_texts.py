@@ -13,6 +13,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import ROW, distinct_contents, distinct_texts, without_personal_data
 from vecfold.llm.bpe import default_tokenizer, round_trip
 from vecfold.llm.exact import exact_copies, write_index
 from vecfold.llm.jaccard import near_duplicates
@@ -174,6 +175,20 @@ def test_names_beside_line_breaks_and_text_ends_are_hidden(spark):
     assert out == [b for _, b in rows] + texts[len(rows):]
 
 
+def test_repeated_and_missing_ids_lose_only_copies(spark):
+    long = " ".join(f"word{i}" for i in range(80))
+    rows = [(1, "same text"), (1, "same text"), (2, "one text"), (2, "other text"), (0, "other  text"), (None, "one text"),
+            (None, "write to a@b.example"), (None, None), (5, long), (None, long + " more"), (4, long + " end")]
+    docs = spark.createDataFrame([(i, t, n * 7) for n, (i, t) in enumerate(rows)], f"doc_id long, text string, {ROW} long")
+    texts = distinct_texts(spark, docs, "").localCheckpoint()
+    assert sorted(r[ROW] // 7 for r in texts.collect()) == [0, 2, 4, 6, 7, 8, 9, 10]
+    kept = without_personal_data(spark, distinct_contents(spark, texts, ""), "").collect()
+    assert sorted(r[ROW] // 7 for r in kept) == [0, 2, 4, 6, 7, 10]
+    assert [r["text"] for r in kept if r[ROW] == 42] == ["write to <email>"]
+    packed = pack_documents(spark.createDataFrame(kept, docs.schema)).where("piece = 0").collect()
+    assert sorted(str(r["doc_id"]) for r in packed) == ["0", "1", "2", "4", "None", "None"]
+
+
 def test_languages_on_held_out_texts(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     models = fit_languages(docs.where(~held_out()))

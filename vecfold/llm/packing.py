@@ -88,7 +88,7 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def run(batches):
         enc = encoder(path)
         for batch in batches:
-            number, columns, row = batch.column(0).to_numpy(zero_copy_only=False), ([], [], [], [], []), 0
+            number, columns, row = batch.column(0).to_pylist(), ([], [], [], [], []), 0
             for ids, ends in enc.encode(batch.column(1)):
                 ids = np.insert(ids, ends[1:], end_id).astype("<u4")
                 ends = ends + np.arange(len(ends))
