@@ -10,6 +10,8 @@ import re
 import zlib
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -201,6 +203,17 @@ def test_languages_on_held_out_texts(spark, data_root):
     assert keep_known_languages(docs, models).count() >= 0.99 * docs.where("text is not null").count()
 
 
+def test_rejection_limit_comes_from_texts_the_model_has_not_seen(spark):
+    rnd = random.Random(6)
+    texts = [" ".join("".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(20)) for _ in range(80)]
+    docs = frame(spark, texts).withColumn("lang", F.lit("xx"))
+    models = fit_languages(docs, texts=40, held=40)
+    draw = F.pmod(F.xxhash64(F.lit("draw"), "doc_id"), F.lit(1_000_000))
+    fresh = [r["text"] for r in docs.where(draw >= 500_000).collect()]
+    assert 20 < len(fresh) < 60
+    assert models.typical[0] == pytest.approx(np.median(models.score(pa.array(fresh))[0]))
+
+
 @pytest.mark.parametrize("operator", [exact_copies, round_trip, pack_documents, remove_repeats, near_duplicates,
                                       personal_data_report, sanitize])
 def test_empty_tables(spark, operator):

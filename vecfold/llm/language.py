@@ -198,15 +198,18 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     def measure(batches):
         for batch in batches:
             entropy, letters = out.score(batch.column(1))
+            fits = batch.column(2).to_numpy(zero_copy_only=False)
             index = np.array([out.names.index(x) if x in out.names else -1 for x in batch.column(0).to_pylist()])
             keep = np.flatnonzero((letters > 0) & (index >= 0))
             yield pa.RecordBatch.from_arrays([pa.array(index[keep]), pa.array(entropy[keep, index[keep]]),
-                                              pa.array(letters[keep])], names=["lang", "entropy", "letters"])
+                                              pa.array(letters[keep]), pa.array(fits[keep])],
+                                             names=["lang", "entropy", "letters", "fits"])
 
-    seen = {r["lang"]: r for r in sample.select("lang", "text").mapInArrow(measure, "lang long, entropy double, letters double")
-            .groupBy("lang").agg(F.median("entropy").alias("typical"),
+    # a model finds its own texts too likely: they count only where a language has no others
+    measured = sample.select("lang", "text", "fits").mapInArrow(measure, "lang long, entropy double, letters double, fits boolean")
+    seen = {r["lang"]: r for r in measured.groupBy("lang", "fits").agg(F.median("entropy").alias("typical"),
                                  F.percentile_approx("entropy", 0.9).alias("high"),
-                                 F.avg("letters").alias("letters")).collect()}
+                                 F.avg("letters").alias("letters")).orderBy(F.desc("fits")).collect()}
     out.typical = np.array([seen[i]["typical"] if i in seen else 10.0 for i in range(len(out.names))])
     out.spread = np.array([max(1.0, (seen[i]["high"] - seen[i]["typical"]) * seen[i]["letters"] ** 0.5) if i in seen else 1.0
                            for i in range(len(out.names))])
