@@ -10,6 +10,7 @@ from .exact import exact_copies
 from .hilbert import nearest_neighbours
 from .jaccard import near_duplicates
 from .language import fit_languages, held_out, predict_languages
+from .mixing import mix_sources
 from .packing import pack_documents
 from .repeats import remove_repeats
 from .sanitize import personal_data_report
@@ -60,3 +61,9 @@ def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """How much of every document repeats passages of earlier ones."""
     return remove_repeats(_documents(spark, tables))
+
+
+def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
+    """How often a mix of all sources by weight takes every document, in words."""
+    taken = (F.col("size") * F.size("turns")).alias("taken")
+    return mix_sources(_documents(spark, tables)).select("doc_id", "size", "source_size", "target", taken)
