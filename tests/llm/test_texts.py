@@ -218,3 +218,26 @@ def test_rejection_limit_comes_from_texts_the_model_has_not_seen(spark):
                                       personal_data_report, sanitize])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_words_are_told_apart_by_their_bytes(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    # these two words have the same polynomial hash modulo 2**64, whatever its base
+    word = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    other = word.translate({97: 98, 98: 97})
+    rnd = random.Random(8)
+    long = "".join(rnd.choices("abcdefghij", k=300_000))
+    texts = [word, other, f"{word} {other}", long, f"{long} end {long[:400]}", "é" * 700]
+    library = tokenizers.Tokenizer.from_file(default_tokenizer())
+    rows = by_id(round_trip(frame(spark, texts).coalesce(1), with_ids=True))
+    for i, text in enumerate(texts):
+        row = rows[i * 3 - 5]
+        assert row["decoded"] == text and row["ids"] == library.encode(text, add_special_tokens=False).ids
+
+
+def test_no_labelled_text_means_no_language(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "", "en")], "doc_id long, text string, lang string")
+    for rows in (docs, docs.limit(0)):
+        models = fit_languages(rows)
+        assert {r["lang_pred"] for r in predict_languages(docs, models).collect()} == {"und"}
+        assert keep_known_languages(docs, models).count() == 0

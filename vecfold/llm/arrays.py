@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +57,24 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
+def tidy(task: Callable) -> Callable:
+    """Make a task over Arrow batches give back its memory when it ends.
+
+    Python workers outlive their tasks.  What the C library keeps of freed arrays
+    would otherwise add up over the stages of a job, next to the executor's heap.
+    """
+    @wraps(task)
+    def run(batches):
+        try:
+            yield from task(batches)
+        finally:
+            _powers.clear()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)      # absent outside glibc
+            if trim:
+                trim(0)
+    return run
+
+
 def prefix_sums(data: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
     """Running polynomial sums of ``data``, from which :func:`span_hashes` hashes any span."""
     up, _ = _power_tables(len(data) + 1)

@@ -20,7 +20,7 @@ import json
 import os
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,11 +28,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .arrays import HashTable, prefix_sums, ragged, row_chunks, span_hashes, text_bytes
+from .arrays import HashTable, prefix_sums, ragged, row_chunks, span_hashes, text_bytes, tidy
 
 LETTER, NUMBER, SPACE, OTHER = range(4)
-NEVER = np.int64(1) << 40
+NEVER = 1 << 40
 CACHED_WORDS = 1_500_000     # words whose tokens a task remembers before it starts afresh
+LONG_WORD = 256              # bytes from which a word is encoded on its own
 
 
 def byte_symbols() -> dict[str, int]:
@@ -99,8 +100,60 @@ class Automaton:
             u, v = np.where(built_u >= built_v, self.leaves[u], u), np.where(built_v >= built_u, self.enters[v], v)
         return out
 
+    def _single_arcs(self) -> Callable[[int, int], bool]:
+        """:meth:`has_arc` for one pair of tokens at a time."""
+        used = self.removed.rows >= 0
+        removed = dict(zip(self.removed.keys[used].tolist(), self.removed.rows[used].tolist(), strict=True))
+        built, enters, leaves = self.built.tolist(), self.enters.tolist(), self.leaves.tolist()
+
+        def has_arc(u, v):
+            until = NEVER
+            while True:
+                if removed.get(u << 32 | v, until) < until:
+                    return False
+                built_u, built_v = built[u], built[v]
+                if built_u < 0 and built_v < 0:
+                    return True
+                until = max(built_u, built_v) + (built_v > built_u)
+                u, v = leaves[u] if built_u >= built_v else u, enters[v] if built_v >= built_u else v
+        return has_arc
+
     def encode_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all words (``data`` cut at ``offsets``) and the number of each word's."""
+        sizes = np.diff(offsets)
+        long = np.flatnonzero(sizes >= LONG_WORD)
+        if not len(long):
+            return self._encode_short(data, offsets)
+        # short words go side by side, one byte of each at a time; long ones one after another
+        sizes[long] = 0
+        ids, counts = self._encode_short(data[ragged(offsets[:-1], sizes)], np.concatenate([[0], np.cumsum(sizes)]))
+        has_arc = self._single_arcs()
+        alone = [self.encode_long(data[offsets[i]:offsets[i + 1]].tobytes(), has_arc) for i in long]
+        places = np.repeat(np.cumsum(counts)[long], [len(x) for x in alone])
+        counts[long] = [len(x) for x in alone]
+        return np.insert(ids, places, np.concatenate(alone)), counts
+
+    def encode_long(self, word: bytes, has_arc: Callable[[int, int], bool]) -> np.ndarray:
+        """Tokens of one word, in time proportional to its length."""
+        steps, token_at, lengths, inner = self.steps.data, self.token_at.data, self.lengths.data, self.inner
+        state = [-1] * (len(word) + 1)          # last token of the accepted sequence that ends at each byte
+        for at in range(len(word)):
+            before, node, end = state[at], 0, at
+            while 0 <= node < inner and end < len(word):
+                node = steps[node * 256 + word[end]]
+                end += 1
+                token = token_at[node] if node >= 0 else -1
+                if token >= 0 and (before < 0 or has_arc(before, token)):
+                    state[end] = token
+        out, at = [], len(word)
+        while at:
+            if state[at] < 0:
+                raise ValueError("the vocabulary cannot spell every byte")
+            out.append(state[at])
+            at -= lengths[state[at]]
+        return np.array(out[::-1], np.int32)
+
+    def _encode_short(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.diff(offsets)
         n_words = len(sizes)
         word = np.repeat(np.arange(n_words, dtype=np.int32), sizes)
@@ -243,26 +296,33 @@ class Encoder:
 
     def _forget(self) -> None:
         self.table, self.words = HashTable(1 << 20), 0
+        # of each word known: its tokens and its bytes, one after another, and where they begin
         self.tokens, self.begin, self.count = np.zeros(1 << 20, np.int32), np.zeros(1 << 20, np.int64), np.zeros(1 << 20, np.int32)
-        self.used = 0
-
-    def _learn(self, hashes, data, starts, ends) -> None:
-        hashes, first = np.unique(hashes, return_index=True)
-        sizes = (ends - starts)[first]
+        self.bytes, self.spelled, self.size = np.zeros(1 << 22, np.uint8), np.zeros(1 << 20, np.int64), np.zeros(1 << 20, np.int32)
+        self.used = self.written = 0
+
+    def _append(self, name: str, at: int, values: np.ndarray) -> None:
+        """Write ``values`` into a growing array from place ``at`` on."""
+        old = getattr(self, name)
+        if at + len(values) > len(old):
+            new = np.zeros(max(2 * len(old), at + len(values)), old.dtype)
+            new[:at] = old[:at]
+            setattr(self, name, new)
+        getattr(self, name)[at:at + len(values)] = values
+
+    def _learn(self, data, starts, ends) -> np.ndarray:
+        """Encode words and remember them; returns their rows."""
+        sizes = ends - starts
         offsets = np.concatenate([[0], np.cumsum(sizes)])
-        ids, counts = self.automaton.encode_words(data[ragged(starts[first], sizes)], offsets)
-        while self.used + len(ids) > len(self.tokens):
-            self.tokens = np.concatenate([self.tokens, np.zeros_like(self.tokens)])
-        while self.words + len(first) > len(self.begin):
-            self.begin = np.concatenate([self.begin, np.zeros_like(self.begin)])
-            self.count = np.concatenate([self.count, np.zeros_like(self.count)])
-        rows = np.arange(self.words, self.words + len(first))
-        self.tokens[self.used:self.used + len(ids)] = ids
-        self.begin[rows] = self.used + np.cumsum(counts) - counts
-        self.count[rows] = counts
-        self.table.add(hashes, rows)
-        self.words += len(first)
-        self.used += len(ids)
+        spelled = data[ragged(starts, sizes)]
+        ids, counts = self.automaton.encode_words(spelled, offsets)
+        for name, at, values in (("tokens", self.used, ids), ("bytes", self.written, spelled), ("count", self.words, counts),
+                                 ("size", self.words, sizes), ("begin", self.words, self.used + np.cumsum(counts) - counts),
+                                 ("spelled", self.words, self.written + offsets[:-1])):
+            self._append(name, at, values)
+        rows = np.arange(self.words, self.words + len(sizes))
+        self.words, self.used, self.written = self.words + len(sizes), self.used + len(ids), self.written + len(spelled)
+        return rows
 
     def _plain(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts = word_starts(data, offsets)
@@ -273,8 +333,18 @@ class Encoder:
         rows = self.table.find(hashes)
         new = rows < 0
         if new.any():
-            self._learn(hashes[new], data, starts[new], ends[new])
+            fresh, first = np.unique(hashes[new], return_index=True)
+            self.table.add(fresh, self._learn(data, starts[new][first], ends[new][first]))
             rows[new] = self.table.find(hashes[new])
+        # a hash only finds a word; its bytes decide whether it is the same one
+        other = self.size[rows] != ends - starts
+        same = np.flatnonzero(~other)
+        sizes = (ends - starts)[same]
+        differs = self.bytes[ragged(self.spelled[rows[same]], sizes)] != (data if len(same) == len(rows) else data[ragged(starts[same], sizes)])
+        if differs.any():
+            other[same[np.searchsorted(np.cumsum(sizes), np.flatnonzero(differs), side="right")]] = True
+        if other.any():
+            rows[other] = self._learn(data, starts[other], ends[other])
         counts = self.count[rows]
         ids = self.tokens[ragged(self.begin[rows], counts)]
         per_text = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, offsets)]
@@ -315,15 +385,12 @@ class Encoder:
         return ids, token_at[:len(offsets)] + np.searchsorted(at, offsets)
 
 
-_encoders: dict[str, Encoder] = {}
-
-
-def encoder(path: str) -> Encoder:
-    """The encoder of this Python process for a tokenizer file."""
-    if path not in _encoders:
-        _encoders.clear()
-        _encoders[path] = Encoder(path)
-    return _encoders[path]
+def with_encoder(path: str, task: Callable) -> Callable:
+    """``task(encoder, batches)`` as a task over Arrow batches; the encoder's tables go when it ends."""
+    def run(batches):
+        yield from task(Encoder(path), batches)
+        load_automaton.cache_clear()
+    return tidy(run)
 
 
 def default_tokenizer() -> str:
@@ -338,7 +405,7 @@ def round_trip(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Returns ``id_col, n_tokens, ids_sha256, decoded_sha256``; with ``with_ids``
     also ``ids`` and the ``decoded`` text.  The digests are of the ids as
     little-endian unsigned 32-bit integers and of the decoded UTF-8 text.  Null
-    and empty texts have no tokens.  Ids and other columns are not interpreted.
+    and empty texts have no tokens; words of any length are encoded whole.  Ids and other columns are not interpreted.
     """
     path = tokenizer or default_tokenizer()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -346,8 +413,7 @@ def round_trip(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     if with_ids:
         schema += ", ids array<int>, decoded string"
 
-    def run(batches):
-        enc = encoder(path)
+    def run(enc, batches):
         for batch in batches:
             out = []
             for ids, ends in enc.encode(batch.column(1)):
@@ -363,4 +429,4 @@ def round_trip(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 [batch.column(0), *[pa.array(x, k) for x, k in zip(columns, kinds, strict=False)]],
                 names=[x.split()[0] for x in schema.split(", ")])
 
-    return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
+    return rows.mapInArrow(with_encoder(path, run), schema).withColumnRenamed("id", id_col)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..session import materialize
-from .arrays import mix, prefix_sums, ragged, row_chunks, span_hashes, text_bytes
+from .arrays import mix, prefix_sums, ragged, row_chunks, span_hashes, text_bytes, tidy
 from .bpe import LETTER, NUMBER, byte_classes
 
 WORDS = 5
@@ -108,7 +108,7 @@ def _sets(rows: DataFrame) -> DataFrame:
                     pa.array([short[i:j].tobytes() for i, j in zip(ends[:-1], ends[1:], strict=True)], pa.binary()),
                 ], names=["id", "whole", "bands", "signature", "shingles"])
 
-    return rows.mapInArrow(run, "id long, whole long, bands array<long>, signature binary, shingles binary")
+    return rows.mapInArrow(tidy(run), "id long, whole long, bands array<long>, signature binary, shingles binary")
 
 
 def components(links: DataFrame) -> DataFrame:

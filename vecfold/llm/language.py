@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .arrays import mix, prefix_sums, ragged, row_chunks, span_hashes, text_bytes
+from .arrays import mix, prefix_sums, ragged, row_chunks, span_hashes, text_bytes, tidy
 
 ORDER = 4                    # letters in the longest sequence counted
 DISCOUNT = 0.75
@@ -95,7 +95,7 @@ class LanguageModels:
         # a letter that no text of the sample had
         self.unseen = np.array([m[0]["left"][0] - np.log(len(m[0]["gram"]) + ALPHABET) for m in models])
         self.orders = []
-        for n in range(ORDER):
+        for n in range(ORDER if models else 0):
             levels = [m[n] for m in models]
             gram, first = np.unique(np.concatenate([x["gram"] for x in levels]), return_index=True)
             context, suffix = (np.concatenate([x[k] for x in levels])[first] for k in ("context", "suffix"))
@@ -151,6 +151,8 @@ class LanguageModels:
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, confidence and acceptance of each text."""
+        if not self.names:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
         entropy, letters = self.score(texts)
         best = entropy.argmin(axis=1)
         gap = entropy - entropy.min(axis=1, keepdims=True)
@@ -167,11 +169,12 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Rows without a language or a text are left out.  Spark counts the sample's
     words and fits the languages side by side; only the models come to the driver.
+    Without any labelled text the models know no language and accept nothing.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     sizes = {r[0]: r[1] for r in rows.groupBy(lang_col).count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn a language from")
+        return LanguageModels([], [])
     draw = F.pmod(F.xxhash64(F.lit("draw"), id_col), F.lit(1_000_000)) / 1_000_000
     share = F.lit(None).cast("double")
     for name, n in sizes.items():
@@ -191,9 +194,9 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     # one task fits one language; a model takes a few MB
     models = sorted(words.groupBy("lang").applyInArrow(fit, "lang string, model binary").collect())
     names, fitted = [r["lang"] for r in models], [pickle.loads(r["model"]) for r in models]
-    if not names:
-        raise ValueError("no labelled text with a letter to learn a language from")
     out = LanguageModels(names, fitted)
+    if not names:
+        return out
 
     def measure(batches):
         for batch in batches:
@@ -206,7 +209,7 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
                                              names=["lang", "entropy", "letters", "fits"])
 
     # a model finds its own texts too likely: they count only where a language has no others
-    measured = sample.select("lang", "text", "fits").mapInArrow(measure, "lang long, entropy double, letters double, fits boolean")
+    measured = sample.select("lang", "text", "fits").mapInArrow(tidy(measure), "lang long, entropy double, letters double, fits boolean")
     seen = {r["lang"]: r for r in measured.groupBy("lang", "fits").agg(F.median("entropy").alias("typical"),
                                  F.percentile_approx("entropy", 0.9).alias("high"),
                                  F.avg("letters").alias("letters")).orderBy(F.desc("fits")).collect()}
@@ -232,7 +235,7 @@ def predict_languages(docs: DataFrame, models: LanguageModels, id_col: str = "do
                 names=["id", "lang_pred", "score", "accepted"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "id long, lang_pred string, score double, accepted boolean").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(tidy(run), "id long, lang_pred string, score double, accepted boolean").withColumnRenamed("id", id_col)
 
 
 def held_out(id_col: str = "doc_id"):
@@ -249,4 +252,4 @@ def keep_known_languages(docs: DataFrame, models: LanguageModels, text_col: str
         for batch in batches:
             yield batch.filter(pa.array(shared.value.predict(batch.column(at))[2], pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(tidy(run), docs.schema)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..session import materialize
-from .bpe import default_tokenizer, encoder
+from .bpe import default_tokenizer, with_encoder
 
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
@@ -85,8 +85,7 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     path = tokenizer or default_tokenizer()
 
-    def run(batches):
-        enc = encoder(path)
+    def run(enc, batches):
         for batch in batches:
             number, columns, row = batch.column(0).to_pylist(), ([], [], [], [], []), 0
             for ids, ends in enc.encode(batch.column(1)):
@@ -103,7 +102,7 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                                              names=["id", "piece", "start", "length", "ids_crc32"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "id long, piece long, start long, length long, ids_crc32 long")
+    return rows.mapInArrow(with_encoder(path, run), "id long, piece long, start long, length long, ids_crc32 long")
 
 
 def place_pieces(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS, documents: int | None = None,
