@@ -3,8 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from vecfold.plans import knn as K
+from vecfold.plans.cells import build_cell_index
 from vecfold.plans.tables import Tables
 
 
@@ -36,17 +38,44 @@ def test_pruned_equals_blocked_with_many_ties(spark, ties):
         assert rows(a) == rows(b)
 
 
-def test_given_centres_are_used(spark):
-    rnd = random.Random(11)
-    train = spark.createDataFrame([(i, [float(rnd.randint(0, 9))], 1 + i % 2) for i in range(500)],
-                                  "id bigint, features array<double>, label int").persist()
-    q = spark.createDataFrame([(1000 + i, [float(i % 10)]) for i in range(20)], "id bigint, features array<double>")
-    calls = []
+def grid(spark, rows, seed=11):
+    rnd = random.Random(seed)
+    return spark.createDataFrame([(i, [float(rnd.randint(0, 99)), float(rnd.randint(0, 99))], 1 + i % 2) for i in range(rows)],
+                                 "id bigint, features array<double>, label int").persist()
 
-    def fit(tr):
+
+def test_an_index_serves_many_searches(spark):
+    train, calls = grid(spark, 500), []
+
+    def build(tr):
         calls.append(1)
-        return [[1.0], [5.0], [8.0]]
+        return build_cell_index(tr, 9)
 
-    a = K.neighbors(q, train, 3, "keep", strategy="pruned", centers=fit)
-    b = K.neighbors(q, train, 3, "keep", strategy="blocked")
+    q = train.where("id % 9 = 0").select("id", "features")
+    a = K.neighbors(q, train, 3, "keep", strategy="pruned", index=build, exclude_self=True)
+    b = K.neighbors(q, train, 3, "keep", strategy="blocked", exclude_self=True)
     assert rows(a) == rows(b) and calls == [1]
+
+
+def test_more_cells_mean_fewer_comparisons(spark):
+    train = grid(spark, 4000)
+    queries = train.where("id % 40 = 0").select("id", "features")
+    # with each query's true distance to its third neighbour as the limit
+    far = K.neighbors(queries, train, 3, strategy="blocked").groupBy("query_id").agg(F.max("dist2").alias("limit"))
+    bounded = queries.join(far.withColumnRenamed("query_id", "id"), "id")
+    compared = []
+    for cells in (1, 16, 256, 1500):
+        index = build_cell_index(train, cells)
+        assert index.rows.count() == 4000 and index.cells.agg(F.sum("n")).first()[0] == 4000
+        reached = index.reachable_cells(bounded).withColumnRenamed("id", "query").withColumnRenamed("cell", "id")
+        compared.append(reached.join(index.cells.select("id", "n"), "id").agg(F.sum("n")).first()[0] / 100)
+    assert compared[0] == 4000
+    assert compared == sorted(compared, reverse=True) and compared[-1] < 40
+
+
+def test_fewer_rows_than_neighbours_and_an_empty_table(spark):
+    train = grid(spark, 4)
+    q = spark.createDataFrame([(9, [1.0, 2.0]), (10, [1e9, -1e9])], "id bigint, features array<double>")
+    for t in (train, train.limit(0)):
+        a, b = (K.neighbors(q, t, 5, strategy=s) for s in ("pruned", "blocked"))
+        assert rows(a) == rows(b)

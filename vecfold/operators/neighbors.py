@@ -35,7 +35,7 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,7 +81,8 @@ def rows_and_width(df: DataFrame, col: str = "features") -> tuple[int, int | Non
     return int(row["n"]), (None if row["lo"] is None else int(row["lo"]))
 
 
-def _flat(df: DataFrame, dim: int, label: bool) -> list:
+def flat_columns(dim: int, label: bool) -> list:
+    """``id``, ``label`` (null without one) and each vector element as a column of its own."""
     cols = [F.col("id").cast("long").alias("id")]
     cols.append(F.col("label").cast("int").alias("label") if label else F.lit(None).cast("int").alias("label"))
     cols += [F.col("features").getItem(i).cast("double").alias(f"x{i}") for i in range(dim)]
@@ -108,7 +109,8 @@ def plan_blocks(n_queries: int, n_train: int, parallelism: int,
     return bq, bt
 
 
-def _block_topk_fn(k: int, rule: str, exclude_self: bool, dim: int):
+def block_topk(k: int, rule: str, exclude_self: bool, dim: int):
+    """Task that compares one block of queries with one of training rows and keeps each query's best."""
     xcols = [f"x{i}" for i in range(dim)]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -219,69 +221,18 @@ def partial_topk(queries: DataFrame, train: DataFrame, k: int, rule: str = "keep
         dim = wq if wq is not None else (wt or 0)
     bq, bt = plan_blocks(nq, nt, default_parallelism(spark), query_block_rows, train_block_rows)
     groups = bq * bt
-    q = (queries.select(*_flat(queries, dim, False),
+    q = (queries.select(*flat_columns(dim, False),
                         F.explode(F.sequence(F.lit(0), F.lit(bt - 1)).cast("array<long>")).alias("_tb"))
          .withColumn("_role", F.lit(0).cast("byte"))
          .withColumn("_g", F.pmod(F.xxhash64("id", F.lit(17)), F.lit(bq)) * bt + F.col("_tb"))
          .drop("_tb"))
-    t = (train.select(*_flat(train, dim, True),
+    t = (train.select(*flat_columns(dim, True),
                       F.explode(F.sequence(F.lit(0), F.lit(bq - 1)).cast("array<long>")).alias("_qb"))
          .withColumn("_role", F.lit(1).cast("byte"))
          .withColumn("_g", F.col("_qb") * bt + F.pmod(F.xxhash64("id", F.lit(29)), F.lit(bt)))
          .drop("_qb"))
     both = q.unionByName(t).repartitionByRange(groups, "_g")
-    return both.groupBy("_g").applyInPandas(_block_topk_fn(k, rule, exclude_self, dim), NEIGHBOR_SCHEMA)
-
-
-def partial_topk_by_cell(queries: DataFrame, train: DataFrame, k: int, rule: str = "keep",
-                         exclude_self: bool = False, dim: int | None = None, query_block_rows: int = 2_000,
-                         train_block_rows: int = 20_000) -> DataFrame:
-    """Block-local top-k where queries only meet training rows of the same cell.
-
-    Both sides carry an integer ``cell`` column (a query may appear in several
-    cells).  Each cell is cut into its own blocks, sized from per-cell counts
-    (one row per cell reaches the driver), so a cell holding a third of the
-    training rows is spread over as many tasks as its size needs.
-    """
-    if dim is None:
-        dim = vector_width(train.select("id", "features"))
-    qc = {int(r["cell"]): int(r["n"]) for r in queries.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
-    tc = {int(r["cell"]): int(r["n"]) for r in train.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).collect()}
-    cells = sorted(set(qc) & set(tc))
-    if not cells:
-        return queries.sparkSession.createDataFrame([], NEIGHBOR_SCHEMA)
-    par = default_parallelism(queries.sparkSession)
-    plan, offset = {}, 0
-    for c in cells:
-        bq, bt = plan_blocks(qc[c], tc[c], max(1, par // len(cells)), query_block_rows, train_block_rows)
-        plan[c] = (offset, bq, bt)
-        offset += bq * bt
-    cell_arr = F.array(*[F.lit(c) for c in cells])
-    pos = F.array_position(cell_arr, F.col("cell")).cast("int")
-
-    def lookup(values):
-        return F.element_at(F.array(*[F.lit(int(v)) for v in values]), pos)
-
-    off = lookup([plan[c][0] for c in cells])
-    bq = lookup([plan[c][1] for c in cells])
-    bt = lookup([plan[c][2] for c in cells])
-    known = F.col("cell").isin(cells)
-    q = (queries.where(known).withColumn("_off", off).withColumn("_bq", bq).withColumn("_bt", bt)
-         .select(*_flat(queries, dim, False), "_off", "_bq", "_bt",
-                 F.explode(F.sequence(F.lit(0), F.col("_bt") - 1)).alias("_tb"))
-         .withColumn("_role", F.lit(0).cast("byte"))
-         .withColumn("_g", (F.col("_off") + F.pmod(F.xxhash64("id", F.lit(17)), F.col("_bq")) * F.col("_bt")
-                            + F.col("_tb")).cast("long"))
-         .drop("_off", "_bq", "_bt", "_tb"))
-    t = (train.where(known).withColumn("_off", off).withColumn("_bq", bq).withColumn("_bt", bt)
-         .select(*_flat(train, dim, True), "_off", "_bq", "_bt",
-                 F.explode(F.sequence(F.lit(0), F.col("_bq") - 1)).alias("_qb"))
-         .withColumn("_role", F.lit(1).cast("byte"))
-         .withColumn("_g", (F.col("_off") + F.col("_qb") * F.col("_bt")
-                            + F.pmod(F.xxhash64("id", F.lit(29)), F.col("_bt"))).cast("long"))
-         .drop("_off", "_bq", "_bt", "_qb"))
-    both = q.unionByName(t).repartitionByRange(offset, "_g")
-    return both.groupBy("_g").applyInPandas(_block_topk_fn(k, rule, exclude_self, dim), NEIGHBOR_SCHEMA)
+    return both.groupBy("_g").applyInPandas(block_topk(k, rule, exclude_self, dim), NEIGHBOR_SCHEMA)
 
 
 def merge_topk(partial: DataFrame, k: int, rule: str = "keep") -> DataFrame:
@@ -348,83 +299,3 @@ def nearest_neighbors(train: DataFrame, vector, k: int = 3) -> DataFrame:
     top = scored.orderBy("dist2", "neighbor_id").limit(k)
     w = Window.orderBy("dist2", "neighbor_id")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "neighbor_id", "label", "dist2")
-
-
-def _cell_kernel(centers: list, dim: int, with_all: bool):
-    cs = np.array(centers, dtype=np.float64)
-    xcols = [f"x{j}" for j in range(dim)]
-
-    def run(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            X = pdf[xcols].to_numpy(dtype=np.float64)
-            d = np.zeros((len(X), len(cs)), dtype=np.float64)
-            for j in range(dim):
-                diff = X[:, j, None] - cs[None, :, j]
-                d += diff * diff
-            out = pd.DataFrame({"id": pdf["id"].to_numpy(dtype=np.int64),
-                                "cell": np.argmin(d, axis=1).astype(np.int32)})
-            out["cell_d2"] = d[np.arange(len(X)), out["cell"].to_numpy()]
-            if with_all:
-                out["all_d2"] = list(d)
-            yield out
-
-    return run
-
-
-def assign_cells(df: DataFrame, centers: list, dim: int, with_all: bool = False) -> DataFrame:
-    """``id, cell, cell_d2[, all_d2]``: nearest coarse centre of every row (and
-    the squared distances to all centres), computed per Arrow batch."""
-    schema = "id bigint, cell int, cell_d2 double" + (", all_d2 array<double>" if with_all else "")
-    flat = df.select(F.col("id").cast("long").alias("id"),
-                     *[F.col("features").getItem(j).cast("double").alias(f"x{j}") for j in range(dim)])
-    return flat.mapInPandas(_cell_kernel(centers, dim, with_all), schema)
-
-
-def pruned_topk(queries: DataFrame, train: DataFrame, k: int, rule: str, centers: list, probes: int = 2,
-                exclude_self: bool = False, **block_opts) -> DataFrame:
-    """Exact top-k per query (``rule`` as in :func:`partial_topk`) that skips
-    training cells which cannot hold a neighbour.
-
-    Training rows are filed under their nearest coarse centre; each cell's
-    radius R is the largest distance of its rows to the centre.  A first pass
-    searches every query's ``probes`` nearest cells and gives an upper bound
-    ``r`` on its k-th kept distance.  By the triangle inequality a row of cell
-    c is at least ``max(0, |q - c| - R)`` away, so the second pass searches only
-    the other cells whose bound squared is at most ``r`` (equal bounds are kept,
-    so equidistant rows are never lost).  The bound is shrunk by a relative
-    1e-9 to absorb rounding.  The result equals the all-pairs search.
-    """
-    spark = queries.sparkSession
-    dim = len(centers[0])
-    tc = assign_cells(train, centers, dim).persist(StorageLevel.MEMORY_AND_DISK)
-    radius = {int(r["cell"]): math.sqrt(r["r2"]) for r in
-              tc.groupBy("cell").agg(F.max("cell_d2").alias("r2")).collect()}
-    tr = train.join(tc.select("id", "cell"), "id")
-    qc = assign_cells(queries, centers, dim, with_all=True).persist(StorageLevel.MEMORY_AND_DISK)
-    order = F.array_sort(F.arrays_zip(F.col("all_d2").alias("d2"),
-                                      F.sequence(F.lit(0), F.size("all_d2") - 1).alias("c")))
-    first = qc.select("id", F.explode(F.slice(order, 1, probes)).alias("_p")).select(
-        "id", F.col("_p.c").cast("int").alias("cell"))
-    q1 = first.join(queries.select("id", "features"), "id")
-    part1 = partial_topk_by_cell(q1, tr, k, rule, exclude_self, dim=dim, **block_opts).persist(StorageLevel.MEMORY_AND_DISK)
-    # k distinct distances reach at least as far as k rows
-    kept = merge_topk(part1, k, "keep" if rule == "keep" else "distinct")
-    bound = kept.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n"), F.max("dist2").alias("_r"))
-    r = F.when(F.col("_n") >= k, F.col("_r")).otherwise(F.lit(float("inf")))
-    rad = F.array(*[F.lit(float(radius.get(c, 0.0))) for c in range(len(centers))])
-    present = F.array(*[F.lit(c in radius) for c in range(len(centers))])
-    probed = F.slice(order, 1, probes).getField("c")
-    lb = lambda d2, c: F.pow(F.greatest(F.sqrt(d2) - F.element_at(rad, c + 1), F.lit(0.0)), 2) * F.lit(1 - 1e-9)
-    cand = (qc.join(bound.withColumnRenamed("query_id", "id"), "id", "left")
-            .withColumn("_r", F.coalesce(r, F.lit(float("inf"))))
-            .select("id", F.explode(F.filter(
-                F.transform(F.sequence(F.lit(0), F.size("all_d2") - 1),
-                            lambda c: F.struct(c.alias("c"), lb(F.element_at("all_d2", c + 1), c).alias("lb"))),
-                lambda s: F.element_at(present, s["c"] + 1) & ~F.array_contains(probed, s["c"])
-                & (s["lb"] <= F.col("_r")))).alias("_s"))
-            .select("id", F.col("_s.c").cast("int").alias("cell")))
-    q2 = cand.join(queries.select("id", "features"), "id")
-    part2 = partial_topk_by_cell(q2, tr, k, rule, exclude_self, dim=dim, **block_opts)
-    return part1.unionByName(part2)

@@ -13,67 +13,41 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.distance import sample_key
-from ..operators.neighbors import (assign_cells, merge_topk, partial_topk, partial_topk_by_cell, pruned_topk,
-                                   rows_and_width)
+from ..operators.neighbors import merge_topk, partial_topk, rows_and_width
 from ..operators.votes import accuracy, attach_predictions, majority_vote, vote_counts
+from .cells import build_cell_index
 
 
 def _persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def coarse_centers(train: DataFrame, cells: int | None = None, sample_per_cell: int = 40, seed: int = 13,
-                   steps: int = 5) -> list:
-    """Coarse centres for cell-based search: Lloyd steps over a seeded sample
-    of ``cells * sample_per_cell`` training rows (by default about a quarter of
-    the square root of the training size, at most 1,024 cells).  Only the
-    bounded sample and the centres are involved, never the whole table."""
-    import math
-
-    from .kmeans import refine_centers
-
-    nt = train.count()
-    if cells is None:
-        cells = max(1, min(1024, int(math.sqrt(max(nt, 1)) / 4)))
-    sample = sample_rows(train.select("id", "features"), cells * sample_per_cell, seed=seed).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        first = [[float(x) for x in r["features"]] for r in
-                 sample.orderBy(sample_key(seed, 1, "id"), "id").limit(cells).select("features").collect()]
-        if not first:
-            return []
-        centers, _, _ = refine_centers(sample, list(enumerate(first)), iterations=steps)
-    finally:
-        sample.unpersist()
-    return [c for _, c in centers]
-
-
 # Above this many (query, training row) pairs the cell-pruned search is used
 # by default: below it, comparing all pairs in NumPy blocks is cheaper than
-# fitting cells and running two passes.
+# building an index and running two passes.
 PRUNE_ABOVE_PAIRS = 10_000_000_000
 
 
 def neighbors(queries: DataFrame, train: DataFrame, k: int = 3, ties: str = "keep", strategy: str = "auto",
-              exclude_self: bool = False, cells: int | None = None, centers=None, **opts) -> DataFrame:
+              exclude_self: bool = False, cells: int | None = None, index=None, **opts) -> DataFrame:
     """Neighbours by rule: ``ties="keep"`` (equidistant rows each take a slot,
     lower id first) or ``ties="distinct"`` (one row, the highest id, per distance).
 
     ``strategy="blocked"`` compares every query with every training row;
     ``strategy="pruned"`` skips training cells that provably hold no neighbour
-    (:func:`vecfold.operators.neighbors.pruned_topk`); ``"auto"`` picks the
-    pruned search when the pair count exceeds :data:`PRUNE_ABOVE_PAIRS`.  All
-    are exact.  ``centers`` gives the pruned search's coarse centres (a list,
-    or a function of the training table) so repeated searches against the same
-    training table fit them once.
+    (:mod:`vecfold.plans.cells`); ``"auto"`` picks the pruned search when the
+    pair count exceeds :data:`PRUNE_ABOVE_PAIRS`.  All are exact.  ``index`` gives
+    the pruned search its index (or a function of the training table that
+    returns one), so repeated searches of one training table build it once;
+    otherwise it is built with ``cells`` cells.
     """
     if ties not in ("keep", "distinct"):
         raise ValueError("ties must be 'keep' or 'distinct'")
-    return merge_topk(_candidates(queries, train, k, ties, strategy, exclude_self, cells, centers, **opts), k, ties)
+    return merge_topk(_candidates(queries, train, k, ties, strategy, exclude_self, cells, index, **opts), k, ties)
 
 
 def _candidates(queries: DataFrame, train: DataFrame, k: int, rule: str, strategy: str = "auto",
-                exclude_self: bool = False, cells: int | None = None, centers=None, **opts) -> DataFrame:
+                exclude_self: bool = False, cells: int | None = None, index=None, **opts) -> DataFrame:
     """The search of :func:`neighbors` before its last ranking."""
     if strategy not in ("auto", "blocked", "pruned"):
         raise ValueError("strategy must be 'auto', 'blocked' or 'pruned'")
@@ -82,12 +56,12 @@ def _candidates(queries: DataFrame, train: DataFrame, k: int, rule: str, strateg
         sizes = (rows_and_width(queries), rows_and_width(train))
         strategy = "pruned" if sizes[0][0] * sizes[1][0] > PRUNE_ABOVE_PAIRS else "blocked"
     if strategy == "pruned":
-        if callable(centers):
-            centers = centers(train)
-        elif centers is None:
-            centers = coarse_centers(train, cells)
-        if centers:
-            return pruned_topk(queries, train, k, rule, centers, exclude_self=exclude_self, **opts)
+        if index is None:
+            index = build_cell_index(train, cells)
+        elif callable(index):
+            index = index(train)
+        if index:
+            return index.search(queries, k, rule, exclude_self, **opts)
     return partial_topk(queries, train, k, rule, exclude_self=exclude_self, sizes=sizes, **opts)
 
 
@@ -251,32 +225,19 @@ def approximate_accuracy(test: DataFrame, train: DataFrame, k: int = 3, seed: in
 
 
 def approximate_classify(queries: DataFrame, train: DataFrame, k: int = 3, cells: int | None = None,
-                         probes: int = 2, sample_per_cell: int = 40, seed: int = 13, steps: int = 5,
-                         **opts) -> DataFrame:
+                         probes: int = 2, seed: int = 13, **opts) -> DataFrame:
     """Approximate k-NN classification by an inverted-file search.
 
-    Coarse centres are fitted by a few Lloyd steps on a seeded sample of the
-    training rows (``cells`` of them, about a quarter of the square root of
-    the training size by default).  Every training row is filed under its
-    nearest centre and every query searches only its ``probes`` nearest cells,
-    exactly, with the blocked search; votes then follow the keep-ties rule.
-    Work per query drops from all training rows to the rows of a few cells.
+    Every query searches only its ``probes`` nearest cells of the training table's
+    index (:mod:`vecfold.plans.cells`), each of them exactly; votes then follow the
+    keep-ties rule.  Work per query drops from all training rows to those of a few cells.
     """
-    first = coarse_centers(train, cells, sample_per_cell, seed, steps)
-    if not first:
-        return attach_predictions(queries, queries.sparkSession.createDataFrame([], "query_id bigint, prediction int"),
-                                  "label" if "label" in queries.columns else None)
-    dim = len(first[0])
-    tr = train.join(assign_cells(train, first, dim).select("id", "cell"), "id")
-    qc = assign_cells(queries, first, dim, with_all=True)
-    order = F.array_sort(F.arrays_zip(F.col("all_d2").alias("d2"),
-                                      F.sequence(F.lit(0), F.size("all_d2") - 1).alias("c")))
-    q = (qc.select("id", F.explode(F.slice(order, 1, probes)).alias("_p"))
-         .select("id", F.col("_p.c").cast("int").alias("cell"))
-         .join(queries.select("id", "features"), "id"))
-    cand = partial_topk_by_cell(q, tr, k, "keep", **opts)
-    pred = majority_vote(vote_counts(merge_topk(cand, k, "keep")))
-    return attach_predictions(queries, pred, "label" if "label" in queries.columns else None)
+    label = "label" if "label" in queries.columns else None
+    index = build_cell_index(train, cells, seed)
+    if index is None:
+        return attach_predictions(queries, queries.sparkSession.createDataFrame([], "query_id bigint, prediction int"), label)
+    found = index.search(queries, k, probes=probes, only_nearest=True, **opts)
+    return attach_predictions(queries, majority_vote(vote_counts(merge_topk(found, k))), label)
 
 
 __all__ = ["neighbors", "knn_classify", "knn_evaluate", "sample_rows", "accuracy_by_k", "leave_one_out",

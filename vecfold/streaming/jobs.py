@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.clusters import nearest_center
-from ..plans.knn import coarse_centers, knn_classify
+from ..plans.cells import CellIndex, build_cell_index
+from ..plans.knn import knn_classify
 from ..sources import lines as L
 from ..sources.ingest import bad_rows, clean_rows
 from .sinks import VersionedTable, read_batches, run_available, write_batch
@@ -85,13 +86,13 @@ def classify_probe_stream(spark: SparkSession, source: str, out_dir: str, train:
     probes = _source(spark, source, PROBE_SCHEMA)
     once = probes.dropDuplicates(["probe_id"])
     names = names.select(F.col("class_code").cast("int").alias("prediction"), "class_name")
-    fitted: dict = {}
+    built: list[CellIndex | None] = []
 
-    def centers_once(tr: DataFrame) -> list:
-        # Coarse centres for the pruned search, fitted once per stream run.
-        if "c" not in fitted:
-            fitted["c"] = coarse_centers(tr)
-        return fitted["c"]
+    def index_once(tr: DataFrame) -> CellIndex | None:
+        # The pruned search's index is built once per stream run.
+        if not built:
+            built.append(build_cell_index(tr))
+        return built[0]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -100,7 +101,7 @@ def classify_probe_stream(spark: SparkSession, source: str, out_dir: str, train:
                 F.col("probe_id").alias("id"), "device", "sent_at", *L.parse_columns(fmt))
             valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
             pred = knn_classify(valid.select("id", "features"), train, k, "keep", label_col=None,
-                                centers=centers_once)
+                                index=index_once)
             rows = (valid.select(F.col("id").alias("probe_id"), "device", "sent_at")
                     .join(pred.withColumnRenamed("query_id", "probe_id"), "probe_id", "left")
                     .join(F.broadcast(names), "prediction", "left")
