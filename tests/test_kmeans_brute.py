@@ -69,7 +69,7 @@ def local(ids, X, k=5, iterations=3, tol=0.1, seed=1):
     return np.array(centers)
 
 
-def global_history(ids, X, k=5, iterations=3, seed=4123):
+def global_history(ids, X, k=5, iterations=3, seed=4123, first=False):
     centers = np.array([X[smallest(ids, seed, 0)[0]]])
     rows = []
     c = 1
@@ -87,7 +87,7 @@ def global_history(ids, X, k=5, iterations=3, seed=4123):
             centers = new
         if c >= k:
             return rows
-        worst = int(np.argmax(sse))
+        worst = 0 if first else int(np.argmax(sse))
         centers = centers.copy()
         centers[worst] = X[smallest(ids, seed, 2 * c - 1)[0]]
         centers = np.vstack([centers, X[smallest(ids, seed, 2 * c)[0]]])

@@ -41,7 +41,7 @@ def _schema(dim: int, means: bool, extent: bool) -> T.StructType:
     return T.StructType(fields)
 
 
-def _kernel(center_sets: dict, dim: int, means: dict | None, extent: bool, metric: str, within=None):
+def _kernel(center_sets: dict, dim: int, about_mean: bool, extent: bool, metric: str, within=None):
     names = sorted(center_sets)
     if within is not None:
         parent_ids = np.array([c for c, _ in within[0]], dtype=np.int64)
@@ -49,7 +49,6 @@ def _kernel(center_sets: dict, dim: int, means: dict | None, extent: bool, metri
         keep_id = int(within[1])
     ids = {n: np.array([c for c, _ in center_sets[n]], dtype=np.int64) for n in names}
     cs = {n: np.array([v for _, v in center_sets[n]], dtype=np.float64) for n in names}
-    ms = {n: np.array([means[n][int(c)] for c in ids[n]], dtype=np.float64) for n in names} if means else None
     xcols = [f"x{j}" for j in range(dim)]
 
     def run(batches):
@@ -78,11 +77,10 @@ def _kernel(center_sets: dict, dim: int, means: dict | None, extent: bool, metri
                        "sse": np.bincount(a, weights=d[np.arange(len(X)), a], minlength=k)}
                 for j in range(dim):
                     out[f"s{j}"] = np.bincount(a, weights=X[:, j], minlength=k)
-                if ms is not None:
+                if about_mean:
                     e = np.zeros(len(X))
-                    M = ms[name][a]
                     for j in range(dim):
-                        diff = X[:, j] - M[:, j]
+                        diff = X[:, j] - (out[f"s{j}"] / np.maximum(n, 1))[a]
                         e += diff * diff
                     out["sse_mean"] = np.bincount(a, weights=e, minlength=k)
                 if extent:
@@ -99,17 +97,31 @@ def _kernel(center_sets: dict, dim: int, means: dict | None, extent: bool, metri
     return run
 
 
+def _combined(rows: pd.DataFrame) -> pd.DataFrame:
+    """Partial rows added up to one per set and cluster.
+
+    Errors about the partial means become errors about the common mean by what
+    the means lie apart, so nothing is lost to cancellation however far the
+    points are from zero.
+    """
+    keys = ["set_name", "cluster_id"]
+    how = {c: "min" if c.startswith("lo") else "max" if c.startswith("hi") else "sum" for c in rows.columns if c not in keys}
+    total = rows.groupby(keys, as_index=False).agg(how)
+    if "sse_mean" in rows:
+        both = rows.merge(total, on=keys, suffixes=("", "_all"))
+        sums = [c for c in rows.columns if c[0] == "s" and c[1:].isdigit()]
+        both["apart"] = both["n"] * sum((both[c] / both["n"] - both[c + "_all"] / both["n_all"]) ** 2 for c in sums)
+        total["sse_mean"] += both.groupby(keys)["apart"].sum().to_numpy()
+    return total[rows.columns]
+
+
 def _per_task(kernel):
     """Add up the partial rows of all batches of a task, so that each task sends
     at most one row per centre, however many batches it read."""
     def run(batches):
         total = None
         for frame in kernel(batches):
-            if total is not None:
-                how = {c: "min" if c.startswith("lo") else "max" if c.startswith("hi") else "sum"
-                       for c in frame.columns if c not in ("set_name", "cluster_id")}
-                frame = pd.concat([total, frame]).groupby(["set_name", "cluster_id"], as_index=False).agg(how)
-            total = frame
+            total = frame if total is None else _combined(pd.concat([total, frame]))
         if total is not None:
             yield total
 
@@ -121,11 +133,11 @@ def flat(points: DataFrame, dim: int, features: str = "features") -> DataFrame:
     return points.select(*[F.col(features).getItem(j).cast("double").alias(f"x{j}") for j in range(dim)])
 
 
-def assignment_stats(points: DataFrame, center_sets: dict, dim: int, means: dict | None = None,
+def assignment_stats(points: DataFrame, center_sets: dict, dim: int, about_mean: bool = False,
                      extent: bool = False, metric: str = "squared", within=None) -> dict:
     """Per (set, cluster) with points: ``n``, ``sse`` (about the assigned
     centre), ``center`` (mean of the points) and optionally ``sse_mean`` (about
-    the given ``means[set][cluster]``) and ``lo``/``hi`` (per-dimension range).
+    that mean) and ``lo``/``hi`` (per-dimension range), all from one pass.
 
     ``within=(parent_centers, cluster_id)`` restricts the points to those whose
     nearest parent centre is ``cluster_id`` (lowest id on ties), so one
@@ -134,19 +146,19 @@ def assignment_stats(points: DataFrame, center_sets: dict, dim: int, means: dict
     Returns ``{set_name: {cluster_id: stats}}``; only these few rows reach the
     driver.
     """
-    schema = _schema(dim, means is not None, extent)
-    part = flat(points, dim).mapInPandas(_per_task(_kernel(center_sets, dim, means, extent, metric, within)), schema)
+    schema = _schema(dim, about_mean, extent)
+    part = flat(points, dim).mapInPandas(_per_task(_kernel(center_sets, dim, about_mean, extent, metric, within)), schema)
     aggs = [F.sum("n").alias("n"), F.sum("sse").alias("sse")] + [F.sum(f"s{j}").alias(f"s{j}") for j in range(dim)]
-    if means is not None:
-        aggs.append(F.sum("sse_mean").alias("sse_mean"))
     if extent:
         aggs += [F.min(f"lo{j}").alias(f"lo{j}") for j in range(dim)]
         aggs += [F.max(f"hi{j}").alias(f"hi{j}") for j in range(dim)]
     out: dict = {}
-    for r in part.groupBy("set_name", "cluster_id").agg(*aggs).collect():
+    clusters = part.groupBy("set_name", "cluster_id")
+    # a cluster has at most one partial row from each task
+    for r in (clusters.applyInPandas(_combined, schema) if about_mean else clusters.agg(*aggs)).collect():
         n = int(r["n"])
         st = {"n": n, "sse": float(r["sse"]), "center": [float(r[f"s{j}"]) / n for j in range(dim)]}
-        if means is not None:
+        if about_mean:
             st["sse_mean"] = float(r["sse_mean"])
         if extent:
             st["lo"] = [float(r[f"lo{j}"]) for j in range(dim)]

@@ -62,20 +62,21 @@ def take_until_sentinel(lines: DataFrame) -> DataFrame:
 
 
 def read_text_files(spark, path: str) -> DataFrame:
-    """Text files of a folder as a raw line table: ``line_id, file_name, line_no, line``.
+    """Text files of a folder as a raw line table: ``line_id, file_name, line_no, line, loaded_at``.
 
     Files are taken in path order and ``line_id`` numbers all their lines from 0;
-    ``line_no`` starts at 1 in each file.  Lines keep their order because each
+    ``line_no`` starts at 1 in each file and ``loaded_at`` is when the file was last
+    changed.  Lines keep their order because each
     scan split is read sequentially and tagged before any shuffle.
     """
     raw = spark.read.text(path).select(
         F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("_blk"),
-        F.monotonically_increasing_id().alias("_seq"))
+        F.monotonically_increasing_id().alias("_seq"), F.col("_metadata.file_modification_time").alias("loaded_at"))
     out = dense_index(materialize(raw), ["_path", "_blk", "_seq"], name="line_id")
     starts = out.groupBy("_path").agg(F.min("line_id").alias("_first"))
     return out.join(broadcast_if_small(starts), "_path").select(
-        "line_id", "file_name", (F.col("line_id") - F.col("_first") + 1).alias("line_no"), "line")
+        "line_id", "file_name", (F.col("line_id") - F.col("_first") + 1).alias("line_no"), "line", "loaded_at")
 
 
 def read_text_lines(spark, path: str) -> DataFrame:

@@ -10,7 +10,6 @@ from ..functions.report import cluster_report
 from ..operators import clusters as C
 from ..operators import lloyd as LL
 from ..sources import history as H
-from ..sources import lines as L
 from ..sources import lines_sql as S
 from ..sources.files import run_folder
 from ..sources.ingest import bad_rows
@@ -19,7 +18,7 @@ from ..session import cached
 from .tables import Tables
 
 PROFILE_SET = "k5_profiles"
-DIM = 13
+DIM = 13      # coordinates of the given centres, for the SQL statements below
 
 
 def _points(spark: SparkSession, root: str) -> tuple[Tables, DataFrame]:
@@ -32,7 +31,7 @@ def _points(spark: SparkSession, root: str) -> tuple[Tables, DataFrame]:
 def assign_all_sets(spark: SparkSession, root: str) -> DataFrame:
     """Nearest centre of every point under every given centre set."""
     t, pts = _points(spark, root)
-    a = LL.assign_rows(pts, t.center_sets(), DIM)
+    a = LL.assign_rows(pts, t.center_sets(), t.point_width)
     return a.select("set_name", F.col("id").alias("line_id"), "cluster_id", "dist2")
 
 
@@ -50,18 +49,15 @@ def profile_distances(spark: SparkSession, root: str, set_name: str = PROFILE_SE
 def members_of(spark: SparkSession, root: str, set_name: str = PROFILE_SET, cluster_id: int = 2) -> DataFrame:
     """Points of one cluster of a centre set."""
     t, pts = _points(spark, root)
-    a = C.cluster_members(LL.assign_rows(pts, {set_name: t.centers(set_name)}, DIM, keep_features=True), cluster_id)
+    a = C.cluster_members(LL.assign_rows(pts, {set_name: t.centers(set_name)}, t.point_width, keep_features=True), cluster_id)
     return a.select(F.col("id").alias("line_id"), "features", "dist2")
 
 
 def _set_stats(spark: SparkSession, root: str, about_mean: bool = False) -> DataFrame:
-    """Per-set cluster statistics from one batched pass (a second pass only
-    when the error about the mean cannot be derived without cancellation)."""
+    """Per-set cluster statistics from one batched pass."""
     t, pts = _points(spark, root)
     sets = t.center_sets()
-    stats = LL.assignment_stats(pts, sets, DIM)
-    if about_mean:
-        KM.add_error_about_mean(pts, sets, stats, DIM)
+    stats = LL.assignment_stats(pts, sets, t.point_width, about_mean=about_mean)
     return LL.stats_frame(spark, stats, about_mean)
 
 
@@ -95,7 +91,7 @@ def shift_per_set(spark: SparkSession, root: str) -> DataFrame:
                                    for cid, c in cs], "set_name string, cluster_id int, given array<double>")
     j = stats.join(F.broadcast(given), ["set_name", "cluster_id"])
     from ..functions.distance import squared_distance
-    moved = j.groupBy("set_name").agg(F.sum(squared_distance("given", "center", DIM)).alias("shift"),
+    moved = j.groupBy("set_name").agg(F.sum(squared_distance("given", "center", t.point_width)).alias("shift"),
                                       F.count(F.lit(1)).cast("int").alias("moved"))
     names = spark.createDataFrame([(n,) for n in sets], "set_name string")
     return names.join(moved, "set_name", "left").select(
@@ -105,7 +101,7 @@ def shift_per_set(spark: SparkSession, root: str) -> DataFrame:
 def profile_report(spark: SparkSession, root: str, set_name: str = PROFILE_SET) -> DataFrame:
     """Two-line text report of every non-empty profile cluster."""
     t, pts = _points(spark, root)
-    st = LL.stats_frame(spark, LL.assignment_stats(pts, {set_name: t.centers(set_name)}, DIM))
+    st = LL.stats_frame(spark, LL.assignment_stats(pts, {set_name: t.centers(set_name)}, t.point_width))
     return st.select("cluster_id", cluster_report("n", "center").alias("report"))
 
 
@@ -144,7 +140,7 @@ def local_job(spark: SparkSession, root: str, k: int = 5, iterations: int = 3, t
     ``out_dir/quarantine``; returns the centres."""
     out_dir = out_dir or run_folder(spark, "bisecting-local")
     t = Tables(spark, root)
-    bad_rows(t.lines("point_lines"), L.point_decimal()).write.mode("overwrite").parquet(out_dir + "/quarantine")
+    bad_rows(t.lines("point_lines"), t.point_format()).write.mode("overwrite").parquet(out_dir + "/quarantine")
     centers = KM.bisecting_local(t.points(), k, iterations, tol, seed)
     df = C.centers_frame(spark, centers)
     H.write_centers(df, out_dir + "/centers", keys=("cluster_id",))
@@ -162,7 +158,7 @@ def global_job(spark: SparkSession, root: str, k: int = 5, iterations: int = 3,
     """
     out_dir = out_dir or run_folder(spark, "bisecting-global")
     t = Tables(spark, root)
-    bad_rows(t.lines("point_lines"), L.point_decimal()).write.mode("overwrite").parquet(out_dir + "/quarantine")
+    bad_rows(t.lines("point_lines"), t.point_format()).write.mode("overwrite").parquet(out_dir + "/quarantine")
     state = H.GlobalState(spark, out_dir)
     try:
         KM.bisecting_global(t.points(), k, iterations, seed, split, state=state, max_steps=max_steps)
@@ -211,7 +207,7 @@ def history_shift(spark: SparkSession, root: str) -> DataFrame:
     j = h.join(prev, ["num_clusters", "iteration", "cluster_id"])
     return j.groupBy("num_clusters", "iteration").agg(
         F.count(F.lit(1)).cast("int").alias("clusters"),
-        F.sum(squared_distance("prev", "center", DIM)).alias("shift"))
+        F.sum(squared_distance("prev", "center")).alias("shift"))
 
 
 def copy_centers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -285,7 +281,7 @@ def replace_in_place(spark: SparkSession, root: str) -> DataFrame:
 def outliers(spark: SparkSession, root: str, n: int = 100, set_name: str = PROFILE_SET) -> DataFrame:
     """The points farthest from their nearest profile centre (a top-n report)."""
     t, pts = _points(spark, root)
-    a = LL.assign_rows(pts, {set_name: t.centers(set_name)}, DIM)
+    a = LL.assign_rows(pts, {set_name: t.centers(set_name)}, t.point_width)
     top = a.orderBy(F.desc("dist2"), "id").limit(n)
     w = Window.orderBy(F.desc("dist2"), "id")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), F.col("id").alias("line_id"),
@@ -374,7 +370,7 @@ def profile_share_by_day(spark: SparkSession, root: str, set_name: str = PROFILE
     from ..sources.ingest import clean_rows, utc_day
 
     t = Tables(spark, root)
-    pts = clean_rows(t.lines("point_lines"), L.point_decimal()).select(
+    pts = clean_rows(t.lines("point_lines"), t.point_format()).select(
         F.col("line_id").alias("id"), "features", utc_day("loaded_at").alias("day"))
     a = C.assign(pts, t.centers(set_name))
     counts = a.groupBy("day", "cluster_id").agg(F.count(F.lit(1)).alias("points"))

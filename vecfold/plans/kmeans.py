@@ -34,11 +34,6 @@ from ..operators.lloyd import assignment_stats
 from ..operators.neighbors import vector_width
 
 
-# Above this ratio of centre movement to remaining error, the error about the
-# mean is recomputed directly instead of by subtraction.
-_CANCEL_RATIO = 1e6
-
-
 def _persisted(points: DataFrame) -> tuple[DataFrame, bool]:
     """The points to iterate over, persisted; reuses the caller's cache when
     the input is already persisted.  The flag says whether to release it."""
@@ -71,46 +66,13 @@ def lloyd_step(points: DataFrame, centers: list, dim: int, metric: str = "square
 
     Returns ``(new_centers, stats)`` where ``stats`` maps cluster id to a dict
     with ``n``, ``center`` (the new mean), ``sse`` (about the old centre) and,
-    with ``about_mean``, ``sse_mean`` (about the new mean, from a second pass
-    over the same assignment).  Empty clusters keep their centre.
+    with ``about_mean``, ``sse_mean`` (about the new mean).  Empty clusters keep their centre.
     """
-    all_stats = assignment_stats(points, {"c": centers}, dim, metric=metric, within=within)
-    stats = all_stats.get("c", {})
+    stats = assignment_stats(points, {"c": centers}, dim, about_mean, metric=metric, within=within).get("c", {})
     new = [(cid, stats[cid]["center"] if cid in stats else c) for cid, c in centers]
-    if about_mean and stats:
-        add_error_about_mean(points, {"c": centers}, all_stats, dim, metric)
     return new, stats
 
 
-def add_error_about_mean(points: DataFrame, center_sets: dict, stats: dict, dim: int, metric: str = "squared"):
-    """Add ``sse_mean`` (error about each cluster's own mean) to ``stats``.
-
-    Uses sum |x - m|^2 = sum |x - c|^2 - n |m - c|^2 with c the assigned centre
-    and m the mean; when the subtraction would lose precision (the centre moved
-    far relative to the remaining error) one more pass measures it directly.
-    """
-    exact_needed = False
-    for name, per in stats.items():
-        old = dict(center_sets[name])
-        for cid, st in per.items():
-            move = st["n"] * sum((m - c) * (m - c) for m, c in zip(st["center"], old[cid]))
-            rest = st["sse"] - move
-            st["sse_mean"] = max(0.0, rest)
-            # a zero or negative rest has lost all its digits
-            if move > 0 and move > _CANCEL_RATIO * rest:
-                exact_needed = True
-    if exact_needed:
-        means = {name: {cid: st["center"] for cid, st in per.items()} for name, per in stats.items()}
-        sets = {name: center_sets[name] for name in stats}
-        for name in sets:
-            for cid, _ in sets[name]:
-                means[name].setdefault(cid, dict(sets[name])[cid])
-        again = assignment_stats(points, sets, dim, means=means, metric=metric)
-        for name, per in stats.items():
-            for cid in per:
-                per[cid]["sse_mean"] = again[name][cid]["sse_mean"]
-
-
 def refine_centers(points: DataFrame, centers: list, iterations: int = 3, tol: float | None = None,
                    metric: str = "squared", within=None):
     """Lloyd's k-means from given centres.

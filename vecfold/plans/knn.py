@@ -17,6 +17,9 @@ from ..operators.neighbors import merge_topk, partial_topk, rows_and_width
 from ..operators.votes import accuracy, attach_predictions, majority_vote, vote_counts
 from .cells import build_cell_index
 
+# Samples of up to this many rows are merged in one task.
+SORTED_SAMPLE = 100_000
+
 
 def _persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -89,13 +92,30 @@ def knn_evaluate(test: DataFrame, train: DataFrame, k: int = 3, ties: str = "kee
     return accuracy(knn_classify(test, train, k, ties, **opts))
 
 
-def sample_rows(df: DataFrame, n: int, seed: int = 1, draw: int = 0, id_col: str = "id") -> DataFrame:
+def sample_rows(df: DataFrame, n: int, seed: int = 1, draw: int = 0, id_col: str = "id", top_n: int = SORTED_SAMPLE) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement, chosen by the smallest
     MD5 key of ``'seed:draw:id'`` (ties to the lower id): reproducible and
-    independent of partitioning.  A distributed top-n keeps this to ``n`` rows
-    per partition before the final merge."""
+    independent of partitioning.
+
+    Up to ``top_n`` rows are a distributed top-n, merged in one task.  More are
+    cut off at the n-th key, found from the number of rows with each key prefix,
+    so that no task ever holds the sample.
+    """
     keyed = df.withColumn("_key", sample_key(seed, draw, id_col))
-    return keyed.orderBy("_key", id_col).limit(n).drop("_key")
+    if n <= top_n:
+        return keyed.orderBy("_key", id_col).limit(n).drop("_key")
+    prefix = F.substring("_key", 1, 4)           # 65,536 values, whatever the number of rows
+    left = n
+    for row in sorted(keyed.groupBy(prefix.alias("prefix")).count().collect()):
+        if row["count"] >= left:
+            break
+        left -= row["count"]
+    else:
+        return df
+    last = (keyed.where(prefix == row["prefix"]).select("_key", F.col(id_col).alias("_id")).orderBy("_key", "_id").limit(left)
+            .agg(F.max(F.struct("_key", "_id")).alias("last")).first()["last"])
+    before = (F.col("_key") < last["_key"]) | ((F.col("_key") == last["_key"]) & (F.col(id_col) <= last["_id"]))
+    return keyed.where(before).drop("_key")
 
 
 def accuracy_by_k(test: DataFrame, train: DataFrame, ks=(1, 3, 5, 7, 9), ties: str = "keep", **opts) -> DataFrame:

@@ -8,6 +8,8 @@ and returns them as canonical vector tables.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from ..operators.positions import read_text_files
 from ..sources import lines as L
 from ..sources.files import exists
 
+WIDTH_LINES = 10_000
+
 
 class Tables:
     def __init__(self, spark: SparkSession, root: str):
@@ -45,10 +49,25 @@ class Tables:
     def train(self, strict: bool = False) -> DataFrame:
         return self.labeled("train_lines", strict)
 
+    @cached_property
+    def point_width(self) -> int:
+        """Fields of a point line: as many as the given centres have coordinates, or
+        else as most of the first ``WIDTH_LINES`` lines have."""
+        if exists(self.spark, self.path("start_centers")):
+            given = self.raw("start_centers").select(F.size("center").alias("width")).first()
+            if given:
+                return given["width"]
+        width = F.size(F.split("line", "\t")).alias("width")
+        most = (self.lines("point_lines").where("line != ''").limit(WIDTH_LINES).groupBy(width).count()
+                .orderBy(F.desc("count"), "width").first())
+        return most["width"] if most else 1
+
+    def point_format(self, integer: bool = False) -> L.LineFormat:
+        return (L.point_integer if integer else L.point_decimal)(self.point_width)
+
     def points(self, integer: bool = False) -> DataFrame:
         """``id, features`` of the point lines (one row per line_id)."""
-        fmt = L.point_integer() if integer else L.point_decimal()
-        return L.point_vectors(self.lines("point_lines"), fmt)
+        return L.point_vectors(self.lines("point_lines"), self.point_format(integer))
 
     def class_names(self) -> DataFrame:
         return self.raw("class_names").select(F.col("class_code").cast("int"), "class_name")
