@@ -21,6 +21,7 @@ from vecfold.llm.exact import exact_copies, write_index
 from vecfold.llm.jaccard import near_duplicates
 from vecfold.llm.language import fit_languages, held_out, keep_known_languages, predict_languages
 from vecfold.llm.packing import pack_documents, plan_sequences
+from vecfold.llm.queries import document_personal_data
 from vecfold.llm.repeats import remove_repeats
 from vecfold.llm.sanitize import personal_data_report, sanitize
 
@@ -182,7 +183,7 @@ def test_repeated_and_missing_ids_lose_only_copies(spark):
     rows = [(1, "same text"), (1, "same text"), (2, "one text"), (2, "other text"), (0, "other  text"), (None, "one text"),
             (None, "write to a@b.example"), (None, None), (5, long), (None, long + " more"), (4, long + " end")]
     docs = spark.createDataFrame([(i, t, n * 7) for n, (i, t) in enumerate(rows)], f"doc_id long, text string, {ROW} long")
-    texts = distinct_texts(spark, docs, "").localCheckpoint()
+    texts = distinct_texts(spark, docs, "").checkpoint()
     assert sorted(r[ROW] // 7 for r in texts.collect()) == [0, 2, 4, 6, 7, 8, 9, 10]
     kept = without_personal_data(spark, distinct_contents(spark, texts, ""), "").collect()
     assert sorted(r[ROW] // 7 for r in kept) == [0, 2, 4, 6, 7, 10]
@@ -241,3 +242,23 @@ def test_no_labelled_text_means_no_language(spark):
         models = fit_languages(rows)
         assert {r["lang_pred"] for r in predict_languages(docs, models).collect()} == {"und"}
         assert keep_known_languages(docs, models).count() == 0
+
+
+def test_rows_with_missing_and_repeated_ids(spark, tmp_path):
+    # texts and addresses made up for the test
+    passage = "the very same passage of more than fifty bytes stands here again"
+    rows = [(None, passage), (None, passage), (4, passage), (4, passage), (4, "mail a@b.cd"), (4, "or e@f.gh"), (None, "x@y.zz"), (None, None)]
+    docs = spark.createDataFrame([(*r, "p", "q") for r in rows], "doc_id long, text string, places string, row string")
+    copies = exact_copies(docs).collect()
+    assert len(copies) == len(rows) and sum(r["kept"] for r in copies) == 5
+    assert {(r["keep_id"], r["group_size"]) for r in copies if r["group_size"] > 1} == {(4, 4)}
+    cut = remove_repeats(docs).collect()
+    assert len(cut) == len(rows) and sorted(r["n_removed"] for r in cut if r["doc_id"] is None) == [0, 0, len(passage), len(passage)]
+    assert all(r["n_removed"] == 0 for r in cut if r["doc_id"] == 4)
+    keyed = docs.select("doc_id", "text", "places", F.concat_ws(":", "doc_id", F.coalesce("text", F.lit(""))).alias("key")).distinct()
+    found = [(r["doc_id"], r["n_email"], r["spans"]) for r in personal_data_report(keyed, row_col="key").collect()]
+    assert sorted(found, key=str) == sorted([(None, 0, ""), (None, 0, ""), (4, 0, ""), (4, 1, "email:5:11"), (4, 1, "email:3:9"),
+                                             (None, 1, "email:0:6")], key=str)
+    assert sanitize(keyed, "key").where("text like '%<email>%'").count() == 3
+    docs.drop("places", "row").write.parquet(str(tmp_path / "documents.parquet"))
+    assert sum(r["n_email"] for r in document_personal_data(spark, str(tmp_path)).collect()) == 3

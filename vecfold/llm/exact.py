@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from ..sources.files import run_folder
@@ -75,8 +76,9 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  capacity: int = BUCKET_KEYS) -> DataFrame:
     """Group equal texts; one row per document.
 
-    Returns ``id_col, keep_id, group_size, kept, text_sha256``.  The smallest id
-    of a group stays.  Null texts count as empty; empty texts form a group like
+    Returns ``id_col, keep_id, group_size, kept, text_sha256``.  The row with
+    the smallest id of a group stays, one without an id only if none has one, and
+    of rows with the same id a single one.  Null texts count as empty; empty texts form a group like
     any other; other columns are ignored; an empty table gives an empty result.
     Copies are counted before anything is shuffled, so one text held by a third
     of all rows is one row per task.
@@ -85,13 +87,18 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     folder = run_folder(spark, "exact-index")
     texts = docs.select(F.col(id_col).alias("id"), normalized(F.col(text_col)).alias("body"))
     texts = texts.withColumn("key", F.xxhash64("body"))
-    texts.select("id", "key", _digest("body").alias("digest")).write.parquet(f"{folder}/members")
+    # the written number tells rows apart whose ids are missing or repeated
+    row = F.monotonically_increasing_id().alias("row")
+    texts.select("id", row, "key", _digest("body").alias("digest")).write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
     # grouping by the text itself compares its bytes wherever keys are equal
-    chains = (texts.groupBy("key", "body").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
-              .select("key", _digest("body").alias("digest"), "keep_id", "group_size"))
-    chains.write.parquet(f"{folder}/chains")
-    write_index(spark.read.parquet(f"{folder}/chains"), f"{folder}/buckets", capacity)
-    index = spark.read.schema("key long, digest binary, keep_id long, group_size long, bucket string").parquet(f"{folder}/buckets")
-    return (spark.read.parquet(f"{folder}/members").join(index, ["key", "digest"])
-            .select(F.col("id").alias(id_col), "keep_id", "group_size", (F.col("keep_id") == F.col("id")).alias("kept"),
+    chains = texts.groupBy("key", "body").agg(F.count("*").alias("group_size")).select("key", _digest("body").alias("digest"), "group_size")
+    first = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "row")).alias("first")
+    chains.join(members.groupBy("key", "digest").agg(first), ["key", "digest"]).write.parquet(f"{folder}/chains")
+    chains = spark.read.parquet(f"{folder}/chains")
+    write_index(chains, f"{folder}/buckets", capacity)
+    bucket = StructField("bucket", StringType())      # else read as a number where all names look like one
+    index = spark.read.schema(StructType([*chains.schema.fields, bucket])).parquet(f"{folder}/buckets")
+    return (members.join(index, ["key", "digest"])
+            .select(F.col("id").alias(id_col), F.col("first.id").alias("keep_id"), "group_size", (F.col("first.row") == F.col("row")).alias("kept"),
                     F.lower(F.hex("digest")).alias("text_sha256")))

@@ -45,7 +45,8 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Counts and places of personal data in every document."""
-    return personal_data_report(_documents(spark, tables))
+    place = F.concat_ws(":", "_metadata.file_path", "_metadata.row_index")      # names a row whatever its id
+    return personal_data_report(_documents(spark, tables).select("doc_id", "text", place.alias("row")), row_col="row")
 
 
 def document_copies(spark: SparkSession, tables: str) -> DataFrame:

@@ -30,6 +30,7 @@ from .arrays import CHUNK_BYTES, mix, prefix_sums, ragged, row_chunks, span_hash
 WIDTH = 50
 KEY = 24
 BLOCK_BYTES = 8_000_000      # text of one block of documents, and of one range of suffixes
+NO_ID = (1 << 63) - 1        # stands for a missing id, after all others
 BATCH = 1 << 18              # suffixes sorted into one new array
 _PLACE = np.uint64((1 << 24) - 1)
 
@@ -167,12 +168,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Cut every repeated passage but its first occurrence from whole texts.
 
     Texts are taken as UTF-8 bytes, null as none, and matches never cross
-    documents; they are judged on the input, not on what is left.  Ids must be
-    distinct integers.  Returns ``id_col, n_bytes, n_removed, n_spans,
+    documents; they are judged on the input, not on what is left.  Rows with one id
+    do not count as earlier than each other; rows without an id come after all
+    others.  Returns ``id_col, n_bytes, n_removed, n_spans,
     kept_sha256``, with ``with_text`` also the bytes ``kept``.  Texts shorter than
     a window stay whole.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, int(total // BLOCK_BYTES)) | 1
     texts = rows.withColumn("block", F.pmod("id", F.lit(blocks)))
@@ -271,7 +273,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     none = F.lit(b"")
     answers = (runs.withColumn("windows", none)
                .unionByName(windows.select("block", none.alias("covered"), none.alias("partial"), "windows")))
-    return by_block.cogroup(answers.groupBy("block")).applyInArrow(cut, schema).withColumnRenamed("id", id_col)
+    out = by_block.cogroup(answers.groupBy("block")).applyInArrow(cut, schema)
+    return out.withColumn("id", F.nullif("id", F.lit(NO_ID))).withColumnRenamed("id", id_col)
 
 
 def _window_keys(data: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -175,9 +175,12 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return places.withColumn("hidden", hidden).where(F.col("is_base") | (F.col("start") >= F.col("hidden"))).drop("hidden")
 
 
-def personal_data_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def personal_data_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
     """Counts and places of personal data, one row per document.
 
+    ``row_col`` tells rows apart where ids may be missing or repeated; by default
+    the ids do.
+
     Returns ``id_col``, ``n_email, n_ip, n_card, n_phone``, the SHA-256 of the
     pattern matches' places and ``spans`` with all places as ``kind:start:end``.
     Documents without any have zero counts and an empty list.
@@ -186,7 +189,8 @@ def personal_data_report(docs: DataFrame, id_col: str = "doc_id", text_col: str
     place = F.struct(F.coalesce(F.array_position(F.array(*map(F.lit, kinds)), F.col("kind")), F.lit(0)).alias("k"),
                      "kind", "start", "end", "is_base")
     joined = lambda a: F.array_join(F.transform(a, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    spans = (personal_data(docs, id_col, text_col).withColumn("place", place).groupBy("id")
+    row_col = row_col or id_col
+    spans = (personal_data(docs, row_col, text_col).withColumn("place", place).groupBy("id")
              .agg(*[F.count_if(F.col("is_base") & (F.col("kind") == k)).alias(f"n_{k}") for k in kinds],
                   F.sort_array(F.collect_list("place")).alias("places")))
     # words come after the patterns' kinds
@@ -194,8 +198,8 @@ def personal_data_report(docs: DataFrame, id_col: str = "doc_id", text_col: str
     extra = F.filter("places", lambda s: ~s["is_base"])
     spans = spans.select("id", *[f"n_{k}" for k in kinds], joined(base).alias("base"),
                          joined(F.concat(base, extra)).alias("spans"))
-    return (docs.select(F.col(id_col).alias("id")).join(spans, "id", "left")
-            .select(F.col("id").alias(id_col), *[F.coalesce(f"n_{k}", F.lit(0)).alias(f"n_{k}") for k in kinds],
+    return (docs.select(F.col(id_col).alias("name"), F.col(row_col).alias("id")).join(spans, "id", "left")
+            .select(F.col("name").alias(id_col), *[F.coalesce(f"n_{k}", F.lit(0)).alias(f"n_{k}") for k in kinds],
                     F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"),
                     F.coalesce("spans", F.lit("")).alias("spans")))
 
@@ -205,8 +209,9 @@ def sanitize(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     revealing common words removed.  Columns and rows stay as they are; where
     matches overlap, the one that starts first is replaced and the rest of the
     other one is dropped."""
+    key, found = "__span_id", "__span_places"
     spans = (personal_data(docs, id_col, text_col).groupBy("id")
-             .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("places")))
+             .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias(found)))
     text = F.col(text_col)
 
     def step(state, s):
@@ -217,9 +222,8 @@ def sanitize(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
                         F.concat(state["out"], F.substring(text, state["at"] + 1, cut - state["at"]), label).alias("out"))
 
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("places", start, step,
+    clean = F.aggregate(found, start, step,
                         lambda st: F.concat(st["out"], F.substring(text, st["at"] + 1, F.length(text))))
-    key = "__span_id"
     return (docs.join(spans.withColumnRenamed("id", key), F.col(id_col) == F.col(key), "left")
-            .withColumn(text_col, F.when(F.col("places").isNull(), text).otherwise(clean))
+            .withColumn(text_col, F.when(F.col(found).isNull(), text).otherwise(clean))
             .select(*docs.columns))
