@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import ROW, distinct_contents, distinct_texts, without_personal_data
 from vecfold.llm.bpe import default_tokenizer, round_trip
-from vecfold.llm.exact import exact_copies, write_index
-from vecfold.llm.jaccard import near_duplicates
+from vecfold.llm.exact import CopyIndex, exact_copies, text_entries
+from vecfold.llm.jaccard import components, near_duplicates
 from vecfold.llm.language import fit_languages, held_out, keep_known_languages, predict_languages
 from vecfold.llm.packing import pack_documents, plan_sequences
 from vecfold.llm.queries import document_personal_data
@@ -65,10 +65,27 @@ def test_exact_copies(spark, texts):
 
 def test_overfull_buckets_split(spark, tmp_path):
     keys = spark.range(5000).select(F.when(F.col("id") < 4000, F.col("id")).otherwise(F.xxhash64("id")).alias("key"))
-    write_index(keys, str(tmp_path / "index"), capacity=300)
-    sizes = {r["bucket"]: r["count"] for r in spark.read.parquet(str(tmp_path / "index")).groupBy("bucket").count().collect()}
-    assert sum(sizes.values()) == 5000 and len(sizes) > 4
-    assert sorted(sizes.values())[-2] <= 300          # only the keys that share all directory bits stay together
+    index = CopyIndex(spark, str(tmp_path / "index"), capacity=300)
+    index.add(keys.select("key", F.lit(b"").alias("digest"), F.col("key").alias("keep_id"), F.lit(1).cast("long").alias("copies")))
+    assert index.entries().count() == 5000
+    sizes = sorted(r["keys"] for r in index.directory().collect())
+    assert sum(sizes) == 5000 and len(sizes) > 4
+    assert sizes[-2] <= 300          # only the keys that share all directory bits stay together
+
+
+def test_index_grows_by_batches(spark, texts, tmp_path):
+    docs = frame(spark, texts)
+    whole = CopyIndex(spark, str(tmp_path / "whole"), capacity=20)
+    whole.add(text_entries(docs))
+    for n in range(3):
+        batch = docs.where(F.pmod("doc_id", F.lit(3 * 3)) == n * 3 + 1)      # opened anew for each batch
+        last = by_id(exact_copies(batch, index=CopyIndex(spark, str(tmp_path / "grown"), capacity=20)))
+    grown = CopyIndex(spark, str(tmp_path / "grown"), capacity=20)
+    assert grown.version == 3 and sorted(grown.entries().collect()) == sorted(whole.entries().collect())
+    assert all(r["keys"] <= 20 for r in grown.directory().collect())
+    assert sum(0.5 ** r["bits"] for r in grown.directory().collect()) == 1      # every key has one bucket
+    at_once = by_id(exact_copies(docs))
+    assert last and all(row == at_once[i] for i, row in last.items())
 
 
 def test_tokens_equal_the_tokenizers_library(spark, texts):
@@ -135,6 +152,33 @@ def test_similar_texts(spark, texts):
     assert {i: r["class_id"] for i, r in got.items()} == label
 
 
+def test_long_chains_take_few_rounds(spark):
+    chain = spark.range(2000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    apart = spark.range(5000, 5010).select(F.lit(4999).cast("long").alias("a"), F.col("id").alias("b"))
+    labels = defaultdict(set)
+    for r in components(chain.union(apart)).collect():
+        labels[r["label"]].add(r["node"])
+    assert sorted(map(len, labels.values())) == [11, 2001]
+
+
+def test_revisions_of_a_page_are_one_class(spark):
+    words = [f"word{i}" for i in range(460)]
+    docs = frame(spark, [" ".join(words[i * 4:i * 4 + 60]) for i in range(100)])      # each shares most runs with the next
+    rows = near_duplicates(docs).collect()
+    assert {r["class_id"] for r in rows} == {-5}
+    assert sorted(r["n_links"] for r in rows) == [1] * 2 + [2] * 98
+
+
+def test_similar_rows_with_missing_and_repeated_ids(spark):
+    # texts made up for the test
+    long = " ".join(f"word{i}" for i in range(80))
+    rows = [(7, long), (7, long), (3, long + " end"), (None, long), (None, "alone"), (None, "only"), (None, "Only!"), (9, None), (9, None)]
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, row int")
+    got = sorted(((r["doc_id"], r["class_id"], r["n_links"]) for r in near_duplicates(docs).collect()), key=str)
+    assert got == sorted([(7, 3, 3), (7, 3, 3), (3, 3, 3), (None, 3, 3), (None, None, 0), (None, None, 1), (None, None, 1),
+                          (9, 9, 0), (9, 9, 0)], key=str)
+
+
 def test_personal_data_places(spark):
     text = ODD[12]
     row = personal_data_report(frame(spark, [text, None])).where("doc_id = -5").first()

@@ -77,51 +77,65 @@ def fewest_matches(threshold: float, tolerance: float, values: int = BANDS * ROW
 
 
 def _sets(rows: DataFrame) -> DataFrame:
-    """``id, whole`` (hash of the set), ``bands``, ``signature`` and ``shingles`` of texts with words."""
+    """Every row of ``row, id, text`` with ``whole`` (hash of its set), ``bands``, ``signature`` and ``shingles``.
+
+    A text without words has no bands, and a hash that no other row shares.
+    """
     factors = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
     def run(batches):
         for batch in batches:
-            data, offsets = text_bytes(pc.utf8_lower(batch.column(1)))
-            ids = batch.column(0).to_numpy()
+            data, offsets = text_bytes(pc.utf8_lower(batch.column(2)))
+            rows = batch.column(0).to_numpy()
             for a, b in row_chunks(offsets):
                 hashes, sizes = shingle_sets(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
                 some = np.flatnonzero(sizes)
-                if not len(some):
-                    continue
-                text = np.repeat(np.arange(len(some), dtype=np.uint64), sizes[some])
-                distinct = np.unique(text << np.uint64(32) | hashes >> np.uint64(32))
-                text, short = (distinct >> np.uint64(32)).astype(np.int64), distinct.astype(np.uint32)
-                ends = np.searchsorted(text, np.arange(len(some) + 1))
-                value = mix(short)
-                least = np.stack([np.minimum.reduceat(value * f, ends[:-1]) for f in factors], axis=1)
+                whole = mix(rows[a:b].astype(np.uint64))
                 band = np.zeros((len(some), BANDS), np.uint64)
-                for i in range(ROWS):
-                    band = mix(band * np.uint64(3) + least[:, i::ROWS])
-                band = mix(band + np.arange(BANDS, dtype=np.uint64))
-                whole = np.add.reduceat(mix(value), ends[:-1]) + np.diff(ends).astype(np.uint64)
-                signature = (least >> np.uint64(40)).astype(np.uint8)
+                signatures, shingles = np.full(b - a, b"", object), np.full(b - a, b"", object)
+                if len(some):
+                    text = np.repeat(np.arange(len(some), dtype=np.uint64), sizes[some])
+                    distinct = np.unique(text << np.uint64(32) | hashes >> np.uint64(32))
+                    text, short = (distinct >> np.uint64(32)).astype(np.int64), distinct.astype(np.uint32)
+                    ends = np.searchsorted(text, np.arange(len(some) + 1))
+                    value = mix(short)
+                    least = np.stack([np.minimum.reduceat(value * f, ends[:-1]) for f in factors], axis=1)
+                    for i in range(ROWS):
+                        band = mix(band * np.uint64(3) + least[:, i::ROWS])
+                    band = mix(band + np.arange(BANDS, dtype=np.uint64))
+                    whole[some] = np.add.reduceat(mix(value), ends[:-1]) + np.diff(ends).astype(np.uint64)
+                    signature = (least >> np.uint64(40)).astype(np.uint8)
+                    for i, at in enumerate(some):
+                        signatures[at], shingles[at] = signature[i].tobytes(), short[ends[i]:ends[i + 1]].tobytes()
+                cuts = np.append(0, np.cumsum(sizes > 0) * BANDS).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(ids[a:b][some]), pa.array(whole.view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * BANDS), pa.array(band.view(np.int64).ravel())),
-                    pa.array([s.tobytes() for s in signature], pa.binary()),
-                    pa.array([short[i:j].tobytes() for i, j in zip(ends[:-1], ends[1:], strict=True)], pa.binary()),
-                ], names=["id", "whole", "bands", "signature", "shingles"])
+                    batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), pa.array(whole.view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(cuts), pa.array(band.view(np.int64).ravel())),
+                    pa.array(signatures, pa.binary()), pa.array(shingles, pa.binary()),
+                ], names=["row", "id", "whole", "bands", "signature", "shingles"])
 
-    return rows.mapInArrow(tidy(run), "id long, whole long, bands array<long>, signature binary, shingles binary")
+    return rows.mapInArrow(tidy(run), "row long, id long, whole long, bands array<long>, signature binary, shingles binary")
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``node, label`` for all nodes of the links ``a, b``; the label is the smallest node reached.
+    """``node, label`` for all nodes of the links ``a, b``; connected nodes have the same label, one of theirs.
 
-    Each round moves every node to its smallest neighbour and keeps only the links
-    between different ones, so the graph shrinks until no link is left.
+    Each round moves every node to the first of its neighbours, or leaves it where it
+    is if it comes before them, and keeps only the links between different places.
+    The first round goes by number, which ends groups around one small node at once.
+    Later ones go by an order drawn anew each time: that about halves even a long
+    chain, so the rounds grow with the logarithm of its length.
     """
     edges = materialize(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    found = None
+    found, turn = None, 0
     while True:
         ends = edges.select(F.col("a").alias("node"), F.col("b").alias("near")).union(edges.select("b", "a"))
-        moves = materialize(ends.groupBy("node").agg(F.least("node", F.min("near")).alias("label")))
+        if turn:
+            drawn = lambda c: F.struct(F.xxhash64(F.lit(turn), c).alias("draw"), F.col(c).alias("at"))
+            first = F.least(drawn("node"), F.min(drawn("near")))["at"]
+        else:
+            first = F.least("node", F.min("near"))
+        moves = materialize(ends.groupBy("node").agg(first.alias("label")))
         if found is None:
             found = moves
         else:
@@ -132,6 +146,7 @@ def components(links: DataFrame) -> DataFrame:
         edges = materialize(edges)
         if edges.isEmpty():
             return materialize(found)
+        turn += 1
 
 
 def _similar_neighbours(classes: DataFrame) -> DataFrame:
@@ -256,22 +271,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Returns one row per document: ``id_col``, ``class_id`` (smallest id among all
     documents it is linked with, directly or through others) and ``n_links``
     (documents it is linked with directly).  Case and punctuation do not count.
-    Null texts and texts without words are linked with none.
+    Null texts and texts without words are linked with none.  Rows that repeat an id
+    are documents of their own; a class has no id only if none of its rows has one.
+    Other columns are ignored, and an empty table gives an empty result.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"),
+                       F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     sets = materialize(_sets(rows))
-    copies = materialize(sets.groupBy("whole").agg(F.min("id").alias("first"), F.count("*").alias("copies")))
+    copies = materialize(sets.groupBy("whole").agg(F.min("row").alias("first"), F.count("*").alias("copies"), F.min("id").alias("least")))
     # the sets themselves are large: only the members of families fetch theirs
-    classes = sets.select("id", "bands", "signature").join(copies.select(F.col("first").alias("id")), "id", "left_semi")
+    classes = (sets.where(F.size("bands") > 0).select(F.col("row").alias("id"), "bands", "signature")
+               .join(copies.select(F.col("first").alias("id")), "id", "left_semi"))
     families = components(_similar_neighbours(classes)).join(copies, F.col("node") == F.col("first"))
     families = materialize(families.select(F.col("node").alias("id"), F.col("label").alias("family"), "copies"))
-    links = materialize(_family_links(sets.select("id", "signature", "shingles").join(families, "id"), similarity))
+    links = materialize(_family_links(sets.select(F.col("row").alias("id"), "signature", "shingles").join(families, "id"), similarity))
     joined = components(links.select(F.col("id").alias("a"), F.col("to").alias("b")))
     counts = links.groupBy("id").agg(F.sum("linked").alias("linked"))
     found = (copies.join(joined, F.col("first") == F.col("node"), "left").join(counts, F.col("first") == F.col("id"), "left")
-             .select("whole", F.coalesce("label", "first").alias("class_id"),
+             .select("whole", "least", F.coalesce("label", "first").alias("label"),
                      (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    member = sets.select(F.col("id").alias("member"), "whole").join(found, "whole").drop("whole")
-    return (docs.select(F.col(id_col).cast("long").alias("id")).join(member, F.col("id") == F.col("member"), "left")
-            .select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"),
-                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    names = found.groupBy("label").agg(F.min("least").alias("class_id"))
+    return (sets.select("id", "whole").join(found.join(names, "label"), "whole")
+            .select(F.col("id").alias(id_col), "class_id", "n_links"))
