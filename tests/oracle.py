@@ -5,7 +5,7 @@ import os
 
 import duckdb
 
-TABLES = ["point_lines", "train_lines", "test_lines", "probe_lines", "class_names", "start_centers",
+TABLES = ["point_lines", "train_lines", "test_lines", "probe_lines", "probe_labels", "class_names", "start_centers",
           "embeddings", "part"]
 
 
