@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..session import materialize
+from ..session import default_parallelism, materialize
 from .arrays import mix, prefix_sums, ragged, row_chunks, span_hashes, text_bytes, tidy
 from .bpe import LETTER, NUMBER, byte_classes
 
@@ -31,6 +31,7 @@ STEP = 16                    # MinHash values compared before each decision
 TOLERANCE = 1e-8
 FAMILY_SIMILARITY = 0.6      # what keeps two neighbours in one family
 BLOCK = 256                  # classes of a family compared with as many others at a time
+LINKS_PER_TASK = 500_000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,8 +126,14 @@ def components(links: DataFrame) -> DataFrame:
     The first round goes by number, which ends groups around one small node at once.
     Later ones go by an order drawn anew each time: that about halves even a long
     chain, so the rounds grow with the logarithm of its length.
+
+    Links are short rows and never grow in number, so a task takes many of them: Spark
+    keeps a record of every task on the driver, and each round has several stages.  For
+    the same reason no table of nodes is broadcast.
     """
     edges = materialize(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    tasks = max(default_parallelism(links.sparkSession), edges.count() // LINKS_PER_TASK)
+    edges = edges.coalesce(tasks)
     found, turn = None, 0
     while True:
         ends = edges.select(F.col("a").alias("node"), F.col("b").alias("near")).union(edges.select("b", "a"))
@@ -135,17 +142,17 @@ def components(links: DataFrame) -> DataFrame:
             first = F.least(drawn("node"), F.min(drawn("near")))["at"]
         else:
             first = F.least("node", F.min("near"))
-        moves = materialize(ends.groupBy("node").agg(first.alias("label")))
+        moves = materialize(ends.groupBy("node").agg(first.alias("label")).coalesce(tasks))
         if found is None:
             found = moves
         else:
-            onward = moves.select(F.col("node").alias("via"), F.col("label").alias("next"))
+            onward = moves.select(F.col("node").alias("via"), F.col("label").alias("next")).hint("merge")
             found = found.join(onward, F.col("label") == F.col("via"), "left").select("node", F.coalesce("next", "label").alias("label"))
-        edges = (edges.join(moves.toDF("a", "to_a"), "a").join(moves.toDF("b", "to_b"), "b").where("to_a != to_b")
+        edges = (edges.join(moves.toDF("a", "to_a").hint("merge"), "a").join(moves.toDF("b", "to_b").hint("merge"), "b").where("to_a != to_b")
                  .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct())
-        edges = materialize(edges)
+        edges = materialize(edges.coalesce(tasks))
         if edges.isEmpty():
-            return materialize(found)
+            return materialize(found.coalesce(tasks))
         turn += 1
 
 
