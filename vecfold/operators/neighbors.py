@@ -5,8 +5,8 @@ Spark cross join would emit |Q| x |T| rows and sort them; instead both sides are
 cut into hash blocks of bounded size, each query block is paired with each
 training block through an equi-join key (the query block id times the number
 of training blocks plus the training block id), and one pandas task per block
-pair computes the distances as a NumPy matrix and keeps only the partial top-k
-of every query.  Spark then merges at most ``k`` partial rows per query and
+pair keeps only the partial top-k of every query, leaving out rows that lie
+beyond what the query has found.  Spark then merges at most ``k`` partial rows per query and
 training block with a window top-k.
 
 * Shuffle volume is ``|Q| * Bt + |T| * Bq`` rows, chosen through the block
@@ -54,8 +54,9 @@ NEIGHBOR_SCHEMA = T.StructType([
     T.StructField("dist2", T.DoubleType()),
 ])
 
-# Cells of the distance matrix computed at once inside one task (8 bytes each).
-_CELLS_PER_CHUNK = 4_000_000
+# Rows of a run of near vectors inside one task, and training runs met at once:
+# at most 4 million distances (8 bytes each).
+_TRAIN_RUN, _QUERY_RUN, _MOST_RUNS = 128, 64, 488
 
 
 def vector_width(df: DataFrame, col: str = "features") -> int:
@@ -109,11 +110,80 @@ def plan_blocks(n_queries: int, n_train: int, parallelism: int,
     return bq, bt
 
 
+def near_runs(x: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the vectors that puts near ones together, and where its runs of at most ``size`` begin.
+
+    Runs are halved along their longest side until they are short enough.
+    """
+    order, starts = np.arange(len(x)), np.array([0, len(x)])
+    while np.diff(starts).max() > size:
+        run = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+        here = x[order]
+        sides = np.maximum.reduceat(here, starts[:-1]) - np.minimum.reduceat(here, starts[:-1])
+        order = order[np.lexsort((here[np.arange(len(x)), sides.argmax(axis=1)[run]], run))]
+        middle = (starts[:-1] + starts[1:] + 1) // 2
+        starts = np.unique(np.concatenate([starts, middle]))
+    return order, starts
+
+
+def _without_idle_copies(x: np.ndarray, day: np.ndarray, k: int, rule: str) -> np.ndarray:
+    """Rows, in order of id, that can be a neighbour: of equal vectors only the first ``k`` and the last.
+
+    One more of each stays, as a query may have to leave itself out.
+    """
+    order = np.lexsort((day, *x.T))
+    here, days = x[order], day[order]
+    first = np.append(True, (here[1:] != here[:-1]).any(axis=1) | (days[1:] != days[:-1]))
+    starts = np.flatnonzero(first)
+    sizes = np.diff(np.append(starts, len(x)))
+    place = np.arange(len(x)) - np.repeat(starts, sizes)
+    keep = np.zeros(len(x), bool)
+    if rule != "distinct":
+        keep |= place <= k
+    if rule != "keep":
+        keep |= place >= np.repeat(sizes, sizes) - 2
+    return np.sort(order[keep])
+
+
+def _least(d: np.ndarray, k: int, rule: str) -> np.ndarray:
+    """The ``k`` smallest values of every row, or its ``k`` smallest distinct ones."""
+    if rule == "keep":
+        return np.partition(d, k - 1, axis=1)[:, :k]
+    out = [d.min(axis=1)]
+    while len(out) < k:
+        out.append(np.where(d > out[-1][:, None], d, np.inf).min(axis=1))
+    return np.stack(out, axis=1)
+
+
+def _ranked(query: np.ndarray, dist: np.ndarray, ids: np.ndarray, k: int, rule: str) -> np.ndarray:
+    """Places of the candidates that ``rule`` keeps."""
+    order = np.lexsort((ids, dist, query))
+    q, d = query[order], dist[order]
+    new_query = np.append(True, q[1:] != q[:-1])[:len(q)]
+    new_dist = new_query | np.append(True, d[1:] != d[:-1])[:len(q)]
+    start = np.flatnonzero(new_query)[np.cumsum(new_query) - 1]
+    keep = np.zeros(len(q), bool)
+    if rule != "distinct":
+        keep |= np.arange(len(q)) - start < k
+    if rule != "keep":
+        level = np.cumsum(new_dist)
+        keep |= np.append(new_dist[1:], True)[:len(q)] & (level - level[start] < k)
+    return order[keep]
+
+
 def block_topk(k: int, rule: str, exclude_self: bool, dim: int):
-    """Task that compares one block of queries with one of training rows and keeps each query's best."""
+    """Task that finds each query's best rows of one block of training rows.
+
+    Both sides are put in short runs of near vectors.  A run of queries meets the
+    training runs by the distance of their bounding boxes, and stops at the first that
+    is farther than what its queries have found.  A column ``limit`` gives squared
+    distances beyond which a query needs nothing; with a column ``day``, queries only
+    find rows of earlier days.
+    """
     xcols = [f"x{i}" for i in range(dim)]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf[np.isfinite(pdf[xcols].to_numpy(dtype=np.float64)).all(axis=1)]
         q = pdf[pdf["_role"] == 0]
         t = pdf[pdf["_role"] == 1].sort_values("id", kind="stable")
         if len(q) == 0 or len(t) == 0:
@@ -121,84 +191,57 @@ def block_topk(k: int, rule: str, exclude_self: bool, dim: int):
                                  "neighbor_id": pd.Series([], dtype="int64"),
                                  "label": pd.Series([], dtype="Int32"),
                                  "dist2": pd.Series([], dtype="float64")})
-        qx = q[xcols].to_numpy(dtype=np.float64)
-        tx = t[xcols].to_numpy(dtype=np.float64)
-        qid = q["id"].to_numpy(dtype=np.int64)
-        tid = t["id"].to_numpy(dtype=np.int64)
-        tlab = t["label"].to_numpy()
-        nt = len(tid)
-        step = max(1, _CELLS_PER_CHUNK // nt)
-        out_q, out_t, out_d = [], [], []
-        for s in range(0, len(qid), step):
-            qs = qx[s:s + step]
-            d = np.zeros((len(qs), nt), dtype=np.float64)
-            for j in range(dim):  # left-to-right sum, as the SQL expressions do
-                diff = qs[:, j, None] - tx[None, :, j]
-                d += diff * diff
-            ids = qid[s:s + step]
-            if exclude_self:
-                d[ids[:, None] == tid[None, :]] = np.inf
-            if rule == "keep":
-                rows, cols = _keep_topk(d, k)
-            elif rule == "both":
-                cells = [r * nt + c for r, c in (_keep_topk(d, k), _distinct_topk(d, k))]
-                rows, cols = np.divmod(np.unique(np.concatenate(cells)), nt)
-            else:
-                rows, cols = _distinct_topk(d, k)
-            dist = d[rows, cols]
-            fin = np.isfinite(dist)
-            out_q.append(ids[rows[fin]])
-            out_t.append(cols[fin])
-            out_d.append(dist[fin])
-        qq = np.concatenate(out_q)
-        tt = np.concatenate(out_t)
-        return pd.DataFrame({"query_id": qq, "neighbor_id": tid[tt],
-                             "label": pd.array(tlab[tt], dtype="Int32"), "dist2": np.concatenate(out_d)})
+        days = "day" in pdf.columns
+        t = t.iloc[_without_idle_copies(t[xcols].to_numpy(dtype=np.float64), t["day" if days else "_role"].to_numpy(), k, rule)]
+        order, starts = near_runs(t[xcols].to_numpy(dtype=np.float64), _TRAIN_RUN)
+        t = t.iloc[order]
+        order, cuts = near_runs(q[xcols].to_numpy(dtype=np.float64), _QUERY_RUN)
+        q = q.iloc[order]
+        qx, tx = (np.ascontiguousarray(s[xcols].to_numpy(dtype=np.float64)) for s in (q, t))
+        qid, tid = (s["id"].to_numpy(dtype=np.int64) for s in (q, t))
+        qday, tday = (s["day"].to_numpy() if days else None for s in (q, t))
+        limit = q["limit"].to_numpy(dtype=np.float64).copy() if "limit" in q else np.full(len(q), np.inf)
+        low, high = np.minimum.reduceat(tx, starts[:-1]), np.maximum.reduceat(tx, starts[:-1])
+        found = []
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            gap = np.maximum(np.maximum(low - qx[a:b].max(axis=0), qx[a:b].min(axis=0) - high), 0)
+            bound = (gap * gap).sum(axis=1) * (1 - 1e-9)         # less than any rounded distance
+            near = np.argsort(bound, kind="stable")
+            best = np.full((b - a, k), np.inf)
+            live, at, take, here = np.arange(a, b), 0, 4, []
+            while at < len(near):
+                live = live[bound[near[at]] <= limit[live]]
+                if not len(live):
+                    break
+                runs = near[at:at + take]
+                runs = runs[bound[runs] <= limit[live].max()]
+                cols = np.concatenate([np.arange(starts[r], starts[r + 1]) for r in runs])
+                d = np.zeros((len(live), len(cols)))
+                for j in range(dim):  # left-to-right sum, as the SQL expressions do
+                    diff = qx[live, j, None] - tx[None, cols, j]
+                    diff *= diff
+                    d += diff
+                if exclude_self:
+                    d[qid[live, None] == tid[None, cols]] = np.inf
+                if days:
+                    d[qday[live, None] <= tday[None, cols]] = np.inf
+                best[live - a] = _least(np.concatenate([best[live - a], d], axis=1), k, rule)
+                limit[live] = np.minimum(limit[live], best[live - a].max(axis=1))
+                row, col = np.nonzero((d <= limit[live, None]) & (d < np.inf))
+                here.append((live[row], cols[col], d[row, col]))
+                at, take = at + take, min(2 * take, _MOST_RUNS)
+            if here:
+                row, col, dist = (np.concatenate(c) for c in zip(*here, strict=True))
+                some = np.flatnonzero(dist <= limit[row])
+                some = some[_ranked(row[some], dist[some], tid[col[some]], k, rule)]
+                found.append((row[some], col[some], dist[some]))
+        row, col, dist = (np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.zeros(0, int),) * 3
+        return pd.DataFrame({"query_id": qid[row], "neighbor_id": tid[col],
+                             "label": pd.array(t["label"].to_numpy()[col], dtype="Int32"), "dist2": dist.astype(float)})
 
     return run
 
 
-def _keep_topk(d: np.ndarray, k: int):
-    """Per row, the k smallest (distance, column) pairs; columns are id-ordered."""
-    n = d.shape[1]
-    if n <= k:
-        rows = np.repeat(np.arange(d.shape[0]), n)
-        cols = np.tile(np.arange(n), d.shape[0])
-        return rows, cols
-    kth = np.partition(d, k - 1, axis=1)[:, k - 1]
-    rows_out, cols_out = [], []
-    below = d < kth[:, None]
-    at = d == kth[:, None]
-    for r in range(d.shape[0]):
-        lt = np.flatnonzero(below[r])
-        eq = np.flatnonzero(at[r])[: k - len(lt)]
-        sel = np.concatenate([lt, eq])
-        rows_out.append(np.full(len(sel), r))
-        cols_out.append(sel)
-    return np.concatenate(rows_out), np.concatenate(cols_out)
-
-
-def _distinct_topk(d: np.ndarray, k: int):
-    """Per row, the k smallest distinct distances, each with its last column."""
-    nr, nc = d.shape
-    rows_out, cols_out = [], []
-    cur = d.min(axis=1)
-    rev = np.arange(nc - 1, -1, -1)
-    for _ in range(k):
-        ok = np.isfinite(cur)
-        if not ok.any():
-            break
-        eq = d == cur[:, None]
-        last = nc - 1 - np.argmax(eq[:, rev], axis=1)
-        rows_out.append(np.flatnonzero(ok))
-        cols_out.append(last[ok])
-        masked = np.where(d > cur[:, None], d, np.inf)
-        cur = masked.min(axis=1)
-    if not rows_out:
-        return np.array([], dtype=np.int64), np.array([], dtype=np.int64)
-    return np.concatenate(rows_out), np.concatenate(cols_out)
-
-
 def partial_topk(queries: DataFrame, train: DataFrame, k: int, rule: str = "keep",
                  exclude_self: bool = False, dim: int | None = None,
                  query_block_rows: int = 2_000, train_block_rows: int = 20_000, sizes=None) -> DataFrame:

@@ -16,17 +16,16 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.neighbors import NEIGHBOR_SCHEMA, block_topk, flat_columns, merge_topk, vector_width
+from ..operators.neighbors import NEIGHBOR_SCHEMA, merge_topk
 from ..operators.votes import attach_predictions, majority_vote, vote_counts
 from ..session import broadcast_if_small, materialize
 from ..sources import lines as L
 from ..sources import lines_sql as S
 from ..sources.files import run_folder
 from . import knn as K
+from .cells import build_cell_index
 from .tables import Tables
 
-QUERY_BLOCK, TRAIN_BLOCK = 2_000, 20_000      # rows of one comparison of a backtest
-
 
 def _scores(predictions: DataFrame, *by: str) -> DataFrame:
     correct = F.count_if(F.col("prediction") == F.col("true_label"))
@@ -57,36 +56,15 @@ def _dated(lines: DataFrame) -> DataFrame:
 def earlier_neighbors(queries: DataFrame, train: DataFrame, k: int = 3, day_col: str = "load_day") -> DataFrame:
     """The ``k`` nearest training rows of earlier days for every query.
 
-    Days are joined to spans of 1, 2, 4, ... days.  All days before a query's own are
-    a few whole spans, one for each binary digit 1 of its day number, so every query
-    meets every earlier row once and no later one.
+    One index of all training rows serves every day: a search passes over rows that
+    are not older than its query.
     """
     first = train.agg(F.min(day_col)).first()[0]
     if first is None:
         return merge_topk(queries.sparkSession.createDataFrame([], NEIGHBOR_SCHEMA), k, "keep")
-    day = F.datediff(F.col(day_col), F.lit(first))
-    queries = queries.where(day > 0)
-    last = queries.agg(F.max(day)).first()[0] or 0
-    levels = F.sequence(F.lit(0), F.lit(last.bit_length()))
-    dim = vector_width(train)
-    # the query's span at a level is the one before its own, where that one is an odd one
-    asked = (queries.select(*flat_columns(dim, False), day.alias("day"), F.explode(levels).alias("level"))
-             .withColumn("span", F.expr("shiftright(day, level)")).where("span % 2 = 1").withColumn("span", F.col("span") - 1))
-    held = (train.select(*flat_columns(dim, True), day.alias("day"), F.explode(levels).alias("level"))
-            .withColumn("span", F.expr("shiftright(day, level)")).where("span % 2 = 0"))
-    # at most two rows per day
-    spans = (asked.groupBy("level", "span").agg(F.ceil(F.count("*") / QUERY_BLOCK).cast("int").alias("q_blocks"))
-             .join(held.groupBy("level", "span").agg(F.ceil(F.count("*") / TRAIN_BLOCK).cast("int").alias("t_blocks")), ["level", "span"]))
-    spans = F.broadcast(materialize(spans))
-
-    def dealt(rows: DataFrame, role: int, own: str, other: str) -> DataFrame:
-        rows = rows.join(spans, ["level", "span"])
-        return (rows.withColumn("_role", F.lit(role).cast("byte")).withColumn(own, F.pmod(F.xxhash64("id"), F.col(own + "s")).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other + "s") - 1))).drop("q_blocks", "t_blocks", "day"))
-
-    both = dealt(asked, 0, "q_block", "t_block").unionByName(dealt(held, 1, "t_block", "q_block"))
-    found = both.groupBy("level", "span", "q_block", "t_block").applyInPandas(block_topk(k, "keep", False, dim), NEIGHBOR_SCHEMA)
-    return merge_topk(found, k, "keep")
+    day = F.datediff(F.col(day_col), F.lit(first)).alias("day")
+    index = build_cell_index(train.select("id", "features", "label", day))
+    return merge_topk(index.search(queries.select("id", "features", day).where("day > 0"), k), k, "keep")
 
 
 def daily_backtest(spark: SparkSession, root: str, k: int = 3, test_name: str = "test_lines",
