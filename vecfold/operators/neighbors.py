@@ -56,7 +56,7 @@ NEIGHBOR_SCHEMA = T.StructType([
 
 # Rows of a run of near vectors inside one task, and training runs met at once:
 # at most 4 million distances (8 bytes each).
-_TRAIN_RUN, _QUERY_RUN, _MOST_RUNS = 128, 64, 488
+_TRAIN_RUN, _LEAST_QUERY_RUN, _QUERY_RUN, _MOST_RUNS = 128, 4, 64, 488
 
 
 def vector_width(df: DataFrame, col: str = "features") -> int:
@@ -195,7 +195,9 @@ def block_topk(k: int, rule: str, exclude_self: bool, dim: int):
         t = t.iloc[_without_idle_copies(t[xcols].to_numpy(dtype=np.float64), t["day" if days else "_role"].to_numpy(), k, rule)]
         order, starts = near_runs(t[xcols].to_numpy(dtype=np.float64), _TRAIN_RUN)
         t = t.iloc[order]
-        order, cuts = near_runs(q[xcols].to_numpy(dtype=np.float64), _QUERY_RUN)
+        # few queries lie far apart: shorter runs keep their bounds narrow
+        run_rows = min(max(_TRAIN_RUN * len(q) // len(t), _LEAST_QUERY_RUN), _QUERY_RUN)
+        order, cuts = near_runs(q[xcols].to_numpy(dtype=np.float64), run_rows)
         q = q.iloc[order]
         qx, tx = (np.ascontiguousarray(s[xcols].to_numpy(dtype=np.float64)) for s in (q, t))
         qid, tid = (s["id"].to_numpy(dtype=np.int64) for s in (q, t))

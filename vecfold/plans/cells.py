@@ -187,6 +187,8 @@ class CellIndex:
         limits = kept.agg(F.when(F.count(F.lit(1)) >= k, F.max("dist2")).alias("limit"))
         bounded = _with_cell(queries.join(limits, "id", "left").fillna(math.inf, ["limit"]), self.splits, self.dim)
         rest = self.reachable_cells(bounded.withColumnRenamed("cell", "own")).where("cell != own").drop("own")
+        # far queries compare more rows and crowd in few cells: smaller blocks spread them
+        blocks = {"query_block_rows": 2_000} | blocks
         return first.unionByName(_topk_in_cells(materialize(rest), self.rows, k, rule, self.dim, exclude_self, **blocks))
 
 
