@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 import hashlib
 import os
+import pickle
 import random
 import re
 import zlib
@@ -16,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import ROW, distinct_contents, distinct_texts, without_personal_data
-from vecfold.llm.bpe import default_tokenizer, round_trip
+from vecfold.llm.bpe import default_tokenizer, load_automaton, round_trip
 from vecfold.llm.exact import CopyIndex, exact_copies, text_entries
 from vecfold.llm.jaccard import components, near_duplicates
 from vecfold.llm.language import fit_languages, held_out, keep_known_languages, predict_languages
@@ -100,6 +101,10 @@ def test_tokens_equal_the_tokenizers_library(spark, texts):
         assert row["decoded_sha256"] == hashlib.sha256((t or "").encode()).hexdigest()
 
 
+def test_tokenizer_tables_are_small_enough_for_every_task():
+    assert len(pickle.dumps(load_automaton(default_tokenizer()))) < 20_000_000
+
+
 def test_sequences_are_full_and_gapless(spark, texts):
     rows = pack_documents(frame(spark, texts), tokens=64).toPandas().sort_values(["sequence_id", "offset"])
     ends = (rows["offset"] + rows["length"]).groupby(rows["sequence_id"]).shift(fill_value=0)

@@ -25,7 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .arrays import HashTable, prefix_sums, ragged, row_chunks, span_hashes, text_bytes, tidy
@@ -33,6 +33,7 @@ from .arrays import HashTable, prefix_sums, ragged, row_chunks, span_hashes, tex
 LETTER, NUMBER, SPACE, OTHER = range(4)
 NEVER = 1 << 40
 CACHED_WORDS = 1_500_000     # words whose tokens a task remembers before it starts afresh
+ENCODED_BYTES = 500_000      # text encoded at once; the arrays for new words are many times as large
 LONG_WORD = 256              # bytes from which a word is encoded on its own
 
 
@@ -71,16 +72,30 @@ class Automaton:
         self._spell({words[i]: i for i in words if i not in special.values()})
 
     def _spell(self, tokens: dict[bytes, int]) -> None:
-        """Letter tree over the tokens' bytes: finds all tokens starting at a place."""
+        """Letter tree over the tokens' bytes: finds all tokens starting at a place.
+
+        A step is a node times 256 plus a byte.  One bit marks each step that exists, and
+        the number of those before it is where the node that it leads to stands.
+        """
         inner = {word[:i] for word in tokens for i in range(len(word))}
         nodes = {word: i for i, word in enumerate([b"", *sorted(inner - {b""}), *sorted(tokens.keys() - inner)])}
         self.inner = len(inner)                              # the nodes that have steps to others
-        self.steps = np.full(self.inner * 256, -1, np.int32)
-        for word, node in nodes.items():
-            if word:
-                self.steps[nodes[word[:-1]] * 256 + word[-1]] = node
+        steps = np.array([nodes[word[:-1]] * 256 + word[-1] for word in nodes if word], np.int64)
+        order = np.argsort(steps)
+        self.marks = np.zeros(self.inner * 4, np.uint64)
+        np.bitwise_or.at(self.marks, steps >> 6, np.uint64(1) << (steps & 63).astype(np.uint64))
+        marked = np.bitwise_count(self.marks)
+        self.before = (np.cumsum(marked) - marked).astype(np.int32)
+        self.reached = np.append(order + 1, -1).astype(np.int32)      # node 0 is reached by no step
         self.token_at = np.array([tokens.get(word, -1) for word in nodes], np.int32)
 
+    def _step(self, node: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        """The nodes that ``byte`` leads to from ``node``, or -1."""
+        at = node * 4 + (byte >> 6)
+        marks, bit = self.marks[at], np.uint64(1) << (byte & 63).astype(np.uint64)
+        reached = self.reached[self.before[at] + np.bitwise_count(marks & (bit - np.uint64(1)))]
+        return np.where(marks & bit, reached, np.int32(-1))
+
     def has_arc(self, u: np.ndarray, v: np.ndarray) -> np.ndarray:
         """True where token ``v`` may follow token ``u`` (-1: start of the word)."""
         out = np.ones(len(u), bool)
@@ -135,12 +150,15 @@ class Automaton:
 
     def encode_long(self, word: bytes, has_arc: Callable[[int, int], bool]) -> np.ndarray:
         """Tokens of one word, in time proportional to its length."""
-        steps, token_at, lengths, inner = self.steps.data, self.token_at.data, self.lengths.data, self.inner
+        marks, before_mark, reached = self.marks.data, self.before.data, self.reached.data
+        token_at, lengths, inner = self.token_at.data, self.lengths.data, self.inner
         state = [-1] * (len(word) + 1)          # last token of the accepted sequence that ends at each byte
         for at in range(len(word)):
             before, node, end = state[at], 0, at
             while 0 <= node < inner and end < len(word):
-                node = steps[node * 256 + word[end]]
+                step, bit = node * 4 + (word[end] >> 6), 1 << (word[end] & 63)
+                some = marks[step]
+                node = reached[before_mark[step] + (some & (bit - 1)).bit_count()] if some & bit else -1
                 end += 1
                 token = token_at[node] if node >= 0 else -1
                 if token >= 0 and (before < 0 or has_arc(before, token)):
@@ -162,7 +180,7 @@ class Automaton:
         place, node, found = np.arange(len(data), dtype=np.int32), np.zeros(len(data), np.int32), []
         depth = 0
         while len(place):
-            node = self.steps[node * 256 + data[place + depth]]
+            node = self._step(node, data[place + depth])
             depth += 1
             token = self.token_at[node]
             hit = np.flatnonzero((node >= 0) & (token >= 0))
@@ -289,9 +307,8 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class Encoder:
     """Encodes batches of whole texts and remembers the tokens of words it has seen."""
 
-    def __init__(self, path: str):
-        self.automaton = load_automaton(path)
-        self.path = path
+    def __init__(self, automaton: Automaton):
+        self.automaton = automaton
         self._forget()
 
     def _forget(self) -> None:
@@ -353,7 +370,7 @@ class Encoder:
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Tokens of whole texts and their offsets, for successive runs of rows."""
         data, offsets = text_bytes(column)
-        for a, b in row_chunks(offsets):
+        for a, b in row_chunks(offsets, ENCODED_BYTES):
             part, cuts = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
             yield self._with_special(part, cuts)
 
@@ -385,11 +402,16 @@ class Encoder:
         return ids, token_at[:len(offsets)] + np.searchsorted(at, offsets)
 
 
-def with_encoder(path: str, task: Callable) -> Callable:
-    """``task(encoder, batches)`` as a task over Arrow batches; the encoder's tables go when it ends."""
+def with_encoder(spark: SparkSession, path: str, task: Callable) -> Callable:
+    """``task(encoder, batches)`` as a task over Arrow batches; the encoder's tables go when it ends.
+
+    The automaton is compiled once and sent to the executors, as compiling takes
+    several times the memory of the finished tables.
+    """
+    automaton = spark.sparkContext.broadcast(load_automaton(path))
+
     def run(batches):
-        yield from task(Encoder(path), batches)
-        load_automaton.cache_clear()
+        yield from task(Encoder(automaton.value), batches)
     return tidy(run)
 
 
@@ -429,4 +451,4 @@ def round_trip(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 [batch.column(0), *[pa.array(x, k) for x, k in zip(columns, kinds, strict=False)]],
                 names=[x.split()[0] for x in schema.split(", ")])
 
-    return rows.mapInArrow(with_encoder(path, run), schema).withColumnRenamed("id", id_col)
+    return rows.mapInArrow(with_encoder(docs.sparkSession, path, run), schema).withColumnRenamed("id", id_col)

@@ -102,7 +102,7 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                                              names=["id", "piece", "start", "length", "ids_crc32"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(with_encoder(path, run), "id long, piece long, start long, length long, ids_crc32 long")
+    return rows.mapInArrow(with_encoder(docs.sparkSession, path, run), "id long, piece long, start long, length long, ids_crc32 long")
 
 
 def place_pieces(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS, documents: int | None = None,
