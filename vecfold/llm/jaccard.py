@@ -129,13 +129,23 @@ def components(links: DataFrame) -> DataFrame:
 
     Links are short rows and never grow in number, so a task takes many of them: Spark
     keeps a record of every task on the driver, and each round has several stages.  For
-    the same reason no table of nodes is broadcast.
+    the same reason no table of nodes is broadcast, and the rounds end as soon as one task
+    can take all links that are left.
     """
     edges = materialize(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    tasks = max(default_parallelism(links.sparkSession), edges.count() // LINKS_PER_TASK)
+    left = edges.count()
+    tasks = max(default_parallelism(links.sparkSession), left // LINKS_PER_TASK)
     edges = edges.coalesce(tasks)
     found, turn = None, 0
-    while True:
+
+    def onward(moves: DataFrame) -> DataFrame:
+        """Where all nodes are after these ``moves`` of their places."""
+        if found is None:
+            return moves
+        moves = moves.select(F.col("node").alias("via"), F.col("label").alias("next")).hint("merge")
+        return found.join(moves, F.col("label") == F.col("via"), "left").select("node", F.coalesce("next", "label").alias("label"))
+
+    while left > LINKS_PER_TASK:
         ends = edges.select(F.col("a").alias("node"), F.col("b").alias("near")).union(edges.select("b", "a"))
         if turn:
             drawn = lambda c: F.struct(F.xxhash64(F.lit(turn), c).alias("draw"), F.col(c).alias("at"))
@@ -143,17 +153,34 @@ def components(links: DataFrame) -> DataFrame:
         else:
             first = F.least("node", F.min("near"))
         moves = materialize(ends.groupBy("node").agg(first.alias("label")).coalesce(tasks))
-        if found is None:
-            found = moves
-        else:
-            onward = moves.select(F.col("node").alias("via"), F.col("label").alias("next")).hint("merge")
-            found = found.join(onward, F.col("label") == F.col("via"), "left").select("node", F.coalesce("next", "label").alias("label"))
+        found = onward(moves)
         edges = (edges.join(moves.toDF("a", "to_a").hint("merge"), "a").join(moves.toDF("b", "to_b").hint("merge"), "b").where("to_a != to_b")
                  .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct())
         edges = materialize(edges.coalesce(tasks))
-        if edges.isEmpty():
-            return materialize(found.coalesce(tasks))
-        turn += 1
+        left, turn = edges.count(), turn + 1
+    return materialize(onward(edges.coalesce(1).mapInArrow(_join_rest, "node long, label long")).coalesce(tasks))
+
+
+def _join_rest(batches):
+    """``node, label`` for the links ``a, b`` of one task."""
+    links = [(batch.column(0).to_numpy(), batch.column(1).to_numpy()) for batch in batches]
+    if links:
+        nodes, labels = _connected(*(np.concatenate(side) for side in zip(*links, strict=True)))
+        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(labels)], names=["node", "label"])
+
+
+def _connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All nodes of the links and the smallest node that each is connected with."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    left, right = ends[:len(a)], ends[len(a):]
+    label = np.arange(len(nodes))
+    while (label[left] != label[right]).any():
+        low = np.minimum(label[left], label[right])
+        for side in (left, right):
+            np.minimum.at(label, label[side], low)      # a whole group moves with its first node
+        while (label[label] != label).any():
+            label = label[label]
+    return nodes, nodes[label]
 
 
 def _similar_neighbours(classes: DataFrame) -> DataFrame:
@@ -258,17 +285,8 @@ def _family_links(families: DataFrame, similarity: float) -> DataFrame:
 def _forest(a: np.ndarray, b: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Links, with no rows to count, that join each class to the smallest one it is connected with."""
     i, j = np.nonzero(linked)
-    nodes, ends = np.unique(np.concatenate([a[i], b[j]]), return_inverse=True)
-    left, right = ends[:len(i)], ends[len(i):]
-    label = np.arange(len(nodes))
-    while True:
-        before = label.copy()
-        low = np.minimum(label[left], label[right])
-        np.minimum.at(label, left, low)
-        np.minimum.at(label, right, low)
-        label = label[label]
-        if (label == before).all():
-            return nodes, np.zeros(len(nodes), np.int64), nodes[label]
+    nodes, labels = _connected(a[i], b[j])
+    return nodes, np.zeros(len(nodes), np.int64), labels
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
