@@ -38,3 +38,29 @@ def test_most_pairs_are_skipped(monkeypatch):
     rows = np.random.default_rng(6).random((20_000, 3))
     found = N.block_topk(3, "keep", True, 3)(block(rows[:2000], rows, np.arange(20_000)))
     assert len(found) == 6000 and sum(compared) < 2000 * 20_000 / 4
+
+
+def test_all_measured_pairs_are_few(monkeypatch):
+    measured, product = [], N._rounded_distances
+    monkeypatch.setattr(N, "_rounded_distances", lambda left, right: measured.append(len(left) * len(right)) or product(left, right))
+    rows = np.random.default_rng(6).random((20_000, 3))
+    found = N.block_topk(3, "keep", True, 3)(block(rows[:2000], rows, np.arange(20_000)))
+    assert len(found) == 6000 and 0 < sum(measured) < 2000 * 20_000 / 4
+
+
+@pytest.mark.parametrize("rule", ["keep", "distinct"])
+@pytest.mark.parametrize("scale, far", [(1.0, 1e9), (1e-3, 1e6), (1e152, 0.0), (1e154, 0.0)])
+def test_rounding_loses_no_neighbour(rule, scale, far):
+    rng = np.random.default_rng(8)
+    rows = rng.integers(0, 5, (900, 3)) * scale + far * rng.integers(0, 2, (900, 1))
+    with np.errstate(over="ignore"):
+        pdf = N.block_topk(3, rule, True, 3)(block(rows[:90], rows, np.arange(900)))
+        wanted = set()
+        for i in range(90):
+            d = np.zeros(900)
+            for j in range(3):
+                d += (rows[i, j] - rows[:, j]) ** 2
+            near = sorted((x, t) for t, x in enumerate(d) if t != i and x < np.inf)
+            near = near[:3] if rule == "keep" else sorted(dict(near).items())[:3]
+            wanted |= {(i, t, x) for x, t in near}
+    assert sorted(zip(pdf["query_id"], pdf["neighbor_id"], pdf["dist2"], strict=True)) == sorted(wanted)

@@ -79,3 +79,10 @@ def test_fewer_rows_than_neighbours_and_an_empty_table(spark):
     for t in (train, train.limit(0)):
         a, b = (K.neighbors(q, t, 5, strategy=s) for s in ("pruned", "blocked"))
         assert rows(a) == rows(b)
+
+
+def test_small_cells_are_searched_in_tasks_of_their_own(spark):
+    train = spark.range(4000).select("id", F.array(F.rand(1), F.rand(2)).alias("features"), F.lit(1).alias("label")).persist()
+    index = build_cell_index(train, 16)
+    found = index.search(train.select("id", "features"), 3, only_nearest=True)
+    assert found.select(F.spark_partition_id()).distinct().count() > 4

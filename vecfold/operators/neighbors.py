@@ -145,16 +145,29 @@ def _without_idle_copies(x: np.ndarray, day: np.ndarray, k: int, rule: str) -> n
     return np.sort(order[keep])
 
 
-def _least(d: np.ndarray, k: int, rule: str) -> np.ndarray:
-    """The ``k`` smallest values of every row, or its ``k`` smallest distinct ones."""
+def _least(d: np.ndarray, k: int, rule: str, apart) -> np.ndarray:
+    """The ``k`` smallest values of every row, or ``k`` of its smallest that are surely distinct: more than ``apart``."""
     if rule == "keep":
         return np.partition(d, k - 1, axis=1)[:, :k]
     out = [d.min(axis=1)]
     while len(out) < k:
-        out.append(np.where(d > out[-1][:, None], d, np.inf).min(axis=1))
+        out.append(np.where(d > (out[-1] + apart(out[-1]))[:, None], d, np.inf).min(axis=1))
     return np.stack(out, axis=1)
 
 
+def _rounded_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Squared distances from rows ``-2q, |q|^2, 1`` and ``t, 1, |t|^2``."""
+    return left @ right.T
+
+
+def _rounding(norm: np.ndarray, dist: np.ndarray) -> np.ndarray:
+    """More than what a distance up to ``dist`` from a vector of squared length ``norm`` can be off in a matrix product.
+
+    Infinite well before a squared length is, so that no row is passed over for an overflow.
+    """
+    return (norm + dist) * 1e9 * 1e-19
+
+
 def _ranked(query: np.ndarray, dist: np.ndarray, ids: np.ndarray, k: int, rule: str) -> np.ndarray:
     """Places of the candidates that ``rule`` keeps."""
     order = np.lexsort((ids, dist, query))
@@ -204,12 +217,19 @@ def block_topk(k: int, rule: str, exclude_self: bool, dim: int):
         qday, tday = (s["day"].to_numpy() if days else None for s in (q, t))
         limit = q["limit"].to_numpy(dtype=np.float64).copy() if "limit" in q else np.full(len(q), np.inf)
         low, high = np.minimum.reduceat(tx, starts[:-1]), np.maximum.reduceat(tx, starts[:-1])
+        # one matrix product gives all distances, but rounds: rows it finds near are measured exactly
+        middle = np.median(tx, axis=0)
+        qc, tc = qx - middle, tx - middle
+        norm = (qc * qc).sum(axis=1)
+        left = np.column_stack([-2 * qc, norm, np.ones(len(qc))])
+        right = np.column_stack([tc, np.ones(len(tc)), (tc * tc).sum(axis=1)])
+        most = k + exclude_self                                  # one of them may be the query itself
         found = []
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             gap = np.maximum(np.maximum(low - qx[a:b].max(axis=0), qx[a:b].min(axis=0) - high), 0)
             bound = (gap * gap).sum(axis=1) * (1 - 1e-9)         # less than any rounded distance
             near = np.argsort(bound, kind="stable")
-            best = np.full((b - a, k), np.inf)
+            best = np.full((b - a, most), np.inf)
             live, at, take, here = np.arange(a, b), 0, 4, []
             while at < len(near):
                 live = live[bound[near[at]] <= limit[live]]
@@ -218,20 +238,29 @@ def block_topk(k: int, rule: str, exclude_self: bool, dim: int):
                 runs = near[at:at + take]
                 runs = runs[bound[runs] <= limit[live].max()]
                 cols = np.concatenate([np.arange(starts[r], starts[r + 1]) for r in runs])
-                d = np.zeros((len(live), len(cols)))
+                at, take = at + take, min(2 * take, _MOST_RUNS)
+                d = _rounded_distances(left[live], right[cols])
+                if days:
+                    d[qday[live, None] <= tday[None, cols]] = np.inf
+                hit = ~(d.min(axis=1) > limit[live] + _rounding(norm[live], limit[live]))
+                if not hit.any():
+                    continue
+                now, d = (live, d) if hit.all() else (live[hit], d[hit])
+                best[now - a] = _least(np.concatenate([best[now - a], d], axis=1), most, rule, lambda x, n=norm[now]: 2 * _rounding(n, x))
+                reach = np.maximum(best[now - a].max(axis=1), 0)
+                limit[now] = np.fmin(limit[now], reach + _rounding(norm[now], reach))
+                row, col = np.nonzero(~(d > (limit[now] + _rounding(norm[now], limit[now]))[:, None]))
+                row, col = now[row], cols[col]
+                dist = np.zeros(len(row))
                 for j in range(dim):  # left-to-right sum, as the SQL expressions do
-                    diff = qx[live, j, None] - tx[None, cols, j]
-                    diff *= diff
-                    d += diff
+                    diff = qx[row, j] - tx[col, j]
+                    dist += diff * diff
+                fits = (dist <= limit[row]) & (dist < np.inf)
                 if exclude_self:
-                    d[qid[live, None] == tid[None, cols]] = np.inf
+                    fits &= qid[row] != tid[col]
                 if days:
-                    d[qday[live, None] <= tday[None, cols]] = np.inf
-                best[live - a] = _least(np.concatenate([best[live - a], d], axis=1), k, rule)
-                limit[live] = np.minimum(limit[live], best[live - a].max(axis=1))
-                row, col = np.nonzero((d <= limit[live, None]) & (d < np.inf))
-                here.append((live[row], cols[col], d[row, col]))
-                at, take = at + take, min(2 * take, _MOST_RUNS)
+                    fits &= qday[row] > tday[col]
+                here.append((row[fits], col[fits], dist[fits]))
             if here:
                 row, col, dist = (np.concatenate(c) for c in zip(*here, strict=True))
                 some = np.flatnonzero(dist <= limit[row])

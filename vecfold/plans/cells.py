@@ -137,7 +137,10 @@ def _topk_in_cells(queries: DataFrame, rows: DataFrame, k: int, rule: str, dim:
     q = queries.join(blocks, "cell").select("cell", *flat_columns(dim, False), *more, "limit", role(0), own("bq").alias("_qb"), every("bt").alias("_tb"))
     t = rows.join(blocks, "cell").select("cell", *flat_columns(dim, True), *more, F.lit(0.0).alias("limit"), role(1), every("bq").alias("_qb"),
                                          own("bt").alias("_tb"))
-    return q.unionByName(t).groupBy("cell", "_qb", "_tb").applyInPandas(block_topk(k, rule, exclude_self, dim), NEIGHBOR_SCHEMA)
+    # a few bytes of rows are long work: a fixed number of partitions keeps them from being merged into few tasks
+    pairs = blocks.agg(F.sum(F.col("bq") * F.col("bt"))).first()[0] or 1
+    return (q.unionByName(t).repartition(pairs, "cell", "_qb", "_tb").groupBy("cell", "_qb", "_tb")
+            .applyInPandas(block_topk(k, rule, exclude_self, dim), NEIGHBOR_SCHEMA))
 
 
 @dataclass(frozen=True)
@@ -187,9 +190,12 @@ class CellIndex:
         limits = kept.agg(F.when(F.count(F.lit(1)) >= k, F.max("dist2")).alias("limit"))
         bounded = _with_cell(queries.join(limits, "id", "left").fillna(math.inf, ["limit"]), self.splits, self.dim)
         rest = self.reachable_cells(bounded.withColumnRenamed("cell", "own")).where("cell != own").drop("own")
-        # far queries compare more rows and crowd in few cells: smaller blocks spread them
-        blocks = {"query_block_rows": 2_000} | blocks
-        return first.unionByName(_topk_in_cells(materialize(rest), self.rows, k, rule, self.dim, exclude_self, **blocks))
+        rest = materialize(rest)
+        # far queries compare more rows and crowd in few cells: smaller blocks spread them, but each block
+        # costs a copy of its cell, so there are no more than keep all task slots at work
+        share = rest.count() // (8 * default_parallelism(rest.sparkSession))
+        blocks = {"query_block_rows": min(max(share, 2_000), 20_000)} | blocks
+        return first.unionByName(_topk_in_cells(rest, self.rows, k, rule, self.dim, exclude_self, **blocks))
 
 
 def build_cell_index(train: DataFrame, cells: int | None = None, seed: int = 13) -> CellIndex | None:
